@@ -1,0 +1,73 @@
+"""Compare a Spark result with DuckDB SQL run over the same Parquet tables."""
+
+import math
+import os
+
+import duckdb
+
+TABLES = ("order_lines", "returned_orders", "people", "issues", "fire_calls", "contacts")
+
+
+def duck(folder, sql):
+    con = duckdb.connect()
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetchdf()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    try:
+        import pandas as pd
+        if v is pd.NaT:
+            return None
+    except ImportError:
+        pass
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return round(v, 6)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        try:
+            return _norm(v.item())
+        except (ValueError, AttributeError):
+            pass
+    if hasattr(v, "to_pydatetime"):
+        return v.to_pydatetime().replace(tzinfo=None)
+    if hasattr(v, "tolist"):
+        return tuple(v.tolist())
+    if isinstance(v, list):
+        return tuple(v)
+    from decimal import Decimal
+    if isinstance(v, Decimal):
+        return round(float(v), 6)
+    return v
+
+
+def rows_of_spark(df):
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def rows_of_pandas(pdf):
+    return [tuple(_norm(x) for x in r) for r in pdf.itertuples(index=False, name=None)]
+
+
+def _key(r):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
+
+
+def same_rows(spark_df, pdf):
+    a = sorted(rows_of_spark(spark_df), key=_key)
+    b = sorted(rows_of_pandas(pdf), key=_key)
+    assert len(a) == len(b), f"row counts differ: {len(a)} vs {len(b)}"
+    for x, y in zip(a, b):
+        assert len(x) == len(y)
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                assert math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-6), (x, y)
+            else:
+                assert u == v, (x, y)
+    return True
