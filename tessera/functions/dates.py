@@ -27,7 +27,7 @@ def _col(c) -> Column:
 
 def parse_date(c, pattern: str) -> Column:
     """Date read with one pattern over the whole value; null when it does not fit."""
-    return F.try_to_date(_col(c), F.lit(pattern))
+    return F.try_to_date(_col(c), pattern)
 
 
 def parse_date_mixed(c, patterns=CALL_DATE_PATTERNS) -> Column:

@@ -320,3 +320,13 @@ WHERE country IS NULL OR city IS NULL OR region IS NULL OR postal_code IS NULL
 """
 
 STAR_RETURNS_SQL = "SELECT DISTINCT order_id FROM returned_orders WHERE order_id IS NOT NULL"
+
+
+def returns_export_stamped(spark: SparkSession, folder: str, return_date: dt.date | None = None,
+                           mode: str = "overwrite", target: str | None = None) -> DataFrame:
+    """Returned orders stamped with the export date, written to a target table; returns the target's rows."""
+    from tessera.sources.external import stamp, write_table
+    target = target or run_dir(spark, "returns-export")
+    rows = stamp(read_table(spark, folder, "returned_orders").select("returned", "order_id"), "return_date", return_date)
+    write_table(rows, target, mode)
+    return spark.read.parquet(target)

@@ -41,6 +41,9 @@ def _norm(v):
         return tuple(v.tolist())
     if isinstance(v, list):
         return tuple(v)
+    import datetime as _dt
+    if isinstance(v, _dt.date) and not isinstance(v, _dt.datetime):
+        return _dt.datetime(v.year, v.month, v.day)
     from decimal import Decimal
     if isinstance(v, Decimal):
         return round(float(v), 6)
