@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.shipping import ship_by_value
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -74,6 +76,7 @@ def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     Header names are gathered first (one short list per file); every data row
     is then parsed on the executors.
     """
+    ship_by_value(__name__)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("path", "content")
 
     def headers(batches):

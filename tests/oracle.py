@@ -22,7 +22,7 @@ def _norm(v):
         return None
     try:
         import pandas as pd
-        if v is pd.NaT:
+        if v is pd.NaT or v is pd.NA:
             return None
     except ImportError:
         pass
