@@ -32,8 +32,11 @@ def backfill_next(df: DataFrame, value_col: str, order_cols, out_col: str, defau
     n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_first() for c in order_cols]
     ranged = df.repartitionByRange(n, *order).withColumn("__b", F.spark_partition_id()).checkpoint(eager=True)
-    ahead = Window.partitionBy("__b").orderBy(*order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    within = ranged.withColumn("__next", F.first(value_col, ignorenulls=True).over(ahead))
+    # A running frame over the reversed order (linear) instead of an
+    # unbounded-following frame (quadratic in the bucket size).
+    reverse = [F.col(c).desc_nulls_last() for c in order_cols]
+    ahead = Window.partitionBy("__b").orderBy(*reverse).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = ranged.withColumn("__next", F.last(value_col, ignorenulls=True).over(ahead))
     firsts = ranged.groupBy("__b").agg(F.min_by(value_col, F.when(F.col(value_col).isNotNull(), F.struct(*order_cols))).alias("__first"))
     later = Window.orderBy(F.col("__b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     carry = firsts.select("__b", F.last("__first", ignorenulls=True).over(later).alias("__carry"))

@@ -181,7 +181,11 @@ def issue_metrics_of(issues: DataFrame, team: str = TEAM, begin: dt.date = BEGIN
     selected = select_issues(issues, team, begin, end)
     sel_keys = selected.select("key")
     scoped = issues.join(sel_keys, "key", "left_semi")
-    events = change_events(scoped)
+    # Exploding the nested logs is the costly step and six figures read the
+    # events, so they are materialized once (reliable checkpoint, shared folder).
+    from tessera.session import shared_dir
+    shared_dir(issues.sparkSession)
+    events = change_events(scoped).checkpoint(eager=True)
     window = dev_window(scoped, events, status)
     err = duedate_error(events, window)
     moves = duedate_moves(events, window).select("key", "dd_move_qty")

@@ -5,10 +5,13 @@ with the file sink (its commit log makes each micro-batch land exactly once),
 and the counts job writes each micro-batch's added counts under its batch id,
 so a replayed batch replaces only what it wrote before.
 
-Lateness: a record may arrive up to 30 days after records of later call
-dates. The watermark trails the latest call date by 31 days, so every record
-within that promise is accepted and repeats are recognised while their state
-lives; state older than the watermark is dropped, keeping it bounded.
+Repeats are recognised by RowID with no event-time limit. Call dates cannot
+bound the state, because day and month are swapped on some records, putting
+them months ahead of their neighbours; a watermark on them would drop genuine
+later records. The RowID state lives in the RocksDB state store, on local
+disk of the executors that own each key range and checkpointed with the
+query, so it can grow past memory. A caller with a trustworthy event-time
+column can pass ``lateness`` to bound the state instead.
 """
 
 from __future__ import annotations
@@ -21,27 +24,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.dates import parse_date, parse_date_mixed
 
-LATENESS = "31 days"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 INGEST_COLUMNS = ("RowID", "CallNumber", "UnitID", "IncidentNumber", "CallType", "CallDate", "Zipcode",
                   "Neighborhood", "City", "NumAlarms", "Delay")
 
 
 def with_event_time(df: DataFrame) -> DataFrame:
     """call_date (MM/dd/yyyy, else yyyy-MM-dd) and event_time, the call day as a timestamp
-    (the watch date when the call date is unreadable)."""
+    (the watch date when the call date is unreadable), for callers who bound state by it."""
     d = parse_date_mixed("CallDate")
     return (df.withColumn("call_date", d)
             .withColumn("event_time", F.coalesce(d, parse_date("WatchDate", "MM/dd/yyyy")).cast("timestamp")))
 
 
-def deduplicated_calls(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def deduplicated_calls(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Arriving call records with repeats of a RowID dropped across micro-batches."""
     typed = with_event_time(stream).select(*INGEST_COLUMNS, "call_date", "event_time")
-    return typed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["RowID"])
+    if lateness:
+        return typed.withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(["RowID"])
+    return typed.dropDuplicates(["RowID"])
+
+
+def _use_disk_state(spark: SparkSession) -> None:
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if "HDFSBackedStateStoreProvider" in (spark.conf.get(key, "") or ""):
+        spark.conf.set(key, ROCKSDB)
 
 
 def start_ingest(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append deduplicated records to a Parquet table at ``target``; progress lives in ``checkpoint``."""
+    _use_disk_state(stream.sparkSession)
     w = (deduplicated_calls(stream).drop("event_time").writeStream.format("parquet")
          .option("path", target).option("checkpointLocation", checkpoint).outputMode("append"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -62,6 +74,7 @@ def start_daily_counts(stream: DataFrame, deltas: str, checkpoint: str, availabl
          .agg(F.count(F.lit(1)).alias("calls"))
          .write.mode("overwrite").parquet(os.path.join(deltas, f"batch_id={batch_id}")))
 
+    _use_disk_state(stream.sparkSession)
     w = (deduplicated_calls(stream).writeStream.outputMode("append").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
