@@ -43,27 +43,36 @@ def flat_report_lines(lines: DataFrame, year: int | None = None, month: int | No
         "state", "segment", "customer_name", "category", "subcategory")
 
 
-def star_report_lines(star: dict, year: int | None = None, month: int | None = None) -> DataFrame:
-    """Report lines from the fact joined to calendar, geo, customers and products.
+def star_report_lines(star: dict, year: int | None = None, month: int | None = None,
+                      dims=("geo", "customers", "products")) -> DataFrame:
+    """Report lines from the fact joined to the calendar and the dimensions in ``dims``.
 
     Customers are keyed by the fact's surrogate customer id. Fact rows without
     a calendar day drop out (inner join); other dimensions join left so a
-    missing id gives null attributes rather than a lost line.
+    missing id gives null attributes rather than a lost line. A period filter
+    also selects the fact's order-month partition, so other months are never read.
     """
     cal = star["calendar"].select(F.col("date_id").alias("order_date_id"), "year", "month")
+    fact = star["sales"]
     if year is not None:
         cal = cal.filter((F.col("year") == year) & (F.col("month") == month))
-    geo = star["geo"].select(F.col("id").alias("geo_id"), "state")
-    cust = star["customers"].select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"))
-    prod = star["products"].select(F.col("id").alias("product_id"), "segment", "category", "subcategory")
-    fact = star["sales"]
-    return (fact.join(F.broadcast(cal), "order_date_id")
-            .join(geo, "geo_id", "left")
-            .join(cust, "customer_id", "left")
-            .join(prod, "product_id", "left")
-            .select("year", "month", F.col("customer_id").alias("customer_key"), "order_id",
-                    "sales", "profit", "discount", "state", "segment", "customer_name",
-                    "category", "subcategory"))
+        fact = fact.filter(F.col("order_month") == year * 100 + month)
+    out = fact.join(F.broadcast(cal), "order_date_id")
+    attrs = {"state": None, "customer_name": None, "segment": None, "category": None, "subcategory": None}
+    if "geo" in dims:
+        out = out.join(star["geo"].select(F.col("id").alias("geo_id"), "state"), "geo_id", "left")
+        attrs["state"] = F.col("state")
+    if "customers" in dims:
+        out = out.join(star["customers"].select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name")),
+                       "customer_id", "left")
+        attrs["customer_name"] = F.col("customer_name")
+    if "products" in dims:
+        out = out.join(star["products"].select(F.col("id").alias("product_id"), "segment", "category", "subcategory"),
+                       "product_id", "left")
+        for c in ("segment", "category", "subcategory"):
+            attrs[c] = F.col(c)
+    return out.select("year", "month", F.col("customer_id").alias("customer_key"), "order_id", "sales", "profit", "discount",
+                      *[(e if e is not None else F.lit(None).cast("string")).alias(n) for n, e in attrs.items()])
 
 
 # ---------------------------------------------------------------- reports
@@ -96,14 +105,18 @@ def overview(lines: DataFrame) -> DataFrame:
 
 
 def year_over_year(lines: DataFrame) -> DataFrame:
-    """Per month: eight measures and their change against the same month a year earlier."""
+    """Per month: eight measures and their change against the same month a year earlier.
+
+    The prior year comes from a window over the monthly aggregate (one row per
+    month, partitioned by calendar month, ordered by year, frame exactly one
+    year back), so the lines are scanned and aggregated once; a missing prior
+    month leaves the frame empty and the change null.
+    """
     monthly = _unrounded(lines.filter(F.col("year").isNotNull()).groupBy("year", "month").agg(*_measure_sums()))
-    cur = monthly.alias("cur")
-    prev = monthly.alias("prev")
-    joined = cur.join(prev, (F.col("cur.year") == F.col("prev.year") + 1) & (F.col("cur.month") == F.col("prev.month")), "left")
-    out = [F.col("cur.year").cast("int").alias("year"), F.col("cur.month").cast("int").alias("month")]
+    prior = Window.partitionBy("month").orderBy("year").rangeBetween(-1, -1)
+    out = [F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")]
     for m in MEASURES:
-        c, p = F.col(f"cur.{m}"), F.col(f"prev.{m}")
+        c, p = F.col(m), F.max(m).over(prior)
         if m in ("total_customers", "total_orders"):
             value = c
         elif m in ("avg_discount", "profit_ratio"):
@@ -111,7 +124,7 @@ def year_over_year(lines: DataFrame) -> DataFrame:
         else:
             value = round_away(c)
         out += [value.alias(m), pct_change_1dp(c, p).alias(f"{m}_yoy")]
-    return joined.select(*out).orderBy("year", "month")
+    return monthly.select(*out).orderBy("year", "month")
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
@@ -222,38 +235,38 @@ def _star(spark: SparkSession, folder: str) -> dict:
 
 def kpi_overview_star(spark: SparkSession, folder: str, year: int = 2019, month: int = 11) -> DataFrame:
     """Eight retail measures for one month from the star schema."""
-    return overview(star_report_lines(_star(spark, folder), year, month))
+    return overview(star_report_lines(_star(spark, folder), year, month, dims=()))
 
 
 def kpi_yoy_star(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly measures with year-over-year change from the star schema."""
-    return year_over_year(star_report_lines(_star(spark, folder)))
+    return year_over_year(star_report_lines(_star(spark, folder), dims=()))
 
 
 def kpi_monthly_star(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and profit per month from the star schema."""
-    return monthly_totals(star_report_lines(_star(spark, folder)))
+    return monthly_totals(star_report_lines(_star(spark, folder), dims=()))
 
 
 def kpi_state_profit_star(spark: SparkSession, folder: str, year: int = 2019, month: int = 11) -> DataFrame:
     """Profit per state for one month through the geo and calendar dimensions."""
-    return state_profit(star_report_lines(_star(spark, folder), year, month))
+    return state_profit(star_report_lines(_star(spark, folder), year, month, dims=("geo",)))
 
 
 def kpi_top_customers_star(spark: SparkSession, folder: str, year: int = 2019, month: int = 11, k: int = 5) -> DataFrame:
     """Top customer names per segment for one month from the star schema."""
-    return top_customers(star_report_lines(_star(spark, folder), year, month), k)
+    return top_customers(star_report_lines(_star(spark, folder), year, month, dims=("customers", "products")), k)
 
 
 def kpi_category_star(spark: SparkSession, folder: str, year: int = 2019, month: int = 11) -> DataFrame:
     """Sales and profit per subcategory for one month from the star schema."""
-    return category_totals(star_report_lines(_star(spark, folder), year, month))
+    return category_totals(star_report_lines(_star(spark, folder), year, month, dims=("products",)))
 
 
 def kpi_returns_star(spark: SparkSession, folder: str) -> DataFrame:
     """Share of sales in returned orders from the fact and the star's returns table."""
     star = _star(spark, folder)
-    return returns_share(star_report_lines(star), star["returns"])
+    return returns_share(star_report_lines(star, dims=()), star["returns"])
 
 
 REPORTS = {

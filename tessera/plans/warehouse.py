@@ -27,6 +27,9 @@ from tessera.tables import read_table
 STAR_TABLES = ("customers", "regions", "region_managers", "geo", "calendar", "shipping", "products", "sales", "returns")
 GEO_KEY = ("country", "city", "state", "region", "postal_code")
 PRODUCT_KEY = ("product_id", "product_name", "category", "subcategory", "segment")
+ORDER_MONTH = "order_month"
+FACT_COLUMNS = ("id", "order_id", "order_date_id", "ship_date_id", "sales", "profit", "quantity", "discount",
+                "product_id", "customer_id", "ship_id", "geo_id")
 CALENDAR_FIRST = dt.date(2000, 1, 1)
 CALENDAR_LAST = dt.date(2030, 1, 1)
 # Dimensions up to this many rows are broadcast into the fact join; larger
@@ -131,8 +134,11 @@ def fact_sales(repaired_lines: DataFrame, products: DataFrame, customers: DataFr
                            "product_id", "customer_id", "ship_id", "geo_id")
 
 
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(partition_by)
+    w.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -147,8 +153,8 @@ def load_star(spark: SparkSession, lines: DataFrame, people: DataFrame, returned
     tables: dict[str, DataFrame] = {}
     rows: dict[str, int] = {}
 
-    def put(name: str, df: DataFrame):
-        tables[name] = _write(df, os.path.join(target, name))
+    def put(name: str, df: DataFrame, partition_by: str | None = None):
+        tables[name] = _write(df, os.path.join(target, name), partition_by)
         rows[name] = tables[name].count()
 
     put("customers", dim_customers(repaired))
@@ -158,8 +164,10 @@ def load_star(spark: SparkSession, lines: DataFrame, people: DataFrame, returned
     put("calendar", dim_calendar(spark))
     put("shipping", dim_shipping(repaired))
     put("products", dim_products(repaired))
-    put("sales", fact_sales(repaired, tables["products"], tables["customers"], tables["shipping"],
-                            tables["geo"], tables["regions"], rows))
+    # The fact is stored partitioned by order month (yyyymm), so a period
+    # report reads only that month's files.
+    fact = fact_sales(repaired, tables["products"], tables["customers"], tables["shipping"], tables["geo"], tables["regions"], rows)
+    put("sales", fact.withColumn(ORDER_MONTH, (F.col("order_date_id") / 100).cast("int")), partition_by=ORDER_MONTH)
     put("returns", star_returns(returned))
     tables["_rows"] = rows
     return tables
@@ -214,6 +222,8 @@ def constraint_audit(tables: dict) -> DataFrame:
     parts = []
     for name in STAR_TABLES:
         t = tables[name]
+        if name == "sales":
+            t = t.select(*FACT_COLUMNS)
         pk = t.columns[0]
         dup = (t.groupBy(pk).agg(F.count(F.lit(1)).alias("n"))
                .agg(F.sum(F.when(F.col(pk).isNull() | (F.col("n") > 1), F.col("n")).otherwise(0)).alias("v")))
@@ -297,7 +307,7 @@ def dim_products_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_sales_query(spark: SparkSession, folder: str) -> DataFrame:
     """Sales fact of the star built from ``folder``."""
-    return star_for_folder(spark, folder)["sales"]
+    return star_for_folder(spark, folder)["sales"].select(*FACT_COLUMNS)
 
 
 def star_returns_query(spark: SparkSession, folder: str) -> DataFrame:
