@@ -81,7 +81,11 @@ def order_set_compare(spark: SparkSession, folder: str) -> DataFrame:
 def returns_without_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Returned order ids that match no order line."""
     r = read_table(spark, folder, "returned_orders").filter(F.col("order_id").isNotNull()).select("order_id").distinct()
-    return r.join(_lines(spark, folder).select("order_id"), "order_id", "left_anti")
+    # Semi-join first: the returned ids are the build side, so the planner can
+    # broadcast them when small instead of shuffling every order line; only
+    # the matched ids (at most as many as returns) meet the anti-join.
+    matched = _lines(spark, folder).select("order_id").join(r, "order_id", "left_semi").distinct()
+    return r.join(matched, "order_id", "left_anti")
 
 
 def region_month_grid(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,12 +110,10 @@ def region_month_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_describe(spark: SparkSession, folder: str) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each line measure."""
-    lines = _lines(spark, folder)
-    out = None
-    for c in MEASURES:
-        d = stats.describe(lines, c).select(F.lit(c).alias("column_name"), "*")
-        out = d if out is None else out.unionByName(d)
-    return out
+    # One long (column_name, value) table: a single sort serves all four quartile sets.
+    long = _lines(spark, folder).select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in MEASURES])).alias("m")).select("m.*")
+    return stats.describe(long, "value", ["column_name"])
 
 
 def outliers_zscore(spark: SparkSession, folder: str, threshold: float = 2.0) -> DataFrame:
