@@ -42,8 +42,11 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("header", True).csv(path)
 
 
-def contacts_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned contact list."""
+def contacts_clean(spark: SparkSession, folder: str, export_to: str | None = None) -> DataFrame:
+    """The cleaned contact list, exported as CSV with a header (default: a new folder in the shared folder)."""
+    from tessera.session import run_dir
+    export_to = export_to or run_dir(spark, "contacts-export")
+    export_csv(clean_contacts(_contacts(spark, folder)), export_to)
     return clean_contacts(_contacts(spark, folder))
 
 
@@ -82,14 +85,23 @@ def drop_null_rows(spark: SparkSession, folder: str, cols=("Phone_Number", "Addr
     return cleaning.drop_rows_with_nulls(_contacts(spark, folder), cols)
 
 
-def drop_null_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Which contact columns hold no null (and so survive dropping null columns)."""
-    return profiling.null_free_columns(_contacts(spark, folder))
+def drop_null_columns(spark: SparkSession, folder: str, write_to: str | None = None) -> DataFrame:
+    """Which contact columns hold no null; the table with only those columns is written out."""
+    from tessera.session import run_dir
+    contacts = _contacts(spark, folder)
+    report = profiling.null_free_columns(contacts)
+    rows = report.collect()  # one row per column
+    kept = [r["column_name"] for r in rows if r["kept"]]
+    contacts.select(*kept).write.mode("errorifexists").parquet(write_to or run_dir(spark, "contacts-null-free"))
+    return spark.createDataFrame(rows, report.schema)
 
 
-def string_length_audit(spark: SparkSession, folder: str, col: str = "Phone_Number") -> DataFrame:
-    """Rows per length of the phone text."""
-    return profiling.length_counts(_contacts(spark, folder), col)
+def string_length_audit(spark: SparkSession, folder: str, col: str = "Phone_Number", write_to: str | None = None) -> DataFrame:
+    """Rows per length of the phone text; rows of any other than the most frequent length are written out."""
+    from tessera.session import run_dir
+    contacts = _contacts(spark, folder)
+    profiling.odd_length_rows(contacts, col).write.mode("errorifexists").parquet(write_to or run_dir(spark, "odd-lengths"))
+    return profiling.length_counts(contacts, col)
 
 
 def profile_null_counts(spark: SparkSession, folder: str) -> DataFrame:

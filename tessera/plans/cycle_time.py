@@ -402,18 +402,19 @@ def team_cycle_time_report(spark: SparkSession, folder: str, team: str = TEAM, b
 
     The per-issue metrics are materialized once (checkpoint in the shared
     folder) and feed the cohort, point size, percentiles and chart data.
-    When ``out_dir`` is given, the five tables are written there.
+    The five tables are written under ``out_dir`` (default: a new folder in
+    the shared folder).
     """
-    from tessera.session import shared_dir
+    from tessera.session import run_dir, shared_dir
     shared_dir(spark)
+    out_dir = out_dir or run_dir(spark, "cycle-time-report")
     metrics = issue_metrics_of(_issues(spark, folder), team, begin, end).checkpoint(eager=True)
     cohort = cohort_of(metrics, excluded, begin)
-    if out_dir:
-        cohort.orderBy(F.desc_nulls_last("ttl_cldays_in_sp")).write.mode("overwrite").parquet(f"{out_dir}/metrics")
-        cohort.filter(~F.col("kept")).select("key", "title").write.mode("overwrite").parquet(f"{out_dir}/excluded")
-        days_per_point_of(cohort).write.mode("overwrite").parquet(f"{out_dir}/days_per_point")
-        point_percentiles_of(cohort).write.mode("overwrite").parquet(f"{out_dir}/percentiles")
-        chart_series_of(cohort).write.mode("overwrite").parquet(f"{out_dir}/chart_series")
+    cohort.orderBy(F.desc_nulls_last("ttl_cldays_in_sp")).write.mode("errorifexists").parquet(f"{out_dir}/metrics")
+    cohort.filter(~F.col("kept")).select("key", "title").write.mode("errorifexists").parquet(f"{out_dir}/excluded")
+    days_per_point_of(cohort).write.mode("errorifexists").parquet(f"{out_dir}/days_per_point")
+    point_percentiles_of(cohort).write.mode("errorifexists").parquet(f"{out_dir}/percentiles")
+    chart_series_of(cohort).write.mode("errorifexists").parquet(f"{out_dir}/chart_series")
     return cohort.agg(F.lit(team).alias("team"), F.count(F.lit(1)).alias("issues_total"),
                       F.count_if(~F.col("kept")).alias("issues_excluded"), F.count_if("kept").alias("issues_kept"))
 

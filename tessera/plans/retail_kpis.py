@@ -213,16 +213,26 @@ def kpi_returns_flat(spark: SparkSession, folder: str) -> DataFrame:
     return returns_share(flat_report_lines(_lines(spark, folder)), read_table(spark, folder, "returned_orders"))
 
 
-def kpi_customers_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def kpi_customers_approx(spark: SparkSession, folder: str, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
     """Approximate distinct customers and orders per month (HyperLogLog++).
 
     Each month keeps a fixed-size sketch instead of the set of ids, so the
-    cost does not grow with the number of distinct values.
+    cost does not grow with the number of distinct values. Months whose
+    estimate is under ``exact_below`` are small by definition; they are
+    counted exactly in a second pass restricted to them (a semi-join with
+    one row per small month), because a sketch's error is relatively largest
+    on small counts.
     """
     lines = _lines(spark, folder).filter(F.col("order_date").isNotNull())
-    return (lines.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
-                 F.approx_count_distinct("order_id", rsd).alias("approx_orders"))
+    keyed = lines.select(F.year("order_date").alias("year"), F.month("order_date").alias("month"), "customer_id", "order_id")
+    approx = keyed.groupBy("year", "month").agg(F.approx_count_distinct("customer_id", rsd).alias("ac"),
+                                                F.approx_count_distinct("order_id", rsd).alias("ao"))
+    small = approx.filter((F.col("ac") < exact_below) | (F.col("ao") < exact_below)).select("year", "month")
+    exact = (keyed.join(F.broadcast(small), ["year", "month"], "left_semi").groupBy("year", "month")
+             .agg(F.count_distinct("customer_id").alias("ec"), F.count_distinct("order_id").alias("eo")))
+    return (approx.join(exact, ["year", "month"], "left")
+            .select("year", "month", F.coalesce("ec", "ac").cast("long").alias("approx_customers"),
+                    F.coalesce("eo", "ao").cast("long").alias("approx_orders"))
             .orderBy("year", "month"))
 
 

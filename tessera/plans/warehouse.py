@@ -169,7 +169,13 @@ def load_star(spark: SparkSession, lines: DataFrame, people: DataFrame, returned
     fact = fact_sales(repaired, tables["products"], tables["customers"], tables["shipping"], tables["geo"], tables["regions"], rows)
     put("sales", fact.withColumn(ORDER_MONTH, (F.col("order_date_id") / 100).cast("int")), partition_by=ORDER_MONTH)
     put("returns", star_returns(returned))
+    # Audits of the written star, stored beside it: places of the geo
+    # dimension still lacking a postal code, and every constraint rule.
+    geo_gaps = tables["geo"].filter(F.col("postal_code").isNull() | F.col("country").isNull() | F.col("city").isNull())
+    geo_gaps.write.mode("overwrite").parquet(os.path.join(target, "_audit_geo_nulls"))
+    constraint_audit(tables).write.mode("overwrite").parquet(os.path.join(target, "_audit_constraints"))
     tables["_rows"] = rows
+    tables["_target"] = target
     return tables
 
 
@@ -255,8 +261,9 @@ def constraint_audit(tables: dict) -> DataFrame:
 
 
 def star_constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Constraint violations of the star loaded from ``folder``."""
-    return constraint_audit(star_for_folder(spark, folder))
+    """Constraint violations of the star loaded from ``folder`` (as stored by the load)."""
+    star = star_for_folder(spark, folder)
+    return spark.read.parquet(os.path.join(star["_target"], "_audit_constraints"))
 
 
 # ---------------------------------------------------------------- queries on the raw tables

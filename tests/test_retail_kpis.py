@@ -38,3 +38,17 @@ def test_yoy_sign_and_nulls(spark):
 def test_empty_month_overview(spark, small):
     r = k.kpi_overview_flat(spark, small, 1990, 1).collect()
     assert len(r) == 1 and r[0]["total_customers"] == 0 and r[0]["total_sales"] is None
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_customers_approx_within_bounds(spark, request, which):
+    from pyspark.sql import functions as F
+    from tessera.tables import read_table
+    folder = request.getfixturevalue(which)
+    exact = (read_table(spark, folder, "order_lines").filter(F.col("order_date").isNotNull())
+             .groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+             .agg(F.count_distinct("customer_id").alias("c"), F.count_distinct("order_id").alias("o")))
+    rows = k.kpi_customers_approx(spark, folder).join(exact, ["year", "month"]).collect()
+    errs = [(abs(r.approx_customers - r.c) / r.c, r.c) for r in rows] + [(abs(r.approx_orders - r.o) / r.o, r.o) for r in rows]
+    assert all(e <= 0.02 for e, n in errs if n < 1000)
+    assert sum(e <= 0.05 for e, _ in errs) >= 0.95 * len(errs)
