@@ -123,3 +123,15 @@ def test_approx_quantile_rank_rule(spark, small):
             ranks = [i + 1 for i, v in enumerate(vals) if v == np.float32(got)]
             slack = 0 if len(vals) < 100 else 0.01 * len(vals)
             assert any(abs(k - target) <= slack for k in ranks), (r.CallType, q)
+
+
+def test_series_heatmap_and_pairwise(spark):
+    df = spark.createDataFrame([(1, "r1", "c1", 2.0, 4.0), (1, "r1", "c2", 4.0, 8.0), (2, "r2", "c1", 6.0, 12.5)],
+                               "x int, r string, c string, a double, b double")
+    s = {(r.x, r.series): r.value for r in stats.series_long(df, "x", ["a", "b"]).collect()}
+    assert s[(1, "a")] == 3.0 and s[(2, "b")] == 12.5
+    h = {r.r: (r.c1, r.c2) for r in stats.heatmap(df, "r", "c", "a").collect()}
+    assert h == {"r1": (2.0, 4.0), "r2": (6.0, None)}
+    assert stats.correlation(df, "a", "b").first().corr == pytest.approx(float(np.corrcoef([2, 4, 6], [4, 8, 12.5])[0, 1]))
+    g = [r.r for r in stats.group_means_sorted(df, ["r"], ["a"], "a").collect()]
+    assert g == ["r2", "r1"]
