@@ -236,3 +236,25 @@ SELECT CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * ((hi - lo) / 20) AS low
        CASE WHEN g.bin = 20 THEN hi ELSE lo + g.bin * ((hi - lo) / 20) END AS upper, coalesce(c.rows, 0) AS rows
 FROM r, range(1, 21) g(bin) LEFT JOIN c ON c.bin = g.bin
 """
+
+PROFILE_INFO_SQL = """
+WITH c AS (SELECT column_name, data_type, ordinal_position FROM information_schema.columns WHERE table_name = 'fire_calls')
+SELECT CAST(ordinal_position AS INTEGER) AS position, column_name,
+       CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'FLOAT' THEN 'float'
+                      WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END AS data_type,
+       non_null, rows
+FROM c JOIN (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM (SELECT count(COLUMNS(*)) FROM fire_calls))
+             ON COLUMNS(*) INTO NAME column_name VALUE non_null_text) n USING (column_name),
+     (SELECT count(*) AS rows FROM fire_calls)
+""".replace("non_null, rows", "CAST(non_null_text AS BIGINT) AS non_null, rows")
+PROFILE_CARDINALITY_SQL = """
+UNPIVOT (SELECT count(DISTINCT COLUMNS(*)) FROM fire_calls) ON COLUMNS(*) INTO NAME column_name VALUE distinct_values
+"""
+DELAY_DENSITY_SQL = """
+WITH v AS (SELECT CAST(Delay AS DOUBLE) AS v FROM fire_calls WHERE Delay IS NOT NULL),
+s AS (SELECT count(*) AS n, stddev_samp(v) * pow(count(*), -0.2) AS h, min(v) AS mn, max(v) AS mx FROM v
+      HAVING count(*) >= 2 AND stddev_samp(v) > 0),
+g AS (SELECT CAST(i AS INTEGER) AS point, mn - 3 * h + (i - 1) * ((mx + 3 * h) - (mn - 3 * h)) / 199 AS x, n, h FROM s, range(1, 201) r(i))
+SELECT point, x, sum(exp(-0.5 * ((x - v) / h) * ((x - v) / h))) / (n * h * sqrt(2 * pi())) AS density
+FROM g, v GROUP BY point, x, n, h
+"""

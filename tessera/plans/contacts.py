@@ -185,3 +185,8 @@ WITH m AS (SELECT count(*) * 8 AS cells, count_if(CustomerID IS NULL) + count_if
     + count_if(Do_Not_Contact IS NULL) + count_if(Not_Useful_Column IS NULL) AS missing FROM contacts)
 SELECT cells, missing, CAST(round_even(CAST(missing * 100 AS DECIMAL(38,10)) / cells, 2) AS DOUBLE) AS missing_percent FROM m
 """
+DROP_NULL_COLUMNS_SQL = """
+SELECT column_name, CAST(ordinal_position AS INTEGER) AS position, nulls = 0 AS kept
+FROM (SELECT column_name, ordinal_position FROM information_schema.columns WHERE table_name = 'contacts')
+JOIN (UNPIVOT (SELECT count_if(COLUMNS(*) IS NULL) FROM contacts) ON COLUMNS(*) INTO NAME column_name VALUE nulls) USING (column_name)
+"""

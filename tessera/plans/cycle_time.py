@@ -458,3 +458,66 @@ WHERE project = 'Development' AND type IS NOT NULL AND type <> 'Epic' AND team =
   AND resolution IS NOT NULL AND resolution NOT IN ('Won''t Fix', 'Duplicate', 'Hold On', 'Not a bug')
   AND CAST(TRY_CAST(left(resolution_date, 19) AS TIMESTAMP) AS DATE) BETWEEN DATE '2019-07-01' AND DATE '2019-12-31'
 """
+
+ISSUE_DEV_WINDOW_SQL = _EVENTS_SQL + """
+, x AS (SELECT key, TRY_CAST(left(created_raw, 19) AS TIMESTAMP) AS created, history_pos * 100000 + item_pos AS pos,
+               lower(it.toString) = lower('Development: In Progress') AS is_in,
+               lower(it.fromString) = lower('Development: In Progress') AS is_out
+        FROM e WHERE it.field = 'status')
+SELECT k.key, arg_min(created, pos) FILTER (WHERE is_in) AS dev_start, arg_max(created, pos) FILTER (WHERE is_out) AS dev_end
+FROM (SELECT DISTINCT key FROM issues) k LEFT JOIN x USING (key) GROUP BY k.key
+"""
+
+# Working days before a date: 5 per whole week since Monday 1970-01-05 plus the weekdays into the week.
+_W = "(5 * CAST(floor(date_diff('day', DATE '1970-01-05', {d}) / 7.0) AS BIGINT) + least(((date_diff('day', DATE '1970-01-05', {d}) % 7) + 7) % 7, 5))"
+
+
+def _workdays_sql(b: str, e: str) -> str:
+    fwd = f"({_W.format(d=e)} - {_W.format(d=b)})"
+    back = f"({_W.format(d=f'({e} + 1)')} - {_W.format(d=f'({b} + 1)')})"
+    return f"CAST(CASE WHEN {b} <= {e} THEN {fwd} ELSE {back} END AS INTEGER)"
+
+
+def _caldays_sql(b: str, e: str) -> str:
+    """Days between two timestamps, half-even to 2 places, computed exactly in integers."""
+    num = f"((epoch_us({e}) - epoch_us({b})) * 100)"
+    den = "86400000000"
+    q = f"CAST(floor({num} / {den}) AS BIGINT)"
+    r = f"({num} - {q} * {den})"
+    return (f"(CASE WHEN 2 * {r} > {den} THEN {q} + 1 WHEN 2 * {r} = {den} THEN {q} + ({q} % 2 + 2) % 2 ELSE {q} END)")
+
+
+_SPANS_SQL = _EVENTS_SQL + """
+, m AS (SELECT key, history_pos, item_pos, TRY_CAST(left(created_raw, 19) AS TIMESTAMP) AS created, 0 AS is_entry
+        FROM e WHERE it.field = 'status' AND lower(it.fromString) = lower('{value}')
+        UNION ALL
+        SELECT key, history_pos, item_pos, TRY_CAST(left(created_raw, 19) AS TIMESTAMP) AS created, 1 AS is_entry
+        FROM e WHERE it.field = 'status' AND lower(it.toString) = lower('{value}')),
+l AS (SELECT *, lag(is_entry) OVER w AS prev_entry, lag(created) OVER w AS prev_created
+      FROM m WINDOW w AS (PARTITION BY key ORDER BY history_pos, item_pos, is_entry)),
+s AS (SELECT key, history_pos, item_pos, prev_created AS begin_at, created AS end_at FROM l WHERE is_entry = 0 AND prev_entry = 1)
+"""
+
+ISSUE_PROPERTY_INTERVALS_SQL = _SPANS_SQL.format(value="Development: In Progress") + f"""
+SELECT key, CAST(row_number() OVER (PARTITION BY key ORDER BY history_pos, item_pos) AS INTEGER) AS span_pos, begin_at, end_at,
+       {_workdays_sql('CAST(begin_at AS DATE)', 'CAST(end_at AS DATE)')} AS workdays,
+       {_caldays_sql('begin_at', 'end_at')} / 100.0 AS caldays
+FROM s
+"""
+
+ISSUE_TIME_IN_STATUS_SQL = _SPANS_SQL.format(value="Development: In Progress") + f"""
+, t AS (SELECT key, sum({_workdays_sql('CAST(begin_at AS DATE)', 'CAST(end_at AS DATE)')}) AS w,
+               sum({_caldays_sql('begin_at', 'end_at')}) AS c FROM s GROUP BY key)
+SELECT k.key, CAST(coalesce(w, 0) AS BIGINT) AS total_wrkdays, coalesce(c, 0) / 100.0 AS total_cldays
+FROM (SELECT DISTINCT key FROM issues) k LEFT JOIN t USING (key)
+"""
+
+ISSUE_FORECAST_SQL = f"""
+WITH b AS (SELECT DISTINCT key, sp FROM issues WHERE project = 'Development' AND team = 'Falcon' AND type IS DISTINCT FROM 'Epic'
+             AND resolution IS NULL AND sp > 0),
+d AS (SELECT key, sp, CAST(ceil(sp * 2.82) AS INTEGER) AS days FROM b),
+j AS (SELECT *, {_W.format(d="DATE '2019-11-26'")} + days - 1 AS jj FROM d)
+SELECT key, sp, days, CASE WHEN days <= 0 THEN DATE '2019-11-25'
+       ELSE CAST(DATE '1970-01-05' + CAST(7 * floor(jj / 5.0) + ((jj % 5) + 5) % 5 AS INTEGER) AS DATE) END AS forecast_date
+FROM j
+"""

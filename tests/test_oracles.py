@@ -20,6 +20,14 @@ CASES = [
     (cycle_time.issue_status_entered, cycle_time.ISSUE_STATUS_ENTERED_SQL),
     (cycle_time.issue_status_left, cycle_time.ISSUE_STATUS_LEFT_SQL),
     (cycle_time.issue_select, cycle_time.ISSUE_SELECT_SQL),
+    (cycle_time.issue_dev_window, cycle_time.ISSUE_DEV_WINDOW_SQL),
+    (cycle_time.issue_property_intervals, cycle_time.ISSUE_PROPERTY_INTERVALS_SQL),
+    (cycle_time.issue_time_in_status, cycle_time.ISSUE_TIME_IN_STATUS_SQL),
+    (cycle_time.issue_forecast, cycle_time.ISSUE_FORECAST_SQL),
+    (calls.profile_info, calls.PROFILE_INFO_SQL),
+    (calls.profile_cardinality, calls.PROFILE_CARDINALITY_SQL),
+    (calls.delay_density, calls.DELAY_DENSITY_SQL),
+    (contacts.drop_null_columns, contacts.DROP_NULL_COLUMNS_SQL),
     (calls.calls_excluding_type, calls.CALLS_EXCLUDING_TYPE_SQL),
     (calls.calls_type_count, calls.CALLS_TYPE_COUNT_SQL),
     (calls.calls_types, calls.CALLS_TYPES_SQL),
