@@ -32,9 +32,10 @@ FACT_COLUMNS = ("id", "order_id", "order_date_id", "ship_date_id", "sales", "pro
                 "product_id", "customer_id", "ship_id", "geo_id")
 CALENDAR_FIRST = dt.date(2000, 1, 1)
 CALENDAR_LAST = dt.date(2030, 1, 1)
-# Dimensions up to this many rows are broadcast into the fact join; larger
-# ones are shuffled, with adaptive skew splitting for hot keys.
-BROADCAST_DIM_ROWS = 2_000_000
+# Dimensions whose join columns are estimated at up to this many bytes are
+# broadcast into the fact join; larger ones are shuffled, and adaptive
+# execution splits hot keys (one customer may hold a tenth of all lines).
+BROADCAST_DIM_BYTES = 256 * 1024 * 1024
 
 
 def postal_code_repair(lines: DataFrame, city: str = "Burlington", code: str = "05401") -> DataFrame:
@@ -101,10 +102,22 @@ def star_returns(returned: DataFrame) -> DataFrame:
     return returned.filter(F.col("order_id").isNotNull()).select("order_id").distinct()
 
 
-def _lookup(fact: DataFrame, dim: DataFrame, pairs, id_name: str, dim_rows: int | None, null_safe=()) -> DataFrame:
-    """Left-join a dimension's id onto the fact on its whole natural key."""
+def join_bytes(dim: DataFrame, cols) -> int:
+    """Estimated in-memory bytes of a dimension's id and join columns (one small aggregate)."""
+    width = F.lit(8)
+    for c in cols:
+        width = width + F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + F.lit(16)
+    return int(dim.agg(F.sum(width)).first()[0] or 0)
+
+
+def _lookup(fact: DataFrame, dim: DataFrame, pairs, id_name: str, dim_bytes: int | None, null_safe=()) -> DataFrame:
+    """Left-join a dimension's id onto the fact on its whole natural key.
+
+    The dimension is broadcast only when its measured size is under the
+    limit; otherwise both sides shuffle on the key.
+    """
     d = dim.select(F.col("id").alias(id_name), *[F.col(dc).alias(f"__{dc}") for _, dc in pairs])
-    if dim_rows is not None and dim_rows <= BROADCAST_DIM_ROWS:
+    if dim_bytes is not None and dim_bytes <= BROADCAST_DIM_BYTES:
         d = F.broadcast(d)
     cond = None
     for fc, dc in pairs:
@@ -114,9 +127,13 @@ def _lookup(fact: DataFrame, dim: DataFrame, pairs, id_name: str, dim_rows: int
 
 
 def fact_sales(repaired_lines: DataFrame, products: DataFrame, customers: DataFrame, shipping: DataFrame,
-               geo: DataFrame, regions: DataFrame, dim_rows: dict | None = None) -> DataFrame:
-    """Every repaired order line with date keys, measures and its four dimension ids."""
-    rows = dim_rows or {}
+               geo: DataFrame, regions: DataFrame, dim_bytes: dict | None = None) -> DataFrame:
+    """Every repaired order line with date keys, measures and its four dimension ids.
+
+    ``dim_bytes`` holds measured sizes of the dimensions' join columns; a
+    dimension without a measure is never broadcast.
+    """
+    rows = dim_bytes or {}
     geo_named = geo.join(F.broadcast(regions.select(F.col("id").alias("region_id"), F.col("name").alias("region"))), "region_id", "left")
     f = repaired_lines.select("row_id", "order_id", "order_date", "ship_date", "sales", "profit", "quantity", "discount",
                               "product_id", "product_name", "category", "subcategory", "segment",
@@ -166,7 +183,11 @@ def load_star(spark: SparkSession, lines: DataFrame, people: DataFrame, returned
     put("products", dim_products(repaired))
     # The fact is stored partitioned by order month (yyyymm), so a period
     # report reads only that month's files.
-    fact = fact_sales(repaired, tables["products"], tables["customers"], tables["shipping"], tables["geo"], tables["regions"], rows)
+    sizes = {"products": join_bytes(tables["products"], ["product_id", "name", "category", "subcategory", "segment"]),
+             "customers": join_bytes(tables["customers"], ["customer_id", "name"]),
+             "shipping": join_bytes(tables["shipping"], ["ship_mode"]),
+             "geo": join_bytes(tables["geo"], ["country", "city", "state", "region_id", "postal_code"])}
+    fact = fact_sales(repaired, tables["products"], tables["customers"], tables["shipping"], tables["geo"], tables["regions"], sizes)
     put("sales", fact.withColumn(ORDER_MONTH, (F.col("order_date_id") / 100).cast("int")), partition_by=ORDER_MONTH)
     put("returns", star_returns(returned))
     # Audits of the written star, stored beside it: places of the geo
