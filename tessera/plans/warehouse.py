@@ -188,7 +188,11 @@ def load_star(spark: SparkSession, lines: DataFrame, people: DataFrame, returned
              "shipping": join_bytes(tables["shipping"], ["ship_mode"]),
              "geo": join_bytes(tables["geo"], ["country", "city", "state", "region_id", "postal_code"])}
     fact = fact_sales(repaired, tables["products"], tables["customers"], tables["shipping"], tables["geo"], tables["regions"], sizes)
-    put("sales", fact.withColumn(ORDER_MONTH, (F.col("order_date_id") / 100).cast("int")), partition_by=ORDER_MONTH)
+    # Range-partitioning on (month, id) first gives every write task a
+    # contiguous slice, so each writes one or two month folders instead of a
+    # small file in every month, and a heavy month spreads over several tasks.
+    fact = fact.withColumn(ORDER_MONTH, (F.col("order_date_id") / 100).cast("int")).repartitionByRange(ORDER_MONTH, "id")
+    put("sales", fact, partition_by=ORDER_MONTH)
     put("returns", star_returns(returned))
     # Audits of the written star, stored beside it: places of the geo
     # dimension still lacking a postal code, and every constraint rule.
@@ -245,33 +249,38 @@ NULLABLE = {("geo", "postal_code"), ("sales", "ship_date_id")}
 
 
 def constraint_audit(tables: dict) -> DataFrame:
-    """Violations per (table, column, rule): primary key, foreign key, not null, max length."""
+    """Violations per (table, column, rule): primary key, foreign key, not null, max length.
+
+    Per table, one aggregation grouped by the primary key counts the key's
+    repeats and the not-null and length breaches together; each foreign key
+    is one anti-join against the distinct target ids.
+    """
     parts = []
     for name in STAR_TABLES:
         t = tables[name]
         if name == "sales":
             t = t.select(*FACT_COLUMNS)
         pk = t.columns[0]
-        dup = (t.groupBy(pk).agg(F.count(F.lit(1)).alias("n"))
-               .agg(F.sum(F.when(F.col(pk).isNull() | (F.col("n") > 1), F.col("n")).otherwise(0)).alias("v")))
-        parts.append(dup.select(F.lit(name).alias("table_name"), F.lit(pk).alias("column_name"),
-                                F.lit("primary_key").alias("rule"), F.coalesce("v", F.lit(0)).cast("long").alias("violations")))
         checks = []
         for c in t.columns[1:]:
             if (name, c) not in NULLABLE:
-                checks.append((c, "not_null", F.count_if(F.col(c).isNull())))
+                checks.append((c, "not_null", F.col(c).isNull()))
         for tbl, c, limit in MAX_LENGTHS:
             if tbl == name:
-                checks.append((c, "max_length", F.count_if(F.char_length(c) > limit)))
-        if checks:
-            agg = t.agg(*[expr.alias(f"v{i}") for i, (_, _, expr) in enumerate(checks)])
-            stack = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"),
-                                                 F.col(f"v{i}").cast("long").alias("violations"))
-                                        for i, (c, rule, _) in enumerate(checks)]))
-            parts.append(agg.select(stack.alias("s")).select(F.lit(name).alias("table_name"), "s.*"))
+                checks.append((c, "max_length", F.coalesce(F.char_length(c) > limit, F.lit(False))))
+        per_key = t.groupBy(pk).agg(F.count(F.lit(1)).alias("__n"),
+                                    *[F.count_if(cond).alias(f"__v{i}") for i, (_, _, cond) in enumerate(checks)])
+        dup = F.when(F.col(pk).isNull() | (F.col("__n") > 1), F.col("__n")).otherwise(0)
+        one = per_key.agg(F.sum(dup).alias("__pk"), *[F.sum(f"__v{i}").alias(f"__v{i}") for i in range(len(checks))])
+        cells = [F.struct(F.lit(pk).alias("column_name"), F.lit("primary_key").alias("rule"),
+                          F.coalesce(F.col("__pk"), F.lit(0)).cast("long").alias("violations"))]
+        cells += [F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"),
+                           F.coalesce(F.col(f"__v{i}"), F.lit(0)).cast("long").alias("violations"))
+                  for i, (c, rule, _) in enumerate(checks)]
+        parts.append(one.select(F.explode(F.array(*cells)).alias("s")).select(F.lit(name).alias("table_name"), "s.*"))
     for tbl, c, target, tc in FOREIGN_KEYS:
         ids = tables[target].select(F.col(tc).alias("__k")).distinct()
-        orphans = tables[tbl].filter(F.col(c).isNotNull()).join(ids, F.col(c) == F.col("__k"), "left_anti")
+        orphans = tables[tbl].select(c).filter(F.col(c).isNotNull()).join(ids, F.col(c) == F.col("__k"), "left_anti")
         parts.append(orphans.agg(F.count(F.lit(1)).alias("violations"))
                      .select(F.lit(tbl).alias("table_name"), F.lit(c).alias("column_name"),
                              F.lit("foreign_key").alias("rule"), F.col("violations").cast("long")))
