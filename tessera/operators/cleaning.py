@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tessera.functions.text import blank_missing, recode
+from tessera.session import shared_dir
 
 
 def repeated_copies(df: DataFrame) -> DataFrame:
-    """For each distinct row occurring c times, c - 1 copies of it (nulls equal)."""
-    cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__c")).filter(F.col("__c") > 1)
-    return counted.select(*cols, F.explode(F.array_repeat(F.lit(0), (F.col("__c") - 1).cast("int"))).alias("__x")).drop("__x")
+    """For each distinct row occurring c times, c - 1 copies of it (nulls equal).
+
+    Every row gets a tag, stored with a reliable checkpoint so tags never
+    change; the smallest tag of each distinct row (a partially aggregated
+    group-by) marks the copy that is kept back, and an anti-join on the tag
+    returns all the others. Even a row repeated across a third of the table
+    is spread over many tasks, never materialized as one list.
+    """
+    shared_dir(df.sparkSession)
+    tagged = df.withColumn("__tag", F.monotonically_increasing_id()).checkpoint(eager=True)
+    firsts = tagged.groupBy(*df.columns).agg(F.min("__tag").alias("__tag")).select("__tag")
+    return tagged.join(firsts, "__tag", "left_anti").drop("__tag")
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
