@@ -106,6 +106,21 @@ def region_month_grid(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce(F.col("s"), F.lit(0)).cast("double").alias("total_sales")))
 
 
+def ship_days_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipping lead time per order month and ship mode.
+
+    lines: all lines of the month and mode; shipped: lines with a ship date;
+    avg_ship_days and max_ship_days: days from order to shipment over shipped
+    lines; shipped_before_order: lines whose ship date precedes the order date.
+    """
+    lines = _lines(spark, folder).filter(F.col("order_date").isNotNull())
+    days = F.datediff("ship_date", "order_date")
+    return (lines.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"), "ship_mode")
+            .agg(F.count(F.lit(1)).alias("lines"), F.count("ship_date").alias("shipped"),
+                 F.avg(days).alias("avg_ship_days"), F.max(days).alias("max_ship_days"),
+                 F.count_if(F.col("ship_date") < F.col("order_date")).alias("shipped_before_order")))
+
+
 # ---------------------------------------------------------------- statistics of line measures
 
 def profile_describe(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,3 +294,10 @@ PROFIT_CENTERED_SQL = """
 WITH s AS (SELECT avg(CAST(profit AS DOUBLE)) AS m FROM order_lines)
 SELECT row_id, profit, CAST(profit AS DOUBLE) - m AS profit_centered FROM order_lines, s
 """
+SHIP_DAYS_BY_MODE_SQL = """
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month, ship_mode,
+       count(*) AS lines, count(ship_date) AS shipped, avg(date_diff('day', order_date, ship_date)) AS avg_ship_days,
+       CAST(max(date_diff('day', order_date, ship_date)) AS INTEGER) AS max_ship_days,
+       count_if(ship_date < order_date) AS shipped_before_order
+FROM order_lines WHERE order_date IS NOT NULL GROUP BY 1, 2, 3
+"""

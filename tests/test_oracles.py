@@ -63,6 +63,7 @@ CASES = [
     (orders.order_set_compare, orders.ORDER_SET_COMPARE_SQL),
     (orders.returns_without_orders, orders.RETURNS_WITHOUT_ORDERS_SQL),
     (orders.region_month_grid, orders.REGION_MONTH_GRID_SQL),
+    (orders.ship_days_by_mode, orders.SHIP_DAYS_BY_MODE_SQL),
     (orders.profile_describe, orders.PROFILE_DESCRIBE_SQL),
     (orders.outliers_zscore, orders.OUTLIERS_ZSCORE_SQL),
     (orders.correlation_matrix, orders.CORRELATION_MATRIX_SQL),
