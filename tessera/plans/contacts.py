@@ -39,7 +39,8 @@ def clean_contacts(df: DataFrame) -> DataFrame:
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV files with a header row and no row index."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    (df.write.mode("errorifexists").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def contacts_clean(spark: SparkSession, folder: str, export_to: str | None = None) -> DataFrame:
