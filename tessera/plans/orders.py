@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tessera.operators import stats
 from tessera.operators.numbering import ordered_ids
 from tessera.operators.ordering import top_k
-from tessera.operators.quantiles import percentile_columns
 from tessera.tables import read_table
 
 MEASURES = ("sales", "quantity", "discount", "profit")

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import cycle_time as ct
 from tessera.sources.issues_json import ISSUE_SCHEMA

@@ -1,7 +1,6 @@
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tessera.functions.dates import add_workdays, iso_wallclock, parse_date_mixed, workdays_between
 from tessera.functions.text import phone_dashes, split_part_at_commas
