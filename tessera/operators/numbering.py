@@ -62,3 +62,23 @@ def ordered_ids(df: DataFrame, order_cols, id_col: str = "seq", start: int = 1,
               .withColumn(_BUCKET, F.spark_partition_id())
               .checkpoint(eager=True))
     return _number_within_buckets(ranged, id_col, start, order)
+
+
+def number_checkpointed(df: DataFrame, id_col: str = "id", start: int = 1) -> DataFrame:
+    """Dense ids for a frame whose partitions are fixed by a reliable checkpoint.
+
+    The id is the partition's offset (from per-partition row counts, one
+    small row per partition) plus the row's position inside its partition,
+    read from ``monotonically_increasing_id`` (partition number in the upper
+    bits, position in the lower 33). A checkpointed frame always reads back
+    with the same partitions in the same order, so both passes agree; no
+    window and no extra shuffle of the rows is needed.
+    """
+    tagged = df.withColumn("__p", F.spark_partition_id()).withColumn("__m", F.monotonically_increasing_id())
+    counts = tagged.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
+    running = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__p", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias(_OFFSET))
+    position = F.col("__m") - F.shiftleft(F.col("__p").cast("long"), 33)
+    return (tagged.join(F.broadcast(offsets), "__p")
+            .withColumn(id_col, (F.col(_OFFSET) + position + start).cast("long"))
+            .drop("__p", "__m", _OFFSET))

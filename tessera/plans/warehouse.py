@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import date_key, week_from_jan1
-from tessera.operators.numbering import dense_ids
-from tessera.session import run_dir
+from tessera.operators.numbering import dense_ids, number_checkpointed
+from tessera.session import run_dir, shared_dir
 from tessera.tables import read_table
 
 STAR_TABLES = ("customers", "regions", "region_managers", "geo", "calendar", "shipping", "products", "sales", "returns")
@@ -127,11 +127,12 @@ def _lookup(fact: DataFrame, dim: DataFrame, pairs, id_name: str, dim_bytes: int
 
 
 def fact_sales(repaired_lines: DataFrame, products: DataFrame, customers: DataFrame, shipping: DataFrame,
-               geo: DataFrame, regions: DataFrame, dim_bytes: dict | None = None) -> DataFrame:
+               geo: DataFrame, regions: DataFrame, dim_bytes: dict | None = None, numbered: bool = True) -> DataFrame:
     """Every repaired order line with date keys, measures and its four dimension ids.
 
     ``dim_bytes`` holds measured sizes of the dimensions' join columns; a
-    dimension without a measure is never broadcast.
+    dimension without a measure is never broadcast. With ``numbered=False``
+    the fact comes without ids (and keeps row_id) for a caller that numbers it.
     """
     rows = dim_bytes or {}
     geo_named = geo.join(F.broadcast(regions.select(F.col("id").alias("region_id"), F.col("name").alias("region"))), "region_id", "left")
@@ -146,9 +147,9 @@ def fact_sales(repaired_lines: DataFrame, products: DataFrame, customers: DataFr
     f = _lookup(f, geo_named, [(c, c) for c in GEO_KEY], "geo_id", rows.get("geo"), null_safe=("postal_code",))
     f = f.select("row_id", "order_id", date_key("order_date").alias("order_date_id"), date_key("ship_date").alias("ship_date_id"),
                  "sales", "profit", "quantity", "discount", "product_id", "customer_id", "ship_id", "geo_id")
-    numbered = dense_ids(f, start=101)
-    return numbered.select("id", "order_id", "order_date_id", "ship_date_id", "sales", "profit", "quantity", "discount",
-                           "product_id", "customer_id", "ship_id", "geo_id")
+    if not numbered:
+        return f
+    return dense_ids(f, start=101).select(*FACT_COLUMNS)
 
 
 def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -166,6 +167,7 @@ def load_star(spark: SparkSession, lines: DataFrame, people: DataFrame, returned
     so a rerun, also after a stop part way, replaces every table and no table
     is ever appended to.
     """
+    shared_dir(spark)
     repaired = postal_code_repair(lines)
     tables: dict[str, DataFrame] = {}
     rows: dict[str, int] = {}
@@ -187,11 +189,16 @@ def load_star(spark: SparkSession, lines: DataFrame, people: DataFrame, returned
              "customers": join_bytes(tables["customers"], ["customer_id", "name"]),
              "shipping": join_bytes(tables["shipping"], ["ship_mode"]),
              "geo": join_bytes(tables["geo"], ["country", "city", "state", "region_id", "postal_code"])}
-    fact = fact_sales(repaired, tables["products"], tables["customers"], tables["shipping"], tables["geo"], tables["regions"], sizes)
-    # Range-partitioning on (month, id) first gives every write task a
-    # contiguous slice, so each writes one or two month folders instead of a
-    # small file in every month, and a heavy month spreads over several tasks.
-    fact = fact.withColumn(ORDER_MONTH, (F.col("order_date_id") / 100).cast("int")).repartitionByRange(ORDER_MONTH, "id")
+    fact = fact_sales(repaired, tables["products"], tables["customers"], tables["shipping"], tables["geo"], tables["regions"],
+                      sizes, numbered=False)
+    # The joined fact is range-partitioned on (order month, row id) and
+    # checkpointed once: every write task then holds a contiguous slice (one
+    # or two month folders, a heavy month spread over several tasks), and the
+    # fixed partitions let ids come from partition offsets and positions
+    # without scanning the lines again.
+    fact = (fact.withColumn(ORDER_MONTH, (F.col("order_date_id") / 100).cast("int"))
+            .repartitionByRange(ORDER_MONTH, "row_id").checkpoint(eager=True))
+    fact = number_checkpointed(fact, "id", 101).select(*FACT_COLUMNS, ORDER_MONTH)
     put("sales", fact, partition_by=ORDER_MONTH)
     put("returns", star_returns(returned))
     # Audits of the written star, stored beside it: places of the geo
