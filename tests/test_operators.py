@@ -135,3 +135,13 @@ def test_series_heatmap_and_pairwise(spark):
     assert stats.correlation(df, "a", "b").first().corr == pytest.approx(float(np.corrcoef([2, 4, 6], [4, 8, 12.5])[0, 1]))
     g = [r.r for r in stats.group_means_sorted(df, ["r"], ["a"], "a").collect()]
     assert g == ["r2", "r1"]
+
+
+def test_number_checkpointed_is_dense(spark):
+    from tessera.operators.numbering import number_checkpointed
+    df = spark.createDataFrame([(i % 13, i) for i in range(300)], "k int, v int").repartitionByRange(5, "k", "v").checkpoint(eager=True)
+    ids = sorted(r.id for r in number_checkpointed(df, "id", 101).collect())
+    assert ids == list(range(101, 401))
+    again = {(r.k, r.v): r.id for r in number_checkpointed(df, "id", 101).collect()}
+    first = {(r.k, r.v): r.id for r in number_checkpointed(df, "id", 101).collect()}
+    assert again == first
