@@ -3,7 +3,7 @@
 import pytest
 
 from tessera.plans import calls, contacts, cycle_time, orders, retail_kpis, warehouse
-from tests.oracle import duck, same_rows
+from tests.sqlcheck import duck, same_rows
 
 CASES = [
     (retail_kpis.kpi_overview_star, retail_kpis.KPI_OVERVIEW_STAR_SQL),

@@ -1,7 +1,7 @@
 import pytest
 
 from tessera.plans import retail_kpis as k
-from tests.oracle import duck, same_rows
+from tests.sqlcheck import duck, same_rows
 
 CASES = [
     (k.kpi_overview_flat, k.KPI_OVERVIEW_FLAT_SQL),

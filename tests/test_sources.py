@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tessera.plans import contacts
 from tessera.sources import calls_csv
 from tessera.tables import read_table
-from tests.oracle import rows_of_spark
+from tests.sqlcheck import rows_of_spark
 
 
 def test_contacts_export_round_trip(spark, odd):
