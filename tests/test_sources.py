@@ -32,3 +32,16 @@ def test_calls_csv_round_trip_keeps_white_space(spark, odd):
         assert typed.filter(F.col("CallType").endswith(" ")).count() == calls.filter(F.col("CallType").endswith(" ")).count()
     finally:
         typed.unpersist()
+
+
+def test_stamped_export_overwrite_and_append(spark, odd):
+    import datetime as dt
+    from tessera.plans.warehouse import returns_export_stamped
+    target = os.path.join(tempfile.mkdtemp(prefix="returns-"), "target")
+    n = read_table(spark, odd, "returned_orders").count()
+    first = returns_export_stamped(spark, odd, dt.date(2024, 1, 31), "overwrite", target)
+    assert first.count() == n and {r.return_date for r in first.select("return_date").distinct().collect()} == {dt.date(2024, 1, 31)}
+    both = returns_export_stamped(spark, odd, dt.date(2024, 2, 29), "append", target)
+    assert both.count() == 2 * n
+    again = returns_export_stamped(spark, odd, dt.date(2024, 3, 31), "overwrite", target)
+    assert again.count() == n and again.select("return_date").distinct().count() == 1
