@@ -51,17 +51,18 @@ def ordered_ids(df: DataFrame, order_cols, id_col: str = "seq", start: int = 1,
                 buckets: int | None = None) -> DataFrame:
     """Number rows gap-free from ``start`` in ascending ``order_cols`` order.
 
-    Rows are range-partitioned on the order and the partition number is
-    stored with a reliable checkpoint, because sampling the range bounds again
-    could move rows between buckets. Equal keys keep equal buckets.
+    Rows are range-partitioned on the order, sorted inside each partition and
+    stored with a reliable checkpoint (sampling the range bounds again could
+    move rows between partitions). Partition ranges ascend with the partition
+    number, so a row's number is its partition's offset plus its position in
+    the sorted partition: one range shuffle and a local sort, like a global
+    ``orderBy``, and no window.
     """
     shared_dir(df.sparkSession)
     n = _bucket_count(df, buckets)
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    ranged = (df.repartitionByRange(n, *order)
-              .withColumn(_BUCKET, F.spark_partition_id())
-              .checkpoint(eager=True))
-    return _number_within_buckets(ranged, id_col, start, order)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
+    return number_checkpointed(ranged, id_col, start)
 
 
 def number_checkpointed(df: DataFrame, id_col: str = "id", start: int = 1) -> DataFrame:
