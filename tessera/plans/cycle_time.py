@@ -177,34 +177,77 @@ def _per_point(days, sp):
 
 def issue_metrics_of(issues: DataFrame, team: str = TEAM, begin: dt.date = BEGIN, end: dt.date = END,
                      status: str = TRACKED_STATUS) -> DataFrame:
-    """Twenty cycle-time figures per selected issue."""
-    selected = select_issues(issues, team, begin, end)
-    sel_keys = selected.select("key")
-    scoped = issues.join(sel_keys, "key", "left_semi")
-    # Exploding the nested logs is the costly step and six figures read the
-    # events, so they are materialized once (reliable checkpoint, shared folder).
+    """Twenty cycle-time figures per selected issue.
+
+    The events of the selected issues are materialized once and read by three
+    per-issue aggregations: the development window with the last feedback
+    entry, the spans (tracked status and impediment flag paired in one window
+    pass), and the due dates (first later due date and the moves).
+    """
     from tessera.session import shared_dir
+    selected = select_issues(issues, team, begin, end)
+    scoped = issues.join(selected.select("key"), "key", "left_semi")
     shared_dir(issues.sparkSession)
     events = change_events(scoped).checkpoint(eager=True)
-    window = dev_window(scoped, events, status)
-    err = duedate_error(events, window)
-    moves = duedate_moves(events, window).select("key", "dd_move_qty")
-    feedback = (events.filter((F.col("field") == "status") & _same("to_value", FEEDBACK_STATUS))
-                .groupBy("key").agg(F.max_by("created", F.struct(*LOG_ORDER)).alias("feedback_at")))
-    totals = time_in_status(scoped, events, (status,))
-    blocked = blocked_time(scoped, events, window)
-    m = (selected.join(err, "key", "left").join(moves, "key", "left").join(feedback, "key", "left")
-         .join(totals, "key", "left").join(blocked, "key", "left"))
-    has_err = F.col("first_duedate").isNotNull()
-    tw = F.col("total_wrkdays")
-    tc = F.col("total_cldays_dec")
-    bw = F.coalesce("block_wrkdays", F.lit(0)).cast("long")
-    bc = F.coalesce("block_cldays_dec", F.lit(0).cast("decimal(20,2)"))
-    nw = tw - bw
-    nc = tc - bc
+    order = F.struct(*LOG_ORDER)
+
+    st = F.col("field") == "status"
+    into, out_of = st & _same("to_value", status), st & _same("from_value", status)
+    fb = st & _same("to_value", FEEDBACK_STATUS)
+    window = events.groupBy("key").agg(
+        F.min_by(F.when(into, F.col("created")), F.when(into, order)).alias("dev_start"),
+        F.max_by(F.when(out_of, F.col("created")), F.when(out_of, order)).alias("dev_end"),
+        F.max_by(F.when(fb, F.col("created")), F.when(fb, order)).alias("feedback_at"))
+
+    # Spans of both tracked properties in one pass, partitioned by (issue, property).
+    tracked = {"status": status, "Flagged": "Impediment"}
+    prop = events.filter(F.col("field").isin(*tracked))
+    value = F.when(F.col("field") == "status", F.lit(status.lower())).otherwise(F.lit("impediment"))
+    marks = F.filter(F.array(F.when(F.lower("from_value") == value, F.lit(0)), F.when(F.lower("to_value") == value, F.lit(1))),
+                     lambda m: m.isNotNull())
+    m = prop.select("key", "field", *LOG_ORDER, "created", F.explode(marks).alias("is_entry"))
+    w = Window.partitionBy("key", "field").orderBy(*LOG_ORDER, "is_entry")
+    m = m.withColumn("prev_entry", F.lag("is_entry").over(w)).withColumn("prev_created", F.lag("created").over(w))
+    spans = (m.filter((F.col("is_entry") == 0) & (F.col("prev_entry") == 1))
+             .select("key", "field", F.col("prev_created").alias("b"), F.col("created").alias("e"))
+             .withColumn("wd", workdays_between("b", "e"))
+             .withColumn("cd", F.bround(days_between_timestamps("b", "e"), 2).cast("decimal(20,2)"))
+             .join(window.select("key", "dev_start", "dev_end"), "key", "left"))
+    is_status = F.col("field") == "status"
+    counted_block = ((F.col("field") == "Flagged") & F.col("dev_start").isNotNull() & F.col("dev_end").isNotNull()
+                     & (F.to_date("b") >= F.to_date("dev_start")) & (F.to_date("e") <= F.to_date("dev_end")))
+    span_sums = spans.groupBy("key").agg(
+        F.sum(F.when(is_status, F.col("wd"))).alias("tw"), F.sum(F.when(is_status, F.col("cd"))).alias("tc"),
+        F.sum(F.when(counted_block, F.col("wd"))).alias("bw"), F.sum(F.when(counted_block, F.col("cd"))).alias("bc"))
+
+    # Due dates: the first later due date (with its error) and the moves inside the window.
+    due = F.try_to_date(F.col("to_value"), "yyyy-MM-dd")
+    dd = (events.filter(F.col("field") == "duedate").withColumn("due", due)
+          .join(window.filter(F.col("dev_start").isNotNull()).select("key", "dev_start", "dev_end"), "key"))
+    later = F.col("due").isNotNull() & (F.col("due").cast("timestamp_ntz") > F.col("dev_start"))
+    move = (F.col("from_value").isNotNull() & F.col("dev_end").isNotNull()
+            & (F.to_date("created") > F.to_date("dev_start")) & (F.to_date("created") < F.to_date("dev_end")))
+    due_agg = dd.groupBy("key").agg(F.min_by(F.when(later, F.col("due")), F.when(later, order)).alias("due"),
+                                    F.count_if(move).alias("moves"))
+
+    m = (selected.join(window, "key", "left").join(span_sums, "key", "left").join(due_agg, "key", "left"))
+    has_err = F.col("due").isNotNull()
+    has_end = F.col("dev_end").isNotNull()
+    abs_err = F.datediff(F.to_date("dev_end"), F.col("due"))
+    span = F.datediff(F.col("due"), F.to_date("dev_start"))
+    rel = F.bround(F.try_divide(abs_err.cast("decimal(20,0)"), span.cast("decimal(20,0)")), 2).cast("double") * 100.0
+    tw = F.coalesce(F.col("tw"), F.lit(0)).cast("long")
+    tc = F.coalesce(F.col("tc"), F.lit(0)).cast("decimal(20,2)")
+    bw = F.coalesce(F.col("bw"), F.lit(0)).cast("long")
+    bc = F.coalesce(F.col("bc"), F.lit(0)).cast("decimal(20,2)")
+    nw, nc = tw - bw, tc - bc
     return m.select(
-        "title", "key", "dev_start", "dev_end", "first_duedate", "abs_dd_err", "rel_dd_err",
-        F.when(has_err, F.col("dd_move_qty")).cast("int").alias("dd_move_qty"),
+        "title", "key",
+        F.when(has_err, F.col("dev_start")).alias("dev_start"), F.when(has_err, F.col("dev_end")).alias("dev_end"),
+        F.col("due").cast("timestamp_ntz").alias("first_duedate"),
+        F.when(has_err & has_end, abs_err).cast("int").alias("abs_dd_err"),
+        F.when(has_err & has_end & (span != 0), rel.cast("int")).alias("rel_dd_err"),
+        F.when(has_err & has_end, F.col("moves")).cast("int").alias("dd_move_qty"),
         F.coalesce("feedback_at", "resolution_date").alias("resolution_date"),
         tw.alias("total_wrkdays"), tc.cast("double").alias("total_cldays"),
         bw.alias("block_wrkdays"), bc.cast("double").alias("block_cldays"),

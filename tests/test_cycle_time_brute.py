@@ -226,3 +226,18 @@ def test_metrics_cohort_and_summaries(spark, data):
             expect = _bround(repr(float(np.percentile(vals, p)))) if vals else None
             got_v = pct[p][col]
             assert (got_v is None and expect is None) or math.isclose(got_v, expect, abs_tol=0.0100001), (col, p, got_v, expect)
+
+
+def test_metrics_due_date_columns(spark, data):
+    folder, _, _ = data
+    metrics = {r.key: r for r in ct.issue_metrics(spark, folder).collect()}
+    errors = {r.key: r for r in ct.issue_duedate_error(spark, folder).collect()}
+    moves = {r.key: r for r in ct.issue_duedate_moves(spark, folder).collect()}
+    for k, r in metrics.items():
+        e = errors.get(k)
+        if e is None:
+            assert (r.dev_start, r.dev_end, r.first_duedate, r.abs_dd_err, r.rel_dd_err, r.dd_move_qty) == (None,) * 6
+        else:
+            assert (r.dev_start, r.dev_end, r.first_duedate, r.abs_dd_err, r.rel_dd_err) == \
+                (e.dev_start, e.dev_end, e.first_duedate, e.abs_dd_err, e.rel_dd_err)
+            assert r.dd_move_qty == moves[k].dd_move_qty
