@@ -73,21 +73,21 @@ def sheet_rows(content: bytes) -> list[list]:
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """All .xlsx files of a folder as one table: header columns as text, plus file_name and row_number.
 
-    Header names are gathered first (one short list per file); every data row
-    is then parsed on the executors.
+    Distinct header names are gathered first; every data row is then parsed
+    on the executors.
     """
     ship_by_value(__name__)
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("path", "content")
 
     def headers(batches):
         for pdf in batches:
-            yield pd.DataFrame({"h": [[str(x) for x in (sheet_rows(c)[:1] or [[]])[0] if x is not None] for c in pdf["content"]]})
+            cells = [(str(x), i) for c in pdf["content"] for i, x in enumerate((sheet_rows(c)[:1] or [[]])[0]) if x is not None]
+            yield pd.DataFrame(cells, columns=["name", "pos"])
 
-    names: list[str] = []
-    for r in files.mapInPandas(headers, "h array<string>").collect():
-        for h in r["h"]:
-            if h not in names:
-                names.append(h)
+    # Distinct header names (first column position wins) are all that reach the driver.
+    found = (files.mapInPandas(headers, "name string, pos long").groupBy("name").agg(F.min("pos").alias("pos"))
+             .orderBy("pos", "name").collect())
+    names = [r["name"] for r in found]
     schema = ", ".join(f"`{n}` string" for n in names) + (", " if names else "") + "file_name string, row_number long"
 
     def parse(batches):
