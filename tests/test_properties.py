@@ -57,3 +57,30 @@ def test_backfill_property(spark, values, buckets):
         nxt = v if v is not None else nxt
         want.append(nxt)
     assert got == list(reversed(want))
+
+
+def _phone_rule(p):
+    if p is None:
+        return ""
+    d = "".join(ch for ch in p if "0" <= ch <= "9")
+    return (d[0:3] + "-" + d[3:6] + "-" + d[6:10]).replace("--", "")
+
+
+def _split_rule(a):
+    if a is None:
+        return (None, None, None)
+    parts = a.split(",", 2)
+    return tuple(parts + [None] * (3 - len(parts)))
+
+
+text = st.one_of(st.none(), st.text(alphabet="0123456789 ()-./,aZ٣", max_size=20))
+
+
+@SETTINGS
+@given(st.lists(text, min_size=1, max_size=50))
+def test_phone_and_split_property(spark, values):
+    from tessera.functions.text import phone_dashes, split_part_at_commas
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    rows = df.select(phone_dashes("s").alias("p"), *[split_part_at_commas("s", i).alias(f"a{i}") for i in range(3)]).collect()
+    assert [r.p for r in rows] == [_phone_rule(v) for v in values]
+    assert [(r.a0, r.a1, r.a2) for r in rows] == [_split_rule(v) for v in values]
