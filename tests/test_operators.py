@@ -145,3 +145,22 @@ def test_number_checkpointed_is_dense(spark):
     again = {(r.k, r.v): r.id for r in number_checkpointed(df, "id", 101).collect()}
     first = {(r.k, r.v): r.id for r in number_checkpointed(df, "id", 101).collect()}
     assert again == first
+
+
+def test_group_histogram_and_density(spark):
+    rng = np.random.default_rng(9)
+    rows = [("a", float(v)) for v in rng.normal(0, 1, 60)] + [("b", float(v)) for v in rng.normal(5, 2, 40)] + [(None, 1.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    h = stats.histogram_by_group(df, "v", "g", 10).collect()
+    assert len(h) == 20 and sum(r.rows for r in h) == 100
+    lo = min(v for _, v in rows)
+    hi = max(v for _, v in rows)
+    a = np.array([v for g, v in rows if g == "a"])
+    counts_a, _ = np.histogram(a, bins=10, range=(lo, hi))
+    assert [r.rows for r in sorted((r for r in h if r.g == "a"), key=lambda r: r.bin)] == list(counts_a)
+    d = {(r.g, r.point): r.density for r in stats.kde_by_group(df, "v", "g", 30).collect()}
+    b = np.array([v for g, v in rows if g == "b"])
+    hb = b.std(ddof=1) * len(b) ** (-0.2)
+    xs = np.linspace(b.min() - 3 * hb, b.max() + 3 * hb, 30)
+    want = [np.exp(-0.5 * ((x - b) / hb) ** 2).sum() / (len(b) * hb * math.sqrt(2 * math.pi)) for x in xs]
+    assert all(math.isclose(d[("b", i + 1)], w, rel_tol=1e-9) for i, w in enumerate(want))
