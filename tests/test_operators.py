@@ -164,3 +164,14 @@ def test_group_histogram_and_density(spark):
     xs = np.linspace(b.min() - 3 * hb, b.max() + 3 * hb, 30)
     want = [np.exp(-0.5 * ((x - b) / hb) ** 2).sum() / (len(b) * hb * math.sqrt(2 * math.pi)) for x in xs]
     assert all(math.isclose(d[("b", i + 1)], w, rel_tol=1e-9) for i, w in enumerate(want))
+
+
+def test_overall_regression_matches_numpy(spark):
+    rng = np.random.default_rng(4)
+    x = rng.uniform(0, 1, 50)
+    y = 3 * x + rng.normal(0, 0.1, 50)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)] + [(None, 1.0)], "x double, y double")
+    r = stats.regression(df, "x", "y").first()
+    slope, intercept = np.polyfit(x, y, 1)
+    assert r.n == 50 and math.isclose(r.slope, slope, rel_tol=1e-9) and math.isclose(r.intercept, intercept, rel_tol=1e-9, abs_tol=1e-12)
+    assert math.isclose(r.r2, np.corrcoef(x, y)[0, 1] ** 2, rel_tol=1e-9)
