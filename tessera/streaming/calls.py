@@ -46,8 +46,14 @@ def deduplicated_calls(stream: DataFrame, lateness: str | None = None) -> DataFr
 
 
 def _use_disk_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose another store.
+
+    The store is recorded in the query's checkpoint at its first start, so a
+    restarted query keeps the store it began with.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
-    if "HDFSBackedStateStoreProvider" in (spark.conf.get(key, "") or ""):
+    current = spark.conf.get(key, None)
+    if not current or "HDFSBackedStateStoreProvider" in current:
         spark.conf.set(key, ROCKSDB)
 
 

@@ -39,6 +39,7 @@ def _run(spark, starter):
 
 def test_ingest_keeps_each_record_once(spark):
     out = _run(spark, start_ingest)
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     rows = spark.read.parquet(out).collect()
     assert sorted(r.RowID for r in rows) == ["1-E1", "2-E2", "3-E3", "4-E4", "5-E5", "6-E6", "7-E7"]
     dates = {r.RowID: r.call_date for r in rows}
