@@ -175,3 +175,33 @@ def test_overall_regression_matches_numpy(spark):
     slope, intercept = np.polyfit(x, y, 1)
     assert r.n == 50 and math.isclose(r.slope, slope, rel_tol=1e-9) and math.isclose(r.intercept, intercept, rel_tol=1e-9, abs_tol=1e-12)
     assert math.isclose(r.r2, np.corrcoef(x, y)[0, 1] ** 2, rel_tol=1e-9)
+
+
+def test_two_phase_group_function_equals_native(spark, small):
+    from pyspark.sql import functions as F
+    from tessera.plans.custom import custom_group_function
+    from tessera.tables import read_table
+    got = {r.CallType: (r.n, r.total_delay, r.max_delay) for r in custom_group_function(spark, small).collect()}
+    calls = read_table(spark, small, "fire_calls")
+    want = {r.CallType: (r.n, r.t, r.m) for r in calls.groupBy("CallType").agg(
+        F.count("Delay").alias("n"), F.sum(F.col("Delay").cast("double")).alias("t"), F.max(F.col("Delay").cast("double")).alias("m")).collect()}
+    assert set(got) == set(want)
+    for k, (n, t, m) in want.items():
+        assert got[k][0] == n and math.isclose(got[k][1], t or 0.0, rel_tol=1e-9, abs_tol=1e-9)
+        assert (got[k][2] is None and m is None) or math.isclose(got[k][2], m, rel_tol=1e-9)
+
+
+def test_hot_group_is_split(spark):
+    import pandas as pd
+    from tessera.operators.apply import apply_groups
+    # One key holds almost every row; pieces are summed in the second phase.
+    df = spark.createDataFrame([("hot", i) for i in range(3000)] + [("cold", 1)], "k string, v long")
+
+    def part(pdf):
+        return pd.DataFrame({"k": [pdf["k"].iloc[0]], "n": [len(pdf)], "s": [int(pdf["v"].sum())]})
+
+    def merge(pdf):
+        return pd.DataFrame({"k": [pdf["k"].iloc[0]], "n": [int(pdf["n"].sum())], "s": [int(pdf["s"].sum())]})
+
+    out = {r.k: (r.n, r.s) for r in apply_groups(df, ["k"], part, "k string, n long, s long", combine=merge, splits=8).collect()}
+    assert out == {"hot": (3000, sum(range(3000))), "cold": (1, 1)}
