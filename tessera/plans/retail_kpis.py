@@ -213,15 +213,15 @@ def kpi_returns_flat(spark: SparkSession, folder: str) -> DataFrame:
     return returns_share(flat_report_lines(_lines(spark, folder)), read_table(spark, folder, "returned_orders"))
 
 
-def kpi_customers_approx(spark: SparkSession, folder: str, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
+def kpi_customers_approx(spark: SparkSession, folder: str, rsd: float = 0.01, exact_below: int = 1100) -> DataFrame:
     """Approximate distinct customers and orders per month (HyperLogLog++).
 
     Each month keeps a fixed-size sketch instead of the set of ids, so the
-    cost does not grow with the number of distinct values. Months whose
-    estimate is under ``exact_below`` are small by definition; they are
-    counted exactly in a second pass restricted to them (a semi-join with
-    one row per small month), because a sketch's error is relatively largest
-    on small counts.
+    cost does not grow with the number of distinct values. Small counts must
+    be near exact (within 2% under 1,000), where a sketch's relative error is
+    largest; months whose estimate is under ``exact_below`` (1,000 plus ten
+    standard errors of the sketch) are counted exactly in a second pass
+    restricted to them (a semi-join with one row per small month).
     """
     lines = _lines(spark, folder).filter(F.col("order_date").isNotNull())
     keyed = lines.select(F.year("order_date").alias("year"), F.month("order_date").alias("month"), "customer_id", "order_id")
