@@ -564,3 +564,60 @@ SELECT key, sp, days, CASE WHEN days <= 0 THEN DATE '2019-11-25'
        ELSE CAST(DATE '1970-01-05' + CAST(7 * floor(jj / 5.0) + ((jj % 5) + 5) % 5 AS INTEGER) AS DATE) END AS forecast_date
 FROM j
 """
+
+_WINDOW_CTE = """
+, win AS (SELECT key, arg_min(TRY_CAST(left(created_raw, 19) AS TIMESTAMP), history_pos * 100000 + item_pos)
+                     FILTER (WHERE it.field = 'status' AND lower(it.toString) = lower('Development: In Progress')) AS dev_start,
+                 arg_max(TRY_CAST(left(created_raw, 19) AS TIMESTAMP), history_pos * 100000 + item_pos)
+                     FILTER (WHERE it.field = 'status' AND lower(it.fromString) = lower('Development: In Progress')) AS dev_end
+          FROM e GROUP BY key)
+"""
+
+_FLAG_SPANS_SQL = _SPANS_SQL.replace("it.field = 'status'", "it.field = 'Flagged'").format(value="Impediment")
+
+ISSUE_BLOCKED_TIME_SQL = _FLAG_SPANS_SQL + _WINDOW_CTE + f"""
+, inside AS (SELECT s.key, {_workdays_sql('CAST(begin_at AS DATE)', 'CAST(end_at AS DATE)')} AS w, {_caldays_sql('begin_at', 'end_at')} AS c
+             FROM s JOIN win USING (key)
+             WHERE CAST(begin_at AS DATE) >= CAST(dev_start AS DATE) AND CAST(end_at AS DATE) <= CAST(dev_end AS DATE))
+SELECT win.key, CAST(coalesce(sum(w), 0) AS BIGINT) AS block_wrkdays, coalesce(sum(c), 0) / 100.0 AS block_cldays
+FROM win LEFT JOIN inside USING (key) WHERE dev_start IS NOT NULL AND dev_end IS NOT NULL GROUP BY win.key
+"""
+
+ISSUE_DUEDATE_MOVES_SQL = _EVENTS_SQL + _WINDOW_CTE + """
+, mv AS (SELECT e.key, history_pos, item_pos, left(created_raw, 16) AS t FROM e JOIN win USING (key)
+         WHERE it.field = 'duedate' AND it.fromString IS NOT NULL AND dev_end IS NOT NULL
+           AND CAST(TRY_CAST(left(created_raw, 19) AS TIMESTAMP) AS DATE) > CAST(dev_start AS DATE)
+           AND CAST(TRY_CAST(left(created_raw, 19) AS TIMESTAMP) AS DATE) < CAST(dev_end AS DATE))
+SELECT win.key, CASE WHEN dev_end IS NOT NULL THEN CAST(count(mv.t) AS INTEGER) END AS dd_move_qty,
+       CASE WHEN dev_end IS NOT NULL THEN coalesce(list(mv.t ORDER BY mv.history_pos, mv.item_pos) FILTER (WHERE mv.t IS NOT NULL), []) END AS move_dates
+FROM win LEFT JOIN mv USING (key) WHERE dev_start IS NOT NULL GROUP BY win.key, dev_end
+"""
+
+ISSUE_DUEDATE_ERROR_SQL = _EVENTS_SQL + _WINDOW_CTE + """
+, d AS (SELECT e.key, history_pos, item_pos, CAST(try_strptime(it.toString, '%Y-%m-%d') AS DATE) AS due, dev_start, dev_end
+        FROM e JOIN win USING (key)
+        WHERE it.field = 'duedate' AND dev_start IS NOT NULL AND regexp_full_match(it.toString, '[0-9]{4}-[0-9]{2}-[0-9]{2}')),
+f AS (SELECT key, arg_min(due, history_pos * 100000 + item_pos) AS due, any_value(dev_start) AS dev_start, any_value(dev_end) AS dev_end
+      FROM d WHERE due IS NOT NULL AND CAST(due AS TIMESTAMP) > dev_start GROUP BY key),
+g AS (SELECT *, date_diff('day', due, CAST(dev_end AS DATE)) AS a, date_diff('day', CAST(dev_start AS DATE), due) AS span FROM f)
+SELECT key, CAST(due AS TIMESTAMP) AS first_duedate, dev_start, dev_end, CAST(a AS INTEGER) AS abs_dd_err,
+       CASE WHEN dev_end IS NOT NULL AND span <> 0
+            THEN CAST(trunc(CAST(round_even(CAST(a AS DECIMAL(20,0)) / CAST(span AS DECIMAL(20,0)), 2) AS DOUBLE) * 100) AS INTEGER) END AS rel_dd_err
+FROM g
+"""
+
+ISSUE_STATUS_DURATIONS_SQL = _EVENTS_SQL + f"""
+, m AS (SELECT key, history_pos, item_pos, TRY_CAST(left(created_raw, 19) AS TIMESTAMP) AS created, lower(it.fromString) AS status, 0 AS is_entry
+        FROM e WHERE it.field = 'status' AND it.fromString IS NOT NULL
+        UNION ALL
+        SELECT key, history_pos, item_pos, TRY_CAST(left(created_raw, 19) AS TIMESTAMP) AS created, lower(it.toString) AS status, 1 AS is_entry
+        FROM e WHERE it.field = 'status' AND it.toString IS NOT NULL),
+l AS (SELECT *, lag(is_entry) OVER w AS prev_entry, lag(created) OVER w AS prev_created
+      FROM m WINDOW w AS (PARTITION BY key, status ORDER BY history_pos, item_pos, is_entry)),
+s AS (SELECT key, status, {_workdays_sql('CAST(prev_created AS DATE)', 'CAST(created AS DATE)')} AS w,
+             {_caldays_sql('prev_created', 'created')} AS c FROM l WHERE is_entry = 0 AND prev_entry = 1),
+entered AS (SELECT DISTINCT key, status FROM m WHERE is_entry = 1)
+SELECT entered.key, entered.status, count(s.w) AS spans, CAST(coalesce(sum(s.w), 0) AS BIGINT) AS wrkdays,
+       coalesce(sum(s.c), 0) / 100.0 AS cldays
+FROM entered LEFT JOIN s USING (key, status) GROUP BY entered.key, entered.status
+"""

@@ -24,6 +24,10 @@ CASES = [
     (cycle_time.issue_property_intervals, cycle_time.ISSUE_PROPERTY_INTERVALS_SQL),
     (cycle_time.issue_time_in_status, cycle_time.ISSUE_TIME_IN_STATUS_SQL),
     (cycle_time.issue_forecast, cycle_time.ISSUE_FORECAST_SQL),
+    (cycle_time.issue_blocked_time, cycle_time.ISSUE_BLOCKED_TIME_SQL),
+    (cycle_time.issue_duedate_moves, cycle_time.ISSUE_DUEDATE_MOVES_SQL),
+    (cycle_time.issue_duedate_error, cycle_time.ISSUE_DUEDATE_ERROR_SQL),
+    (cycle_time.issue_status_durations, cycle_time.ISSUE_STATUS_DURATIONS_SQL),
     (calls.profile_info, calls.PROFILE_INFO_SQL),
     (calls.profile_cardinality, calls.PROFILE_CARDINALITY_SQL),
     (calls.delay_density, calls.DELAY_DENSITY_SQL),
