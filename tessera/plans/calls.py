@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import DISPATCH_TIME_PATTERN, parse_date, parse_date_mixed, parse_wallclock
 from tessera.operators.ordering import backfill_next, top_k
+from tessera.operators.profiling import cardinality, info
 from tessera.operators.stats import describe, histogram, iqr_outliers, kde_1d
 from tessera.tables import read_table
 
@@ -144,13 +145,11 @@ def outliers_iqr(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_info(spark: SparkSession, folder: str) -> DataFrame:
     """Schema and fill summary of the call table."""
-    from tessera.operators.profiling import info
     return info(_calls(spark, folder))
 
 
 def profile_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct non-null values per column of the call table."""
-    from tessera.operators.profiling import cardinality
     return cardinality(_calls(spark, folder))
 
 
