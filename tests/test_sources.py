@@ -45,3 +45,11 @@ def test_stamped_export_overwrite_and_append(spark, odd):
     assert both.count() == 2 * n
     again = returns_export_stamped(spark, odd, dt.date(2024, 3, 31), "overwrite", target)
     assert again.count() == n and again.select("return_date").distinct().count() == 1
+
+
+def test_command_line_runs_a_job(spark, small):
+    from tessera.__main__ import main
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "week")
+    main(["plans.calls.calls_busiest_week", small, out, "--arg", "year=2018"])
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 1 and rows[0].calls_qty > 0
