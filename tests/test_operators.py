@@ -205,3 +205,10 @@ def test_hot_group_is_split(spark):
 
     out = {r.k: (r.n, r.s) for r in apply_groups(df, ["k"], part, "k string, n long, s long", combine=merge, splits=8).collect()}
     assert out == {"hot": (3000, sum(range(3000))), "cold": (1, 1)}
+
+
+def test_describe_keeps_null_group(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 3.0), ("a", 2.0), ("a", None)], "g string, v double")
+    got = {r.g: r for r in stats.describe(df, "v", ["g"]).collect()}
+    assert got[None]["count"] == 2 and got[None].q50 == 2.0 and got[None]["std"] == pytest.approx(math.sqrt(2))
+    assert got["a"]["count"] == 1 and got["a"].q50 == 2.0 and got["a"]["std"] is None
