@@ -384,3 +384,31 @@ def returns_export_stamped(spark: SparkSession, folder: str, return_date: dt.dat
     rows = stamp(read_table(spark, folder, "returned_orders").select("returned", "order_id"), "return_date", return_date)
     write_table(rows, target, mode)
     return spark.read.parquet(target)
+
+
+def unmatched_lines(fact: DataFrame) -> DataFrame:
+    """Fact lines missing a dimension id: order_id and the dimensions not found, comma-separated."""
+    names = [("product_id", "products"), ("customer_id", "customers"), ("ship_id", "shipping"), ("geo_id", "geo")]
+    missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(n)) for c, n in names])
+    cond = None
+    for c, _ in names:
+        cond = F.col(c).isNull() if cond is None else cond | F.col(c).isNull()
+    return fact.filter(cond).select("id", "order_id", missing.alias("missing"))
+
+
+def star_unmatched_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the star's fact that found no product, customer, ship mode or place."""
+    return unmatched_lines(star_for_folder(spark, folder)["sales"]).drop("id")
+
+
+STAR_UNMATCHED_LINES_SQL = """
+SELECT order_id, concat_ws(',',
+         CASE WHEN product_id IS NULL OR product_name IS NULL OR category IS NULL OR subcategory IS NULL OR segment IS NULL THEN 'products' END,
+         CASE WHEN customer_id IS NULL OR customer_name IS NULL THEN 'customers' END,
+         CASE WHEN ship_mode IS NULL THEN 'shipping' END,
+         CASE WHEN country IS NULL OR city IS NULL OR state IS NULL OR region IS NULL THEN 'geo' END) AS missing
+FROM order_lines
+WHERE product_id IS NULL OR product_name IS NULL OR category IS NULL OR subcategory IS NULL OR segment IS NULL
+   OR customer_id IS NULL OR customer_name IS NULL OR ship_mode IS NULL
+   OR country IS NULL OR city IS NULL OR state IS NULL OR region IS NULL
+"""

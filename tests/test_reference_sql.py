@@ -16,6 +16,7 @@ CASES = [
     (warehouse.postal_code_repair_query, warehouse.POSTAL_CODE_REPAIR_SQL),
     (warehouse.geo_null_audit_query, warehouse.GEO_NULL_AUDIT_SQL),
     (warehouse.star_returns_query, warehouse.STAR_RETURNS_SQL),
+    (warehouse.star_unmatched_lines, warehouse.STAR_UNMATCHED_LINES_SQL),
     (cycle_time.issue_change_events, cycle_time.ISSUE_CHANGE_EVENTS_SQL),
     (cycle_time.issue_status_entered, cycle_time.ISSUE_STATUS_ENTERED_SQL),
     (cycle_time.issue_status_left, cycle_time.ISSUE_STATUS_LEFT_SQL),

@@ -55,3 +55,10 @@ def test_repair_fills_only_the_named_city(spark, odd):
 def test_flat_equals_star(spark, odd):
     for r in retail_kpis.kpi_flat_star_reconcile(spark, odd).collect():
         assert r.mismatched == 0, r.report
+
+
+def test_unmatched_lines_names_missing_dimensions(spark):
+    fact = spark.createDataFrame([(101, "O1", 1, 2, 3, 4), (102, "O2", None, 2, None, 4), (103, "O3", 1, None, 3, None)],
+                                 "id long, order_id string, product_id long, customer_id long, ship_id long, geo_id long")
+    got = {r.order_id: r.missing for r in warehouse.unmatched_lines(fact).collect()}
+    assert got == {"O2": "products,shipping", "O3": "customers,geo"}
