@@ -13,14 +13,9 @@ def _col(c) -> Column:
 def round_away(c, places: int = 0) -> Column:
     """Round half away from zero to ``places`` decimals, as a double.
 
-    Scaling first keeps the tie test on the scaled value, which is exact for
-    whole multiples of one half.
+    Decimal input (money sums) is rounded exactly before the conversion.
     """
-    x = _col(c).cast("double")
-    if places == 0:
-        return F.round(x, 0) + F.lit(0.0)
-    scale = float(10 ** places)
-    return F.round(x * scale, 0) / scale + F.lit(0.0)
+    return F.round(_col(c), places).cast("double") + F.lit(0.0)
 
 
 def ratio(num, den) -> Column:
@@ -28,15 +23,20 @@ def ratio(num, den) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
-def pct_change_1dp(cur, prev) -> Column:
-    """Relative change as a percent with one decimal: round((cur - prev) / prev, 3) * 100.
+def rounded_ratio(num, den, places: int, scale_out: int | None = None) -> Column:
+    """num / den rounded half away from zero to ``places`` decimals, exactly.
 
-    The divisor keeps its sign; a zero or missing divisor gives null.
+    ``num`` and ``den`` must be exact integers (integral decimals or longs).
+    The rounding is integer arithmetic, sign * ((2|n| * 10^p + |d|) div 2|d|),
+    so a ratio that sits exactly on a half is never pushed either way by
+    binary fractions. The result is that integer divided by 10^scale_out
+    (default: ``places``) as a double; null when den is zero or null.
     """
-    change = F.try_divide((_col(cur) - _col(prev)).cast("double"), _col(prev).cast("double"))
-    return F.round(change * 1000.0, 0) / 10.0 + F.lit(0.0)
-
-
-def percent_1dp(c) -> Column:
-    """A fraction as a percent with one decimal: round(x, 3) * 100."""
-    return F.round(_col(c).cast("double") * 1000.0, 0) / 10.0 + F.lit(0.0)
+    n, d = _col(num).cast("decimal(38,0)"), _col(den).cast("decimal(38,0)")
+    top = F.abs(n) * F.lit(2 * 10 ** places).cast("decimal(38,0)") + F.abs(d)
+    bottom = F.abs(d) * F.lit(2).cast("decimal(38,0)")
+    # Exact integer division: remove the remainder first, then divide evenly.
+    q = F.try_divide(top - F.pmod(top, bottom), bottom).cast("long")
+    signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
+    out = 10 ** (places if scale_out is None else scale_out)
+    return F.when(d != 0, signed / F.lit(float(out)) + F.lit(0.0))

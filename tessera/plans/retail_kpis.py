@@ -14,10 +14,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.numeric import pct_change_1dp, percent_1dp, ratio, round_away
+from tessera.functions.numeric import round_away, rounded_ratio
 from tessera.tables import read_table
 
 MEASURES = ("total_sales", "total_profit", "total_customers", "sales_per_customer",
@@ -78,30 +78,34 @@ def star_report_lines(star: dict, year: int | None = None, month: int | None = N
 # ---------------------------------------------------------------- reports
 
 def _measure_sums():
-    return [F.sum("sales").alias("sum_sales"), F.sum("profit").alias("sum_profit"),
-            F.count_distinct("customer_key").alias("total_customers"),
-            F.count_distinct("order_id").alias("total_orders"),
-            F.sum("discount").alias("sum_discount"), F.count("discount").alias("n_discount")]
+    """Sums in exact integer units (sales and profit in 1e-4, discount in 1e-2) and the counts."""
+    return [(F.sum("sales") * 10000).cast("decimal(38,0)").alias("su"), (F.sum("profit") * 10000).cast("decimal(38,0)").alias("pu"),
+            F.count_distinct("customer_key").alias("c"), F.count_distinct("order_id").alias("o"),
+            (F.sum("discount") * 100).cast("decimal(38,0)").alias("du"), F.count("discount").alias("n")]
 
 
-def _unrounded(df: DataFrame) -> DataFrame:
-    return df.select(
-        *[c for c in df.columns if c in ("year", "month")],
-        F.col("sum_sales").alias("total_sales"), F.col("sum_profit").alias("total_profit"),
-        "total_customers", ratio("sum_sales", "total_customers").alias("sales_per_customer"),
-        "total_orders", ratio("sum_profit", "total_orders").alias("profit_per_order"),
-        ratio("sum_discount", "n_discount").alias("avg_discount"),
-        ratio("sum_profit", "sum_sales").alias("profit_ratio"))
+def _measures(percent: bool):
+    """The eight measures from the unit sums, each rounded half away from zero on its exact value."""
+    share_places, share_scale = (3, 1) if percent else (2, 2)
+    return [rounded_ratio("su", F.lit(10000), 0).alias("total_sales"),
+            rounded_ratio("pu", F.lit(10000), 0).alias("total_profit"),
+            F.col("c").alias("total_customers"),
+            rounded_ratio("su", F.col("c") * 10000, 0).alias("sales_per_customer"),
+            F.col("o").alias("total_orders"),
+            rounded_ratio("pu", F.col("o") * 10000, 0).alias("profit_per_order"),
+            rounded_ratio("du", F.col("n") * 100, share_places, share_scale).alias("avg_discount"),
+            rounded_ratio("pu", "su", share_places, share_scale).alias("profit_ratio")]
 
 
 def overview(lines: DataFrame) -> DataFrame:
     """Eight measures over all given lines, one row (counts 0 on no lines)."""
-    m = _unrounded(lines.agg(*_measure_sums()))
-    return m.select(
-        round_away("total_sales").alias("total_sales"), round_away("total_profit").alias("total_profit"),
-        "total_customers", round_away("sales_per_customer").alias("sales_per_customer"),
-        "total_orders", round_away("profit_per_order").alias("profit_per_order"),
-        round_away("avg_discount", 2).alias("avg_discount"), round_away("profit_ratio", 2).alias("profit_ratio"))
+    return lines.agg(*_measure_sums()).select(*_measures(percent=False))
+
+
+def _change(num, den, guard=None) -> Column:
+    """round((cur - prev) / prev, 3) * 100 from an exact numerator and denominator."""
+    r = rounded_ratio(num, den, 3, 1)
+    return r if guard is None else F.when(guard, r)
 
 
 def year_over_year(lines: DataFrame) -> DataFrame:
@@ -110,21 +114,30 @@ def year_over_year(lines: DataFrame) -> DataFrame:
     The prior year comes from a window over the monthly aggregate (one row per
     month, partitioned by calendar month, ordered by year, frame exactly one
     year back), so the lines are scanned and aggregated once; a missing prior
-    month leaves the frame empty and the change null.
+    month leaves the frame empty and the change null. Changes of ratios are
+    cross-multiplied into one exact fraction before rounding.
     """
-    monthly = _unrounded(lines.filter(F.col("year").isNotNull()).groupBy("year", "month").agg(*_measure_sums()))
+    monthly = lines.filter(F.col("year").isNotNull()).groupBy("year", "month").agg(*_measure_sums())
     prior = Window.partitionBy("month").orderBy("year").rangeBetween(-1, -1)
+    base = ["su", "pu", "c", "o", "du", "n"]
+    m = monthly.select("year", "month", *base, *[F.max(b).over(prior).alias(f"{b}_p") for b in base])
+    su, pu, c, o, du, n = (F.col(b) for b in base)
+    sup, pup, cp, op, dup, np_ = (F.col(f"{b}_p") for b in base)
+    changes = {
+        "total_sales": _change(su - sup, sup),
+        "total_profit": _change(pu - pup, pup),
+        "total_customers": _change(c - cp, cp),
+        "sales_per_customer": _change(su * cp - sup * c, sup * c, (c != 0) & (cp != 0)),
+        "total_orders": _change(o - op, op),
+        "profit_per_order": _change(pu * op - pup * o, pup * o, (o != 0) & (op != 0)),
+        "avg_discount": _change(du * np_ - dup * n, dup * n, (n != 0) & (np_ != 0)),
+        "profit_ratio": _change(pu * sup - pup * su, pup * su, (su != 0) & (sup != 0)),
+    }
+    values = _measures(percent=True)
     out = [F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")]
-    for m in MEASURES:
-        c, p = F.col(m), F.max(m).over(prior)
-        if m in ("total_customers", "total_orders"):
-            value = c
-        elif m in ("avg_discount", "profit_ratio"):
-            value = percent_1dp(c)
-        else:
-            value = round_away(c)
-        out += [value.alias(m), pct_change_1dp(c, p).alias(f"{m}_yoy")]
-    return monthly.select(*out).orderBy("year", "month")
+    for v, name in zip(values, MEASURES):
+        out += [v, changes[name].alias(f"{name}_yoy")]
+    return m.select(*out).orderBy("year", "month")
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
@@ -167,9 +180,11 @@ def returns_share(lines: DataFrame, returned_ids: DataFrame) -> DataFrame:
     """
     ids = returned_ids.filter(F.col("order_id").isNotNull()).select("order_id").distinct().withColumn("is_returned", F.lit(True))
     tagged = lines.select("order_id", "sales").join(ids, "order_id", "left")
-    sums = tagged.agg(F.sum("sales").alias("t"), F.sum(F.when(F.col("is_returned"), F.col("sales"))).alias("r"))
-    return sums.select(round_away("t").alias("total_sales"), round_away("r").alias("returned_orders_sum"),
-                       round_away(ratio("r", "t"), 2).alias("share_of_returned_sales"))
+    sums = tagged.agg((F.sum("sales") * 10000).cast("decimal(38,0)").alias("t"),
+                      (F.sum(F.when(F.col("is_returned"), F.col("sales"))) * 10000).cast("decimal(38,0)").alias("r"))
+    return sums.select(rounded_ratio("t", F.lit(10000), 0).alias("total_sales"),
+                       rounded_ratio("r", F.lit(10000), 0).alias("returned_orders_sum"),
+                       rounded_ratio("r", "t", 2).alias("share_of_returned_sales"))
 
 
 # ---------------------------------------------------------------- flat queries
@@ -318,45 +333,55 @@ def kpi_flat_star_reconcile(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 
-KPI_OVERVIEW_FLAT_SQL = """
-SELECT CAST(round(sum(sales)::DOUBLE) AS DOUBLE) + 0.0 AS total_sales,
-       CAST(round(sum(profit)::DOUBLE) AS DOUBLE) + 0.0 AS total_profit,
-       count(DISTINCT customer_id) AS total_customers,
-       round(sum(sales)::DOUBLE / nullif(count(DISTINCT customer_id), 0)) + 0.0 AS sales_per_customer,
-       count(DISTINCT order_id) AS total_orders,
-       round(sum(profit)::DOUBLE / nullif(count(DISTINCT order_id), 0)) + 0.0 AS profit_per_order,
-       round(sum(discount)::DOUBLE / nullif(count(discount), 0) * 100) / 100 + 0.0 AS avg_discount,
-       round(sum(profit)::DOUBLE / nullif(sum(sales)::DOUBLE, 0) * 100) / 100 + 0.0 AS profit_ratio
-FROM order_lines
-WHERE order_date >= DATE '2019-11-01' AND order_date < DATE '2019-12-01'
-"""
+def _rr(num: str, den: str, places: int, scale_out: int | None = None) -> str:
+    """SQL for num / den rounded half away from zero, in exact integer arithmetic."""
+    out = 10 ** (places if scale_out is None else scale_out)
+    n, d = f"CAST({num} AS HUGEINT)", f"CAST({den} AS HUGEINT)"
+    return (f"(CASE WHEN {d} <> 0 THEN (CASE WHEN ({n} < 0) <> ({d} < 0) THEN -1 ELSE 1 END)"
+            f" * ((2 * abs({n}) * {10 ** places} + abs({d})) // (2 * abs({d}))) / {float(out)} + 0.0 END)")
+
+
+_UNITS = """CAST(sum(sales) * 10000 AS HUGEINT) AS su, CAST(sum(profit) * 10000 AS HUGEINT) AS pu,
+       count(DISTINCT {cust}) AS c, count(DISTINCT order_id) AS o,
+       CAST(sum(discount) * 100 AS HUGEINT) AS du, count(discount) AS n"""
+
+
+def _measures_sql(percent: bool, prefix: str = "") -> list[str]:
+    p = prefix
+    places, scale = (3, 1) if percent else (2, 2)
+    return [f"{_rr(p + 'su', '10000', 0)} AS total_sales", f"{_rr(p + 'pu', '10000', 0)} AS total_profit",
+            f"{p}c AS total_customers", f"{_rr(p + 'su', p + 'c * 10000', 0)} AS sales_per_customer",
+            f"{p}o AS total_orders", f"{_rr(p + 'pu', p + 'o * 10000', 0)} AS profit_per_order",
+            f"{_rr(p + 'du', p + 'n * 100', places, scale)} AS avg_discount",
+            f"{_rr(p + 'pu', p + 'su', places, scale)} AS profit_ratio"]
+
 
-_MONTHLY_MEASURES_SQL = """
-    SELECT year(order_date) AS year, month(order_date) AS month,
-           sum(sales) AS ts, sum(profit) AS tp,
-           count(DISTINCT {cust}) AS tc, count(DISTINCT order_id) AS tord,
-           sum(sales)::DOUBLE / nullif(count(DISTINCT {cust}), 0) AS spc,
-           sum(profit)::DOUBLE / nullif(count(DISTINCT order_id), 0) AS ppo,
-           sum(discount)::DOUBLE / nullif(count(discount), 0) AS ad,
-           sum(profit)::DOUBLE / nullif(sum(sales)::DOUBLE, 0) AS pr
-    FROM order_lines WHERE order_date IS NOT NULL GROUP BY 1, 2
+KPI_OVERVIEW_FLAT_SQL = f"""
+WITH m AS (SELECT {_UNITS.format(cust="customer_id")} FROM order_lines
+           WHERE order_date >= DATE '2019-11-01' AND order_date < DATE '2019-12-01')
+SELECT {", ".join(_measures_sql(False))} FROM m
 """
 
 
 def _yoy_sql(cust: str) -> str:
-    def chg(c):
-        return f"round((c.{c} - p.{c})::DOUBLE / nullif(p.{c}::DOUBLE, 0) * 1000) / 10 + 0.0"
+    def chg(num, den, guard=None):
+        r = _rr(num, den, 3, 1)
+        return r if guard is None else f"CASE WHEN {guard} THEN {r} END"
+    changes = [
+        chg("c.su - p.su", "p.su"), chg("c.pu - p.pu", "p.pu"), chg("c.c - p.c", "p.c"),
+        chg("c.su * p.c - p.su * c.c", "p.su * c.c", "c.c <> 0 AND p.c <> 0"),
+        chg("c.o - p.o", "p.o"),
+        chg("c.pu * p.o - p.pu * c.o", "p.pu * c.o", "c.o <> 0 AND p.o <> 0"),
+        chg("c.du * p.n - p.du * c.n", "p.du * c.n", "c.n <> 0 AND p.n <> 0"),
+        chg("c.pu * p.su - p.pu * c.su", "p.pu * c.su", "c.su <> 0 AND p.su <> 0"),
+    ]
+    cols = []
+    for value, change, name in zip(_measures_sql(True, "c."), changes, MEASURES):
+        cols += [value, f"{change} AS {name}_yoy"]
     return f"""
-WITH m AS ({_MONTHLY_MEASURES_SQL.format(cust=cust)})
-SELECT CAST(c.year AS INTEGER) AS year, CAST(c.month AS INTEGER) AS month,
-       round(c.ts::DOUBLE) + 0.0 AS total_sales, {chg('ts')} AS total_sales_yoy,
-       round(c.tp::DOUBLE) + 0.0 AS total_profit, {chg('tp')} AS total_profit_yoy,
-       c.tc AS total_customers, {chg('tc')} AS total_customers_yoy,
-       round(c.spc) + 0.0 AS sales_per_customer, {chg('spc')} AS sales_per_customer_yoy,
-       c.tord AS total_orders, {chg('tord')} AS total_orders_yoy,
-       round(c.ppo) + 0.0 AS profit_per_order, {chg('ppo')} AS profit_per_order_yoy,
-       round(c.ad * 1000) / 10 + 0.0 AS avg_discount, {chg('ad')} AS avg_discount_yoy,
-       round(c.pr * 1000) / 10 + 0.0 AS profit_ratio, {chg('pr')} AS profit_ratio_yoy
+WITH m AS (SELECT year(order_date) AS year, month(order_date) AS month, {_UNITS.format(cust=cust)}
+           FROM order_lines WHERE order_date IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(c.year AS INTEGER) AS year, CAST(c.month AS INTEGER) AS month, {", ".join(cols)}
 FROM m c LEFT JOIN m p ON c.year = p.year + 1 AND c.month = p.month
 ORDER BY 1, 2
 """
@@ -394,12 +419,13 @@ WHERE order_date >= DATE '2019-11-01' AND order_date < DATE '2019-12-01'
 GROUP BY 1, 2 ORDER BY category NULLS LAST, total_sales DESC NULLS LAST
 """
 
-KPI_RETURNS_FLAT_SQL = """
+KPI_RETURNS_FLAT_SQL = f"""
 WITH r AS (SELECT DISTINCT order_id FROM returned_orders WHERE order_id IS NOT NULL),
-     t AS (SELECT sum(l.sales) AS t, sum(CASE WHEN r.order_id IS NOT NULL THEN l.sales END) AS r
+     t AS (SELECT CAST(sum(l.sales) * 10000 AS HUGEINT) AS t,
+                  CAST(sum(CASE WHEN r.order_id IS NOT NULL THEN l.sales END) * 10000 AS HUGEINT) AS r
            FROM order_lines l LEFT JOIN r ON l.order_id = r.order_id)
-SELECT round(t::DOUBLE) + 0.0 AS total_sales, round(r::DOUBLE) + 0.0 AS returned_orders_sum,
-       round(r::DOUBLE / nullif(t::DOUBLE, 0) * 100) / 100 + 0.0 AS share_of_returned_sales
+SELECT {_rr("t", "10000", 0)} AS total_sales, {_rr("r", "10000", 0)} AS returned_orders_sum,
+       {_rr("r", "t", 2)} AS share_of_returned_sales
 FROM t
 """
 

@@ -52,3 +52,17 @@ def test_customers_approx_within_bounds(spark, request, which):
     errs = [(abs(r.approx_customers - r.c) / r.c, r.c) for r in rows] + [(abs(r.approx_orders - r.o) / r.o, r.o) for r in rows]
     assert all(e <= 0.02 for e, n in errs if n < 1000)
     assert sum(e <= 0.05 for e, _ in errs) >= 0.95 * len(errs)
+
+
+def test_exact_ties_round_away_from_zero(spark):
+    import datetime as dt
+    from decimal import Decimal
+    from pyspark.sql import functions as F
+    # Two lines with discounts 0.09 and 0.20: the mean is exactly 0.145, which binary floating point holds as 0.14499...
+    rows = [("C1", "O1", dt.date(2019, 11, 3), Decimal("100"), Decimal("14.5"), Decimal("0.09")),
+            ("C2", "O2", dt.date(2019, 11, 4), Decimal("100"), Decimal("14.5"), Decimal("0.20"))]
+    df = spark.createDataFrame(rows, "customer_id string, order_id string, order_date date, sales decimal(18,4), profit decimal(18,4), discount decimal(4,2)")
+    for c in ("state", "segment", "customer_name", "category", "subcategory"):
+        df = df.withColumn(c, F.lit("x"))
+    r = k.overview(k.flat_report_lines(df, 2019, 11)).first()
+    assert r.avg_discount == 0.15 and r.profit_ratio == 0.15 and r.total_sales == 200.0
