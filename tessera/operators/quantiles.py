@@ -24,24 +24,37 @@ def ranked_values(df: DataFrame, value_col: str, group_cols=()) -> tuple[DataFra
     return numbered, stats
 
 
-def percentiles_from_ranks(numbered: DataFrame, stats: DataFrame, group_cols, probs) -> DataFrame:
+def percentiles_from_ranks(numbered: DataFrame, stats: DataFrame, group_cols, probs, decimal_scale: int | None = None) -> DataFrame:
+    """Interpolated percentiles read from ranked values.
+
+    With ``decimal_scale`` the values are taken as exact decimals with that
+    many places and the interpolation is done in decimal arithmetic, so a
+    result that is exactly a half at some place stays exact for rounding.
+    """
     groups = list(group_cols)
     p = F.explode(F.array(*[F.lit(float(x)) for x in probs])).alias("prob")
     t = stats.select(*groups, "__first", "__n", p)
-    t = (t.withColumn("__pos", F.col("prob") * (F.col("__n") - 1))
-         .withColumn("__lo", F.floor("__pos")).withColumn("__hi", F.ceil("__pos")))
+    if decimal_scale is None:
+        t = t.withColumn("__pos", F.col("prob") * (F.col("__n") - 1))
+    else:
+        t = t.withColumn("__pos", F.col("prob").cast("decimal(10,6)") * (F.col("__n") - 1).cast("decimal(20,0)"))
+    t = t.withColumn("__lo", F.floor("__pos")).withColumn("__hi", F.ceil("__pos"))
     lo = numbered.select(F.col("__seq").alias("__slo"), F.col("__v").alias("__vlo"))
     hi = numbered.select(F.col("__seq").alias("__shi"), F.col("__v").alias("__vhi"))
     t = (t.join(lo, F.col("__slo") == F.col("__first") + F.col("__lo"))
          .join(hi, F.col("__shi") == F.col("__first") + F.col("__hi")))
-    value = F.col("__vlo") + (F.col("__vhi") - F.col("__vlo")) * (F.col("__pos") - F.col("__lo"))
+    vlo, vhi = F.col("__vlo"), F.col("__vhi")
+    if decimal_scale is not None:
+        vlo, vhi = vlo.cast(f"decimal(30,{decimal_scale})"), vhi.cast(f"decimal(30,{decimal_scale})")
+    value = vlo + (vhi - vlo) * (F.col("__pos") - F.col("__lo"))
     return t.select(*groups, "prob", value.alias("value"))
 
 
-def exact_percentiles(df: DataFrame, value_col: str, group_cols=(), probs=(0.25, 0.5, 0.75)) -> DataFrame:
+def exact_percentiles(df: DataFrame, value_col: str, group_cols=(), probs=(0.25, 0.5, 0.75),
+                      decimal_scale: int | None = None) -> DataFrame:
     """Rows (group..., prob, value): linearly interpolated percentiles of non-null values."""
     numbered, stats = ranked_values(df, value_col, group_cols)
-    return percentiles_from_ranks(numbered, stats, group_cols, probs)
+    return percentiles_from_ranks(numbered, stats, group_cols, probs, decimal_scale)
 
 
 def percentile_columns(df: DataFrame, value_col: str, group_cols=(), probs=(0.25, 0.5, 0.75), names=None) -> DataFrame:

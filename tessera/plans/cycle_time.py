@@ -283,8 +283,11 @@ def point_percentiles_of(cohort: DataFrame, percents=(50, 75, 85, 100)) -> DataF
     """
     kept = cohort.filter("kept")
     long = kept.select(F.explode(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).alias("value")) for c in POINT_RATIOS])).alias("m")).select("m.*")
-    q = exact_percentiles(long, "value", ["measure"], [p / 100 for p in percents])
-    q = q.select("measure", F.round(F.col("prob") * 100).cast("int").alias("percentile"), F.bround("value", 2).alias("value"))
+    # The ratios are exact two-place decimals, so the interpolation runs in
+    # decimal arithmetic and the half-even rounding sees exact values.
+    q = exact_percentiles(long, "value", ["measure"], [p / 100 for p in percents], decimal_scale=2)
+    q = q.select("measure", F.round(F.col("prob") * 100).cast("int").alias("percentile"),
+                 F.bround("value", 2).cast("double").alias("value"))
     wide = q.groupBy("percentile").agg(*[F.max(F.when(F.col("measure") == c, F.col("value"))).alias(c) for c in POINT_RATIOS])
     grid = kept.sparkSession.createDataFrame([(p,) for p in percents], "percentile int")
     return grid.join(wide, "percentile", "left").select("percentile", *POINT_RATIOS)

@@ -221,11 +221,16 @@ def test_metrics_cohort_and_summaries(spark, data):
         assert dpp[m] == expect, m
     pct = {r.percentile: r for r in ct.issue_point_percentiles(spark, folder).collect()}
     for col in ("wdays_wo_block_in_sp", "cldays_wo_block_in_sp", "ttl_wdays_in_sp", "ttl_cldays_in_sp"):
-        vals = [want[k][col] for k in kept if want[k][col] is not None]
+        vals = sorted(Decimal(repr(want[k][col])) for k in kept if want[k][col] is not None)
         for p in (50, 75, 85, 100):
-            expect = _bround(repr(float(np.percentile(vals, p)))) if vals else None
-            got_v = pct[p][col]
-            assert (got_v is None and expect is None) or math.isclose(got_v, expect, abs_tol=0.0100001), (col, p, got_v, expect)
+            if not vals:
+                assert pct[p][col] is None
+                continue
+            pos = Decimal(p) / 100 * (len(vals) - 1)
+            lo = int(pos)
+            hi = min(lo + 1, len(vals) - 1)
+            exact = vals[lo] + (vals[hi] - vals[lo]) * (pos - lo)
+            assert pct[p][col] == _bround(exact), (col, p, pct[p][col], exact)
 
 
 def test_metrics_due_date_columns(spark, data):
