@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import round_away, rounded_ratio
@@ -102,12 +102,6 @@ def overview(lines: DataFrame) -> DataFrame:
     return lines.agg(*_measure_sums()).select(*_measures(percent=False))
 
 
-def _change(num, den, guard=None) -> Column:
-    """round((cur - prev) / prev, 3) * 100 from an exact numerator and denominator."""
-    r = rounded_ratio(num, den, 3, 1)
-    return r if guard is None else F.when(guard, r)
-
-
 def year_over_year(lines: DataFrame) -> DataFrame:
     """Per month: eight measures and their change against the same month a year earlier.
 
@@ -115,7 +109,8 @@ def year_over_year(lines: DataFrame) -> DataFrame:
     month, partitioned by calendar month, ordered by year, frame exactly one
     year back), so the lines are scanned and aggregated once; a missing prior
     month leaves the frame empty and the change null. Changes of ratios are
-    cross-multiplied into one exact fraction before rounding.
+    cross-multiplied into one exact fraction before rounding; the fractions
+    are projected first so the rounding works on plain columns.
     """
     monthly = lines.filter(F.col("year").isNotNull()).groupBy("year", "month").agg(*_measure_sums())
     prior = Window.partitionBy("month").orderBy("year").rangeBetween(-1, -1)
@@ -123,21 +118,25 @@ def year_over_year(lines: DataFrame) -> DataFrame:
     m = monthly.select("year", "month", *base, *[F.max(b).over(prior).alias(f"{b}_p") for b in base])
     su, pu, c, o, du, n = (F.col(b) for b in base)
     sup, pup, cp, op, dup, np_ = (F.col(f"{b}_p") for b in base)
-    changes = {
-        "total_sales": _change(su - sup, sup),
-        "total_profit": _change(pu - pup, pup),
-        "total_customers": _change(c - cp, cp),
-        "sales_per_customer": _change(su * cp - sup * c, sup * c, (c != 0) & (cp != 0)),
-        "total_orders": _change(o - op, op),
-        "profit_per_order": _change(pu * op - pup * o, pup * o, (o != 0) & (op != 0)),
-        "avg_discount": _change(du * np_ - dup * n, dup * n, (n != 0) & (np_ != 0)),
-        "profit_ratio": _change(pu * sup - pup * su, pup * su, (su != 0) & (sup != 0)),
+    # (numerator, denominator, guard) of each change; guards null a change whose measure is undefined.
+    fractions = {
+        "total_sales": (su - sup, sup, None),
+        "total_profit": (pu - pup, pup, None),
+        "total_customers": (c - cp, cp, None),
+        "sales_per_customer": (su * cp - sup * c, sup * c, (c != 0) & (cp != 0)),
+        "total_orders": (o - op, op, None),
+        "profit_per_order": (pu * op - pup * o, pup * o, (o != 0) & (op != 0)),
+        "avg_discount": (du * np_ - dup * n, dup * n, (n != 0) & (np_ != 0)),
+        "profit_ratio": (pu * sup - pup * su, pup * su, (su != 0) & (sup != 0)),
     }
-    values = _measures(percent=True)
+    projected = m.select("year", "month", *base, *[
+        e for name, (num, den, guard) in fractions.items()
+        for e in (num.cast("decimal(38,0)").alias(f"{name}__n"),
+                  (den if guard is None else F.when(guard, den)).cast("decimal(38,0)").alias(f"{name}__d"))])
     out = [F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")]
-    for v, name in zip(values, MEASURES):
-        out += [v, changes[name].alias(f"{name}_yoy")]
-    return m.select(*out).orderBy("year", "month")
+    for value, name in zip(_measures(percent=True), MEASURES):
+        out += [value, rounded_ratio(f"{name}__n", f"{name}__d", 3, 1).alias(f"{name}_yoy")]
+    return projected.select(*out).orderBy("year", "month")
 
 
 def monthly_totals(lines: DataFrame) -> DataFrame:
