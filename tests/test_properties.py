@@ -84,3 +84,19 @@ def test_phone_and_split_property(spark, values):
     rows = df.select(phone_dashes("s").alias("p"), *[split_part_at_commas("s", i).alias(f"a{i}") for i in range(3)]).collect()
     assert [r.p for r in rows] == [_phone_rule(v) for v in values]
     assert [(r.a0, r.a1, r.a2) for r in rows] == [_split_rule(v) for v in values]
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(-10**18, 10**18), st.integers(-10**15, 10**15)), min_size=1, max_size=60),
+       st.integers(min_value=0, max_value=3))
+def test_rounded_ratio_property(spark, pairs, places):
+    from decimal import ROUND_HALF_UP, Decimal, localcontext
+
+    from tessera.functions.numeric import rounded_ratio
+    df = spark.createDataFrame(pairs, "a long, b long")
+    got = [r[0] for r in df.select(rounded_ratio("a", "b", places)).collect()]
+    with localcontext() as ctx:
+        ctx.prec = 80
+        want = [None if b == 0 else float((Decimal(a) / Decimal(b)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+                for a, b in pairs]
+    assert got == want
