@@ -127,3 +127,9 @@ def test_table_lifecycle(spark):
     files.insert_by_position(rows, "stage_test.managers", overwrite=True)
     assert spark.table("stage_test.managers").collect()[0].person == "Ann"
     assert spark.table("stage_test.managers").count() == 1
+
+
+def test_group_sum_of_all_missing_is_zero(spark):
+    df = spark.createDataFrame([("a", None), ("a", None), ("b", 2.0), (None, 5.0)], "k string, v double")
+    got = {r.k: r.v for r in R.agg_every_column(df, ["k"], "sum").collect()}
+    assert got == {"a": 0.0, "b": 2.0}
