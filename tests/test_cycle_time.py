@@ -115,3 +115,15 @@ def test_status_durations_cover_entered(worked):
 def test_team_report_on_real_tables(spark, small):
     r = ct.team_cycle_time_report(spark, small).first()
     assert r.issues_total == r.issues_kept + r.issues_excluded
+
+
+def test_team_report_honours_excluded_keys(spark, small):
+    from pyspark.sql import functions as F
+    cohort = ct.cohort_of(ct.issue_metrics(spark, small))
+    kept = [r.key for r in cohort.filter(F.col("kept")).select("key").collect()]
+    if not kept:
+        pytest.skip("no kept issue in this table")
+    base = ct.team_cycle_time_report(spark, small).first()
+    fewer = ct.team_cycle_time_report(spark, small, excluded=(kept[0],)).first()
+    assert fewer.issues_kept == base.issues_kept - 1 and fewer.issues_excluded == base.issues_excluded + 1
+    assert fewer.issues_total == base.issues_total
