@@ -133,3 +133,9 @@ def test_group_sum_of_all_missing_is_zero(spark):
     df = spark.createDataFrame([("a", None), ("a", None), ("b", 2.0), (None, 5.0)], "k string, v double")
     got = {r.k: r.v for r in R.agg_every_column(df, ["k"], "sum").collect()}
     assert got == {"a": 0.0, "b": 2.0}
+
+
+def test_select_float_and_integer_columns(spark):
+    df = spark.createDataFrame([(1, 2.0, "x", 3)], "i int, f double, s string, l long")
+    assert R.select_by_type(df, "float").columns == ["f"]
+    assert R.select_by_type(df, "integer").columns == ["i", "l"]
