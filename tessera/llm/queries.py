@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import byte_bpe, quality_rules, token_counts
+from tessera.llm import byte_bpe, decontamination, kd_shards, quality_rules, site_lines, token_counts
 from tessera.tables import read_table
 
 
@@ -13,6 +13,17 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.quality_report(read_table(spark, folder, "documents"))
 
 
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and in which items."""
+    return decontamination.contamination_report(read_table(spark, folder, "documents"),
+                                                read_table(spark, folder, "benchmark"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of near-equal bytes."""
+    return kd_shards.shard_documents(read_table(spark, folder, "documents"), shards=40)
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document with the multilingual byte-level vocabulary."""
     return byte_bpe.token_digest(read_table(spark, folder, "documents"), byte_bpe.read_vocabulary())
@@ -21,3 +32,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, and whether it exceeds a context of 4,096 tokens."""
     return token_counts.token_counts(read_table(spark, folder, "documents"), token_counts.read_model())
+
+
+def page_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of every web page without the lines that its site repeats."""
+    return site_lines.clean_pages(read_table(spark, folder, "pages"))

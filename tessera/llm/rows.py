@@ -15,11 +15,14 @@ from pyspark.sql.types import StructField, StructType
 SLICE_BYTES = 4_000_000
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the size of their ``text`` column."""
+def slices(batches: Iterable[pa.RecordBatch], text: str, *fields: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches by the size of their ``text`` column, or of the field inside it that ``fields`` lead to."""
     for batch in batches:
         start = size = 0
-        for i, n in enumerate(pc.binary_length(batch[text]).to_pylist()):
+        column = batch[text]
+        for field in fields:
+            column = column.field(field)
+        for i, n in enumerate(pc.binary_length(column).to_pylist()):
             size += n or 0
             if size > SLICE_BYTES and i > start:
                 yield batch.slice(start, i - start)
