@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import byte_bpe, decontamination, kd_shards, quality_rules, site_lines, token_counts
+from tessera.llm import byte_bpe, decontamination, kd_shards, quality_rules, simhash, site_lines, token_counts
 from tessera.tables import read_table
 
 
@@ -37,3 +37,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def page_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The text of every web page without the lines that its site repeats."""
     return site_lines.clean_pages(read_table(spark, folder, "pages"))
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents: four-word shingles, at most four differing bits."""
+    return simhash.copy_groups(read_table(spark, folder, "documents"))
