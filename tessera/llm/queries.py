@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, decontamination, kd_shards, quality_rules, simhash, site_lines, token_counts
+from tessera.llm import byte_bpe, decontamination, kd_shards, quality_rules, repeated_text, simhash, site_lines, token_counts
 from tessera.tables import read_table
 
 
@@ -24,6 +25,12 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return kd_shards.shard_documents(read_table(spark, folder, "documents"), shards=40)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without strings of 400 bytes that stand elsewhere too; the rest as a digest."""
+    found = repeated_text.remove_repeats(read_table(spark, folder, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document with the multilingual byte-level vocabulary."""
     return byte_bpe.token_digest(read_table(spark, folder, "documents"), byte_bpe.read_vocabulary())
