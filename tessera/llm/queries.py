@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, decontamination, kd_shards, quality_rules, repeated_text, simhash, site_lines, token_counts
+from tessera.llm import byte_bpe, byte_cnn, decontamination, kd_shards, quality_rules, repeated_text, simhash, site_lines, token_counts
 from tessera.tables import read_table
 
 
@@ -49,3 +49,8 @@ def page_lines(spark: SparkSession, folder: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents: four-word shingles, at most four differing bits."""
     return simhash.copy_groups(read_table(spark, folder, "documents"))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learnt from the labelled ones."""
+    return byte_cnn.quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
