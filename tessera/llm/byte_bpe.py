@@ -24,13 +24,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tessera.llm.rows import measure_texts
+from tessera.llm.rows import map_batches, measure_texts, slices
 
 #: Split pattern that belongs to the public vocabularies of this kind.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Short words whose ids a worker remembers between batches.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: A space with white space on both sides; elsewhere the pattern always parts words before a space.
 INNER_SPACE = re.compile(r"\s \s")
 NONE = 1 << 62
@@ -188,7 +189,14 @@ def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     A null or empty text has no ids. Repeated rows are encoded one by one. One pass, no shuffle.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)  # a file of about 1 MB, whatever the corpus
-    return measure_texts(docs, lambda texts: zip(codec_of(shared.value).encode(texts).to_pylist()), "ids array<int>")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text"):
+            ids = codec_of(shared.value).encode(part["text"].to_pylist())
+            yield pa.RecordBatch.from_arrays([part["doc_id"], ids], ["doc_id", "ids"])
+
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return map_batches(rows, run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
 def token_digest(docs: DataFrame, vocabulary: bytes) -> DataFrame:

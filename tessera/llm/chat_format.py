@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.rows import slices
+from tessera.llm.rows import map_batches, slices
 
 OPEN, CLOSE = "### ", "</turn>"
 CONTROL = re.compile(rf"(\\*)({re.escape(OPEN)}|{re.escape(CLOSE)})")
@@ -114,8 +114,8 @@ def format_turns(turns: DataFrame, learn_from: str = "assistant") -> DataFrame:
 
     rows = turns.select("conv_id", "turn", *(F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text")))
     kind = {name: rows.schema[name].dataType.simpleString() for name in ("conv_id", "turn")}
-    return rows.mapInArrow(run, f"conv_id {kind['conv_id']}, turn {kind['turn']}, formatted string, "
-                                "loss_start long, loss_stop long")
+    return map_batches(rows, run, f"conv_id {kind['conv_id']}, turn {kind['turn']}, formatted string, "
+                                  "loss_start long, loss_stop long")
 
 
 class Reader:
@@ -170,6 +170,6 @@ def read_back(formatted: DataFrame) -> DataFrame:
             yield batch([(now, *reader.row())], kind)
 
     kind = formatted.schema["conv_id"].dataType.simpleString()
-    return (formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "formatted")
-            .mapInArrow(run, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, "
-                             "loss_sha256 string, formatted_chars long"))
+    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "formatted")
+    return map_batches(ordered, run, f"conv_id {kind}, n_turns long, turns_sha256 string, loss_chars long, "
+                                     "loss_sha256 string, formatted_chars long")

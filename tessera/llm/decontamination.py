@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tessera.llm.rows import slices
+from tessera.llm.rows import map_batches, slices
 from tessera.session import run_dir
 
 WINDOW = 13
@@ -182,7 +182,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") ->
             path = run_dir(spark, "passages")
             rows.write.parquet(path)
             rows = spark.read.parquet(path)
-        rows = rows.mapInArrow(passing(spark.sparkContext.broadcast(items)), schema)
+        rows = map_batches(rows, passing(spark.sparkContext.broadcast(items)), schema)
     return rows
 
 
@@ -237,4 +237,4 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text") -
             yield pa.RecordBatch.from_arrays(columns, [field.name for field in row.type])
 
     spans = F.when(COVERAGE * _hit_words(F.col("spans")) >= F.col("n_words"), F.col("spans"))
-    return found.select("row", spans.alias("spans")).mapInArrow(run, docs.schema)
+    return map_batches(found.select("row", spans.alias("spans")), run, docs.schema)

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.rows import slices
+from tessera.llm.rows import map_batches, slices
 from tessera.llm.suffix_repeats import maximal_repeats
 from tessera.session import run_dir
 
@@ -87,8 +87,8 @@ def _find_stretches(docs: DataFrame) -> DataFrame:
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names)
 
-    return (docs.where(F.octet_length("text") >= LEAST).select("id_a", "id_b", "text")
-            .mapInArrow(run, ", ".join(f"{name} long" for name in names)))
+    return map_batches(docs.where(F.octet_length("text") >= LEAST).select("id_a", "id_b", "text"), run,
+                       ", ".join(f"{name} long" for name in names))
 
 
 def _array_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,9 +165,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                      F.substring(F.col("text").cast("binary"), F.col("first") + 1,
                                  F.col("last") - F.col("first") + LEAST).alias("bytes")))
     edges = stored(edges, "edges")
-    arrays = (edges.where("not crowded").repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(_array_repeats, "id_a long, id_b long, start long, stop long"))
-    strings = edges.where("crowded").mapInArrow(_string_hashes, "id_a long, id_b long, start long, string binary")
+    arrays = map_batches(edges.where("not crowded").repartition("anchor").sortWithinPartitions("anchor"),
+                         _array_repeats, "id_a long, id_b long, start long, stop long")
+    strings = map_batches(edges.where("crowded"), _string_hashes, "id_a long, id_b long, start long, string binary")
     twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     counted = strings.join(twice, "string", "left_semi")
     return (alike.select("id_a", "id_b", F.col("first").alias("start"), (F.col("last") + LEAST).alias("stop"))
@@ -210,5 +210,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (rows.join(spans, ["id_a", "id_b"], "left").select("doc_id", "text", "spans")
-            .mapInArrow(run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"))
+    return map_batches(rows.join(spans, ["id_a", "id_b"], "left").select("doc_id", "text", "spans"), run,
+                       f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -13,6 +13,20 @@ from pyspark.sql.types import StructField, StructType
 
 #: Text is worked on in slices of about this many bytes, at least one row.
 SLICE_BYTES = 4_000_000
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+#: What Spark sets by itself.
+SPARK_BATCH_BYTES = "67108864b"
+
+
+def map_batches(frame: DataFrame, run: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with batches of about a slice, so that workers need little memory.
+
+    A bound that the session has been given stays.
+    """
+    conf = frame.sparkSession.conf
+    if conf.get(BATCH_BYTES) == SPARK_BATCH_BYTES:
+        conf.set(BATCH_BYTES, f"{SLICE_BYTES}b")
+    return frame.mapInArrow(run, schema)
 
 
 def slices(batches: Iterable[pa.RecordBatch], text: str, *fields: str) -> Iterator[pa.RecordBatch]:
@@ -53,7 +67,8 @@ def measure_texts(docs: DataFrame, measure: Callable[[list[str]], Iterable[tuple
             yield pa.RecordBatch.from_arrays(
                 [part["key"], *to_batch(measure(part["text"].to_pylist()), kinds)], [key, *kinds.names])
 
-    return docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text")).mapInArrow(run, out)
+    rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    return map_batches(rows, run, out)
 
 
 def rewrite_texts(docs: DataFrame, rewrite: Callable[[list[str]], Iterable[str | None]],
@@ -71,4 +86,4 @@ def rewrite_texts(docs: DataFrame, rewrite: Callable[[list[str]], Iterable[str |
             column = pa.array([None if o is None and not n else n for o, n in zip(old, new)], part[text].type)
             yield part.set_column(at, part.schema.field(at), column).filter(pa.array([n is not None for n in new]))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)

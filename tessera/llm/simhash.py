@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import components
-from tessera.llm.rows import measure_texts
+from tessera.llm.rows import map_batches, measure_texts
 from tessera.session import run_dir
 
 SHINGLE = 4
@@ -147,8 +147,8 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             back = (values >> np.uint64(at) | values << np.uint64(64 - at) if at else values).view(np.int64)[order]
             yield pa.RecordBatch.from_arrays([pa.array(back[:-1][next_]), pa.array(back[1:][next_])], ["a", "b"])
 
-    return (prints.select(F.explode(F.array(*turned)).alias("x")).select("x.*")
-            .repartition("block", top).mapInArrow(run, "a long, b long"))
+    spread = prints.select(F.explode(F.array(*turned)).alias("x")).select("x.*").repartition("block", top)
+    return map_batches(spread, run, "a long, b long")
 
 
 def copy_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
