@@ -182,7 +182,8 @@ def keep_one(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS)
     copy_groups(docs, shingle, max_bits).write.parquet(path)
     groups = spark.read.parquet(path)
     ids = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    kept = docs.join(ids.distinct(), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    rows = docs.select(F.struct("*").alias("row"))
+    kept = rows.join(ids, F.col("row.doc_id").eqNullSafe(F.col("kept_id")), "left_semi").select("row.*")
     if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept
     return kept.dropDuplicates(["doc_id"])
