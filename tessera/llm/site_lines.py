@@ -89,7 +89,11 @@ def clean_pages(pages: DataFrame) -> DataFrame:
 
     Columns: page_id, host, text, n_dropped (lines taken out). A page without HTML has a null text.
     """
-    texts = pages.select("page_id", host_of(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text"))
-    size = F.size(_lines(F.col("text")))
+    spark = pages.sparkSession
+    path = run_dir(spark, "page-texts")
+    # Lines are counted first and dropped later; stored, the HTML is read only once.
+    (pages.select("page_id", host_of(F.col("url")).alias("host"), visible_text(F.col("html")).alias("text"))
+     .write.parquet(path))
+    texts, size = spark.read.parquet(path), F.size(_lines(F.col("text")))
     return (drop_boilerplate(texts.withColumn("n_lines", size), F.col("host"))
-            .select("page_id", "host", "text", (F.col("n_lines") - size).alias("n_dropped")))
+            .select("page_id", "host", "text", F.coalesce(F.col("n_lines") - size, F.lit(0)).alias("n_dropped")))
