@@ -13,6 +13,8 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tessera.functions.numeric import half_even_ratio
+
 _MONDAY = _dt.date(1970, 1, 5)
 
 # Patterns of a call date, tried in this order.
@@ -37,7 +39,9 @@ def parse_date_mixed(c, patterns=CALL_DATE_PATTERNS) -> Column:
 
 def parse_wallclock(c, pattern: str) -> Column:
     """Timestamp without zone read with a pattern; null when it does not fit."""
-    return F.try_to_timestamp(_col(c), F.lit(pattern)).cast("timestamp_ntz")
+    # Read as a one-field record: only this reader gives times without a detour over the session's zone.
+    options = {"timestampNTZFormat": pattern, "sep": "\u0001", "quote": ""}
+    return F.from_csv(_col(c), "t timestamp_ntz", options)["t"]
 
 
 def iso_wallclock(c) -> Column:
@@ -92,10 +96,10 @@ def add_workdays(start, days) -> Column:
     return F.when(k <= 0, s).otherwise(shifted)
 
 
-def days_between_timestamps(begin, end) -> Column:
-    """Exact days from begin to end as a decimal (microsecond precision)."""
-    micros = F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(begin).cast("timestamp"))
-    return micros.cast("decimal(38,6)") / F.lit(86_400_000_000).cast("decimal(38,6)")
+def calendar_days(begin, end) -> Column:
+    """Days from one wall-clock time to another, rounded half-even to two places, as a decimal."""
+    seconds = (_col(end) - _col(begin)).cast("interval second").cast("decimal(18,6)")
+    return half_even_ratio(seconds * 1_000_000, F.lit(86_400_000_000), 2)
 
 
 def month_start(c) -> Column:

@@ -23,6 +23,22 @@ def ratio(num, den) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
 
 
+def half_even_ratio(num, den, places: int) -> Column:
+    """num / den rounded half-even to ``places`` decimals in one step, as a decimal.
+
+    ``num`` and ``den`` must be exact integers. The remainder decides, so no
+    earlier rounding can push a value onto a half. Null when den is zero or null.
+    """
+    whole = "decimal(38,0)"
+    d = _col(den).cast(whole)
+    n = _col(num).cast(whole) * F.lit(10 ** places).cast(whole) * F.signum(d).cast("int")
+    n, d = n.cast(whole), F.when(d != 0, F.abs(d))
+    rest = F.pmod(n, d)
+    low = ((n - rest) / d).cast(whole)
+    up = (2 * rest > d) | ((2 * rest == d) & (F.pmod(low, F.lit(2)) == 1))
+    return ((low + up.cast("int")) / F.lit(10 ** places)).cast(f"decimal(30,{places})")
+
+
 def rounded_ratio(num, den, places: int, scale_out: int | None = None) -> Column:
     """num / den rounded half away from zero to ``places`` decimals, exactly.
 

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.numeric import half_even_ratio
+
 
 def _long_form(one_row: DataFrame, names, fields) -> DataFrame:
     cells = F.explode(F.array(*[F.struct(*[e.alias(n) for n, e in zip(names, exprs)]) for exprs in fields]))
@@ -33,7 +35,7 @@ def missing_percent(df: DataFrame) -> DataFrame:
     """cells, missing and missing_percent (half-even, 2 places) of the whole table."""
     missing = sum((F.count_if(F.col(c).isNull()) for c in df.columns), F.lit(0))
     one = df.agg((F.count(F.lit(1)) * len(df.columns)).cast("long").alias("cells"), missing.cast("long").alias("missing"))
-    pct = F.bround(F.try_divide(F.col("missing").cast("decimal(38,0)") * 100, F.col("cells").cast("decimal(38,0)")), 2)
+    pct = half_even_ratio(F.col("missing") * 100, "cells", 2)
     return one.select("cells", "missing", pct.cast("double").alias("missing_percent"))
 
 

@@ -2,8 +2,9 @@
 
 Call dates arrive as text (``MM/dd/yyyy``, a few ``yyyy-MM-dd``); reports
 that name a year read only ``MM/dd/yyyy`` and filter on a half-open date
-range. Every limited report orders fully before its limit, so the rows shown
-are reproducible; Spark runs such a sort-then-limit as a per-partition top-k.
+range. Rankings order fully before their limit, so the rows shown are
+reproducible; Spark runs such a sort-then-limit as a per-partition top-k. Reports
+that show any few matching rows stop reading once they have them.
 """
 
 from __future__ import annotations
@@ -46,7 +47,7 @@ def with_typed_dates(df: DataFrame) -> DataFrame:
 def calls_excluding_type(spark: SparkSession, folder: str, call_type: str = "Medical Incident", n: int = 5) -> DataFrame:
     """n call records whose (non-null) call type differs from ``call_type``."""
     c = _calls(spark, folder).filter(F.col("CallType").isNotNull() & (F.col("CallType") != F.lit(call_type)))
-    return top_k(c, n, [F.col("RowID").asc_nulls_last()]).select("IncidentNumber", "AvailableDtTm", "CallType")
+    return c.select("IncidentNumber", "AvailableDtTm", "CallType").limit(n)
 
 
 def calls_type_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +63,7 @@ def calls_types(spark: SparkSession, folder: str) -> DataFrame:
 def calls_delayed(spark: SparkSession, folder: str, threshold: float = 5.0, n: int = 5) -> DataFrame:
     """n response delays above the threshold (minutes)."""
     c = _calls(spark, folder).filter(F.col("Delay") > F.lit(threshold))
-    return top_k(c, n, [F.col("RowID").asc_nulls_last()]).select(F.col("Delay").alias("ResponseDelayedinMins"))
+    return c.select(F.col("Delay").alias("ResponseDelayedinMins")).limit(n)
 
 
 def calls_by_type_zip(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
@@ -165,13 +166,8 @@ def delay_density(spark: SparkSession, folder: str, points: int = 200) -> DataFr
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-CALLS_EXCLUDING_TYPE_SQL = """
-SELECT IncidentNumber, AvailableDtTm, CallType FROM fire_calls
-WHERE CallType IS NOT NULL AND CallType <> 'Medical Incident' ORDER BY RowID LIMIT 5
-"""
 CALLS_TYPE_COUNT_SQL = "SELECT count(DISTINCT CallType) AS DistinctCallTypes FROM fire_calls"
 CALLS_TYPES_SQL = "SELECT DISTINCT CallType FROM fire_calls WHERE CallType IS NOT NULL"
-CALLS_DELAYED_SQL = "SELECT Delay AS ResponseDelayedinMins FROM fire_calls WHERE Delay > 5 ORDER BY RowID LIMIT 5"
 CALLS_BY_TYPE_ZIP_SQL = """
 SELECT CallType, Zipcode, count(*) AS calls_qty FROM fire_calls GROUP BY 1, 2
 ORDER BY calls_qty DESC, CallType NULLS FIRST, Zipcode NULLS FIRST LIMIT 5

@@ -45,10 +45,16 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def contacts_clean(spark: SparkSession, folder: str, export_to: str | None = None) -> DataFrame:
-    """The cleaned contact list, exported as CSV with a header (default: a new folder in the shared folder)."""
+    """The cleaned contact list, exported as CSV with a header (default: a new folder in the shared folder).
+
+    The list is cleaned once and stored; both the export and the result read it from there.
+    """
     export_to = export_to or run_dir(spark, "contacts-export")
-    export_csv(clean_contacts(_contacts(spark, folder)), export_to)
-    return clean_contacts(_contacts(spark, folder))
+    path = run_dir(spark, "contacts-clean")
+    clean_contacts(_contacts(spark, folder)).write.parquet(path)
+    cleaned = spark.read.parquet(path)
+    export_csv(cleaned, export_to)
+    return cleaned
 
 
 def phone_normalize(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import add_workdays, days_between_timestamps, iso_wallclock, workdays_between
+from tessera.functions.dates import add_workdays, calendar_days, iso_wallclock, workdays_between
+from tessera.functions.numeric import half_even_ratio
 from tessera.operators.quantiles import exact_percentiles
 from tessera.session import run_dir, shared_dir
 from tessera.tables import read_table
@@ -102,7 +103,7 @@ def property_intervals(events: DataFrame, field: str, value: str) -> DataFrame:
     return spans.select(
         "key", F.row_number().over(pos).cast("int").alias("span_pos"), "begin_at", "end_at",
         workdays_between("begin_at", "end_at").alias("workdays"),
-        F.bround(days_between_timestamps("begin_at", "end_at"), 2).cast("decimal(20,2)").alias("caldays_dec"))
+        calendar_days("begin_at", "end_at").cast("decimal(20,2)").alias("caldays_dec"))
 
 
 def _public_intervals(spans: DataFrame) -> DataFrame:
@@ -155,7 +156,7 @@ def duedate_error(events: DataFrame, window: DataFrame) -> DataFrame:
     first = cand.groupBy("key", "dev_start", "dev_end").agg(F.min_by("due", F.struct(*LOG_ORDER)).alias("due"))
     abs_err = F.datediff(F.to_date("dev_end"), F.col("due"))
     span = F.datediff(F.col("due"), F.to_date("dev_start"))
-    rel = F.bround(F.try_divide(abs_err.cast("decimal(20,0)"), span.cast("decimal(20,0)")), 2).cast("double") * 100.0
+    rel = half_even_ratio(abs_err, span, 2).cast("double") * 100.0
     has_end = F.col("dev_end").isNotNull()
     return first.select("key", F.col("due").cast("timestamp_ntz").alias("first_duedate"), "dev_start", "dev_end",
                         F.when(has_end, abs_err).cast("int").alias("abs_dd_err"),
@@ -165,16 +166,19 @@ def duedate_error(events: DataFrame, window: DataFrame) -> DataFrame:
 def select_issues(issues: DataFrame, team: str = TEAM, begin: dt.date = BEGIN, end: dt.date = END) -> DataFrame:
     """A team's resolved, non-epic development issues resolved within [begin, end]."""
     resolved = iso_wallclock("resolution_date")
-    return (distinct_issues(issues)
+    # Copies of an issue are identical, so the filters may come first and reach the scan.
+    return (distinct_issues(issues
             .filter((F.col("project") == "Development") & F.col("type").isNotNull() & (F.col("type") != "Epic")
                     & (F.col("team") == F.lit(team)) & F.col("resolution").isNotNull()
                     & ~F.col("resolution").isin(*EXCLUDED_RESOLUTIONS)
-                    & F.to_date(resolved).between(F.lit(begin), F.lit(end)))
+                    & F.to_date(resolved).between(F.lit(begin), F.lit(end))))
             .select("key", "title", "sp", "team", "resolution", resolved.alias("resolution_date")))
 
 
 def _per_point(days, sp):
-    return F.when(F.col("sp") > 0, F.bround(days.cast("decimal(20,2)") / sp.cast("decimal(24,6)"), 2).cast("double"))
+    million = F.lit(1_000_000)
+    return F.when(F.col("sp") > 0, half_even_ratio(days.cast("decimal(20,2)") * million, sp.cast("decimal(24,6)") * million, 2)
+                  .cast("double"))
 
 
 def issue_metrics_of(issues: DataFrame, team: str = TEAM, begin: dt.date = BEGIN, end: dt.date = END,
@@ -212,7 +216,7 @@ def issue_metrics_of(issues: DataFrame, team: str = TEAM, begin: dt.date = BEGIN
     spans = (m.filter((F.col("is_entry") == 0) & (F.col("prev_entry") == 1))
              .select("key", "field", F.col("prev_created").alias("b"), F.col("created").alias("e"))
              .withColumn("wd", workdays_between("b", "e"))
-             .withColumn("cd", F.bround(days_between_timestamps("b", "e"), 2).cast("decimal(20,2)"))
+             .withColumn("cd", calendar_days("b", "e").cast("decimal(20,2)"))
              .join(window.select("key", "dev_start", "dev_end"), "key", "left"))
     is_status = F.col("field") == "status"
     counted_block = ((F.col("field") == "Flagged") & F.col("dev_start").isNotNull() & F.col("dev_end").isNotNull()
@@ -236,7 +240,7 @@ def issue_metrics_of(issues: DataFrame, team: str = TEAM, begin: dt.date = BEGIN
     has_end = F.col("dev_end").isNotNull()
     abs_err = F.datediff(F.to_date("dev_end"), F.col("due"))
     span = F.datediff(F.col("due"), F.to_date("dev_start"))
-    rel = F.bround(F.try_divide(abs_err.cast("decimal(20,0)"), span.cast("decimal(20,0)")), 2).cast("double") * 100.0
+    rel = half_even_ratio(abs_err, span, 2).cast("double") * 100.0
     tw = F.coalesce(F.col("tw"), F.lit(0)).cast("long")
     tc = F.coalesce(F.col("tc"), F.lit(0)).cast("decimal(20,2)")
     bw = F.coalesce(F.col("bw"), F.lit(0)).cast("long")
@@ -271,7 +275,7 @@ def days_per_point_of(cohort: DataFrame) -> DataFrame:
     sums = kept.agg(*[F.sum(F.col(c).cast("decimal(20,2)")).alias(c) for c in DAY_MEASURES],
                     F.sum(F.col("sp").cast("decimal(24,6)")).alias("sp_sum"))
     rows = F.explode(F.array(*[F.struct(F.lit(c).alias("measure"),
-                                        F.bround(F.try_divide(F.col(c), F.col("sp_sum")), 2).cast("double").alias("days_per_point"))
+                                        half_even_ratio(F.col(c) * 1_000_000, F.col("sp_sum") * 1_000_000, 2).cast("double").alias("days_per_point"))
                                for c in DAY_MEASURES]))
     return sums.select(rows.alias("r")).select("r.*")
 
@@ -304,9 +308,8 @@ def chart_series_of(cohort: DataFrame) -> DataFrame:
 def forecast_of(issues: DataFrame, start: dt.date = dt.date(2019, 11, 25), days_in_sp: float = 2.82,
                 use_workdays: bool = True, team: str = TEAM) -> DataFrame:
     """Completion dates for a team's open backlog: start shifted by ceil(sp * days_in_sp) days."""
-    backlog = (distinct_issues(issues)
-               .filter((F.col("project") == "Development") & (F.col("team") == F.lit(team))
-                       & ~F.col("type").eqNullSafe(F.lit("Epic")) & F.col("resolution").isNull() & (F.col("sp") > 0)))
+    backlog = distinct_issues(issues.filter((F.col("project") == "Development") & (F.col("team") == F.lit(team))
+                                            & ~F.col("type").eqNullSafe(F.lit("Epic")) & F.col("resolution").isNull() & (F.col("sp") > 0)))
     days = F.ceil(F.col("sp") * F.lit(days_in_sp)).cast("int")
     shift = add_workdays(F.lit(start), F.col("days")) if use_workdays else \
         F.when(F.col("days") <= 0, F.lit(start)).otherwise(F.date_add(F.lit(start), F.col("days")))
@@ -329,7 +332,7 @@ def status_durations_of(issues: DataFrame, events: DataFrame) -> DataFrame:
     m = m.withColumn("prev_entry", F.lag("is_entry").over(w)).withColumn("prev_created", F.lag("created").over(w))
     spans = (m.filter((F.col("is_entry") == 0) & (F.col("prev_entry") == 1))
              .select("key", "status", workdays_between("prev_created", "created").alias("wd"),
-                     F.bround(days_between_timestamps("prev_created", "created"), 2).alias("cd")))
+                     calendar_days("prev_created", "created").alias("cd")))
     entered = st.filter(F.col("to_value").isNotNull()).select("key", F.lower("to_value").alias("status")).distinct()
     sums = spans.groupBy("key", "status").agg(F.count(F.lit(1)).alias("spans"), F.sum("wd").alias("w"), F.sum("cd").alias("c"))
     return (entered.join(sums, ["key", "status"], "left")

@@ -27,7 +27,7 @@ def rule_checks(lines: DataFrame) -> DataFrame:
         ("nonpositive_quantity", F.col("quantity") <= 0),
         ("nonpositive_sales", F.col("sales") <= 0),
         ("missing_postal_code", F.col("postal_code").isNull()),
-        ("bad_postal_code", F.col("postal_code").isNotNull() & ~F.col("postal_code").rlike("^[0-9]{5}$")),
+        ("bad_postal_code", F.col("postal_code").isNotNull() & ~F.col("postal_code").rlike(r"^[0-9]{5}\z")),
         ("profit_above_sales", F.col("profit") > F.col("sales")),
     ]
     one = lines.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules])

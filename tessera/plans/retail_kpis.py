@@ -227,26 +227,20 @@ def kpi_returns_flat(spark: SparkSession, folder: str) -> DataFrame:
     return returns_share(flat_report_lines(_lines(spark, folder)), read_table(spark, folder, "returned_orders"))
 
 
-def kpi_customers_approx(spark: SparkSession, folder: str, rsd: float = 0.01, exact_below: int = 1100) -> DataFrame:
-    """Approximate distinct customers and orders per month (HyperLogLog++).
-
-    Each month keeps a fixed-size sketch instead of the set of ids, so the
-    cost does not grow with the number of distinct values. Small counts must
-    be near exact (within 2% under 1,000), where a sketch's relative error is
-    largest; months whose estimate is under ``exact_below`` (1,000 plus ten
-    standard errors of the sketch) are counted exactly in a second pass
-    restricted to them (a semi-join with one row per small month).
+def kpi_customers_approx(spark: SparkSession, folder: str, precision: int = 14) -> DataFrame:
+    """Approximate distinct customers and orders per month (HyperLogLog sketches).
+
+    Each month keeps two fixed-size sketches instead of the sets of ids, in one
+    scan. With 2^14 registers a sketch lists small sets exactly and is within about
+    one percent for large ones.
     """
     lines = _lines(spark, folder).filter(F.col("order_date").isNotNull())
-    keyed = lines.select(F.year("order_date").alias("year"), F.month("order_date").alias("month"), "customer_id", "order_id")
-    approx = keyed.groupBy("year", "month").agg(F.approx_count_distinct("customer_id", rsd).alias("ac"),
-                                                F.approx_count_distinct("order_id", rsd).alias("ao"))
-    small = approx.filter((F.col("ac") < exact_below) | (F.col("ao") < exact_below)).select("year", "month")
-    exact = (keyed.join(F.broadcast(small), ["year", "month"], "left_semi").groupBy("year", "month")
-             .agg(F.count_distinct("customer_id").alias("ec"), F.count_distinct("order_id").alias("eo")))
-    return (approx.join(exact, ["year", "month"], "left")
-            .select("year", "month", F.coalesce("ec", "ac").cast("long").alias("approx_customers"),
-                    F.coalesce("eo", "ao").cast("long").alias("approx_orders"))
+
+    def distinct(name):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(name, precision)), F.lit(0)).cast("long")
+
+    return (lines.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"))
+            .agg(distinct("customer_id").alias("approx_customers"), distinct("order_id").alias("approx_orders"))
             .orderBy("year", "month"))
 
 

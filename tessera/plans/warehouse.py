@@ -261,7 +261,7 @@ def constraint_audit(tables: dict) -> DataFrame:
 
     Per table, one aggregation grouped by the primary key counts the key's
     repeats and the not-null and length breaches together; each foreign key
-    is one anti-join against the distinct target ids.
+    is one anti-join of its distinct values with the target ids.
     """
     parts = []
     for name in STAR_TABLES:
@@ -288,8 +288,10 @@ def constraint_audit(tables: dict) -> DataFrame:
         parts.append(one.select(F.explode(F.array(*cells)).alias("s")).select(F.lit(name).alias("table_name"), "s.*"))
     for tbl, c, target, tc in FOREIGN_KEYS:
         ids = tables[target].select(F.col(tc).alias("__k")).distinct()
-        orphans = tables[tbl].select(c).filter(F.col(c).isNotNull()).join(ids, F.col(c) == F.col("__k"), "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("violations"))
+        # Rows are counted per key value first, so only distinct values take part in the join.
+        used = tables[tbl].filter(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("__n"))
+        orphans = used.join(ids, F.col(c) == F.col("__k"), "left_anti")
+        parts.append(orphans.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("violations"))
                      .select(F.lit(tbl).alias("table_name"), F.lit(c).alias("column_name"),
                              F.lit("foreign_key").alias("rule"), F.col("violations").cast("long")))
     out = parts[0]

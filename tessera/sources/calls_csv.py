@@ -9,7 +9,7 @@ from tessera.plans.calls import CALL_SCHEMA, with_typed_dates
 
 def read_calls_csv(spark: SparkSession, path: str) -> DataFrame:
     """CSV files with a header row, read with the declared 28-field schema; values keep their white space."""
-    return (spark.read.schema(CALL_SCHEMA).option("header", True).option("mode", "PERMISSIVE")
+    return (spark.read.schema(CALL_SCHEMA).option("header", True).option("mode", "PERMISSIVE").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 

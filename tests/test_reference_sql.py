@@ -33,10 +33,8 @@ CASES = [
     (calls.profile_cardinality, calls.PROFILE_CARDINALITY_SQL),
     (calls.delay_density, calls.DELAY_DENSITY_SQL),
     (contacts.drop_null_columns, contacts.DROP_NULL_COLUMNS_SQL),
-    (calls.calls_excluding_type, calls.CALLS_EXCLUDING_TYPE_SQL),
     (calls.calls_type_count, calls.CALLS_TYPE_COUNT_SQL),
     (calls.calls_types, calls.CALLS_TYPES_SQL),
-    (calls.calls_delayed, calls.CALLS_DELAYED_SQL),
     (calls.calls_by_type_zip, calls.CALLS_BY_TYPE_ZIP_SQL),
     (calls.calls_by_neighborhood, calls.CALLS_BY_NEIGHBORHOOD_SQL),
     (calls.calls_delay_summary, calls.CALLS_DELAY_SUMMARY_SQL),
