@@ -35,21 +35,22 @@ def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema:
 
 
 def apply_groups(df: DataFrame, keys, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
-                 combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None, splits: int = 1,
-                 split_by=None) -> DataFrame:
+                 combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None) -> DataFrame:
     """Apply ``fn`` to each group of rows and stack what it returns.
 
-    With ``combine`` and ``splits > 1`` each group is first cut into
-    ``splits`` pieces (by a hash of ``split_by``, default all columns); ``fn``
-    runs on every piece and ``combine`` merges the pieces' results per group.
-    ``fn`` must then return partial results that ``combine`` can merge (sums,
-    counts, minima, maxima), and both return ``schema``.
+    With ``combine``, ``fn`` runs on the part of a group that an Arrow batch
+    holds, before any shuffle, and ``combine`` merges the parts' results per
+    group, so a hot group is never gathered in one task. ``fn`` must then return
+    partial results that ``combine`` can merge (sums, counts, minima, maxima),
+    and both return ``schema``.
     """
     keys = list(keys)
     ship_by_value(fn, *([combine] if combine else []))
-    if combine is None or splits <= 1:
+    if combine is None:
         return df.groupBy(*keys).applyInPandas(fn, schema)
-    cols = list(split_by or df.columns)
-    pieces = df.withColumn("__piece", F.pmod(F.xxhash64(*cols), F.lit(splits)))
-    partial = pieces.groupBy(*keys, "__piece").applyInPandas(lambda pdf: fn(pdf.drop(columns="__piece")), schema)
-    return partial.groupBy(*keys).applyInPandas(combine, schema)
+
+    def partial(batches):
+        for pdf in batches:
+            if len(pdf):
+                yield pd.concat([fn(part) for _, part in pdf.groupby(keys, dropna=False, sort=False)])
+    return df.mapInPandas(partial, schema).groupBy(*keys).applyInPandas(combine, schema)

@@ -25,12 +25,10 @@ def merge_delay_stats(pdf: pd.DataFrame) -> pd.DataFrame:
                          "max_delay": [pdf["max_delay"].max() if pdf["max_delay"].notna().any() else None]})
 
 
-def custom_group_function(spark: SparkSession, folder: str, splits: int = 16) -> DataFrame:
-    """Delay statistics per call type from a caller's pandas function, hot types split in 16 pieces."""
-    calls = read_table(spark, folder, "fire_calls").select("CallType", "Delay", "RowID")
-    return apply_groups(calls.select("CallType", "Delay", "RowID"), ["CallType"],
-                        lambda pdf: delay_stats(pdf.drop(columns="RowID")), DELAY_STATS_SCHEMA,
-                        combine=merge_delay_stats, splits=splits, split_by=["RowID"])
+def custom_group_function(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay statistics per call type from a caller's pandas function, worked out in parts and merged."""
+    calls = read_table(spark, folder, "fire_calls").select("CallType", "Delay")
+    return apply_groups(calls, ["CallType"], delay_stats, DELAY_STATS_SCHEMA, combine=merge_delay_stats)
 
 
 def full_name_rows(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -215,19 +215,29 @@ def load_star(spark: SparkSession, lines: DataFrame, people: DataFrame, returned
 _STARS: dict = {}
 
 
-def star_for_folder(spark: SparkSession, folder: str) -> dict:
-    """The star built from the raw tables in ``folder``, built once per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
-    if key not in _STARS:
-        target = run_dir(spark, "star-" + hashlib.sha1(key[1].encode()).hexdigest()[:8])
-        _STARS[key] = load_star(spark, read_table(spark, folder, "order_lines"), read_table(spark, folder, "people"),
-                                read_table(spark, folder, "returned_orders"), target)
+def _file_versions(*tables: DataFrame) -> list:
+    """Path, size and time of every file that the tables are read from."""
+    versions = [t.select(*[F.col(f"_metadata.file_{name}").cast("string").alias(name) for name in ("path", "size", "modification_time")])
+                .distinct().collect() for t in tables]
+    return sorted(tuple(r) for rows in versions for r in rows)
+
+
+def star_for_folder(spark: SparkSession, folder: str, reload: bool = False) -> dict:
+    """The star of the raw tables in ``folder``, which has one fixed place in the shared folder.
+
+    It is loaded anew if asked for, in a new session, and whenever an input file has changed.
+    """
+    raw = [read_table(spark, folder, name) for name in ("order_lines", "people", "returned_orders")]
+    key, versions = (spark.sparkContext.applicationId, folder), _file_versions(*raw)
+    if reload or key not in _STARS or _STARS[key]["_versions"] != versions:
+        target = os.path.join(shared_dir(spark), "star-" + hashlib.sha1(folder.encode()).hexdigest()[:8])
+        _STARS[key] = load_star(spark, *raw, target) | {"_versions": versions}
     return _STARS[key]
 
 
 def star_schema_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the star from the raw tables in ``folder``; one row per written table with its row count."""
-    star = star_for_folder(spark, folder)
+    """Load the star from the raw tables in ``folder``, replacing every table; one row per table with its row count."""
+    star = star_for_folder(spark, folder, reload=True)
     data = [(name, int(star["_rows"][name])) for name in STAR_TABLES]
     return spark.createDataFrame(data, "table_name string, rows bigint")
 

@@ -71,13 +71,18 @@ def sheet_rows(content: bytes) -> list[list]:
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """All .xlsx files of a folder as one table: header columns as text, plus file_name and row_number.
+    """All .xlsx files of a folder as one table: header columns as text, plus file_name and row_number."""
+    return parse_workbooks(spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder))
+
+
+def parse_workbooks(files: DataFrame) -> DataFrame:
+    """Workbooks given as rows of ``path`` and ``content`` as one table.
 
     Distinct header names are gathered first; every data row is then parsed
     on the executors.
     """
     ship_by_value(__name__)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("path", "content")
+    files = files.select("path", "content")
 
     def headers(batches):
         for pdf in batches:

@@ -91,3 +91,9 @@ def final_counts(spark: SparkSession, deltas: str) -> DataFrame:
     """Counts per (call_date, CallType): the sum of every micro-batch's increments."""
     return (spark.read.parquet(deltas).groupBy("call_date", "CallType")
             .agg(F.sum("calls").cast("long").alias("calls")))
+
+
+def write_final_counts(spark: SparkSession, deltas: str, target: str) -> DataFrame:
+    """Write the final counts to the table at ``target``, replacing what it held, and read it back."""
+    final_counts(spark, deltas).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

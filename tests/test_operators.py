@@ -203,7 +203,7 @@ def test_hot_group_is_split(spark):
     def merge(pdf):
         return pd.DataFrame({"k": [pdf["k"].iloc[0]], "n": [int(pdf["n"].sum())], "s": [int(pdf["s"].sum())]})
 
-    out = {r.k: (r.n, r.s) for r in apply_groups(df, ["k"], part, "k string, n long, s long", combine=merge, splits=8).collect()}
+    out = {r.k: (r.n, r.s) for r in apply_groups(df, ["k"], part, "k string, n long, s long", combine=merge).collect()}
     assert out == {"hot": (3000, sum(range(3000))), "cold": (1, 1)}
 
 

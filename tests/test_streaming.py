@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from tessera.streaming.calls import final_counts, start_daily_counts, start_ingest
+from tessera.streaming.calls import start_daily_counts, start_ingest, write_final_counts
 
 SCHEMA = ("CallNumber BIGINT, UnitID STRING, IncidentNumber BIGINT, CallType STRING, CallDate STRING, WatchDate STRING, "
           "Zipcode INT, Neighborhood STRING, City STRING, NumAlarms INT, Delay FLOAT, RowID STRING")
@@ -48,6 +48,8 @@ def test_ingest_keeps_each_record_once(spark):
 
 def test_daily_counts_equal_batch_counts(spark):
     out = _run(spark, start_daily_counts)
-    got = {(str(r.call_date), r.CallType): r.calls for r in final_counts(spark, out).collect()}
+    target = out + "-target"
+    write_final_counts(spark, out, target)
+    got = {(str(r.call_date), r.CallType): r.calls for r in spark.read.parquet(target).collect()}
     assert got == {("2019-01-01", "Fire"): 1, ("2019-01-02", "Fire"): 1, ("2019-01-20", "Fire"): 1,
                    ("2019-01-03", "Fire"): 1, ("2019-01-21", None): 1, ("2019-01-21", "Fire"): 1}

@@ -62,3 +62,15 @@ def test_unmatched_lines_names_missing_dimensions(spark):
                                  "id long, order_id string, product_id long, customer_id long, ship_id long, geo_id long")
     got = {r.order_id: r.missing for r in warehouse.unmatched_lines(fact).collect()}
     assert got == {"O2": "products,shipping", "O3": "customers,geo"}
+
+
+def test_a_changed_input_reloads_the_star(spark, small, tmp_path):
+    raw = str(tmp_path)
+    for name in ("people", "returned_orders", "order_lines"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.parquet(f"{raw}/{name}.parquet")
+    rows = {r.table_name: r["rows"] for r in warehouse.star_schema_load(spark, raw).collect()}
+    assert warehouse.fact_sales_query(spark, raw).count() == rows["sales"]
+    fewer = spark.read.parquet(f"{small}/order_lines.parquet").limit(100)
+    fewer.write.mode("overwrite").parquet(f"{raw}/order_lines.parquet")
+    assert warehouse.fact_sales_query(spark, raw).count() == 100
+    assert {r.table_name: r["rows"] for r in warehouse.star_schema_load(spark, raw).collect()}["sales"] == 100
