@@ -2,10 +2,13 @@
 
 import pytest
 
-from tessera.plans import calls, contacts, cycle_time, orders, retail_kpis, warehouse
+from tessera.plans import calls, contacts, customers, cycle_time, orders, retail_kpis, spelling, warehouse
 from tests.sqlcheck import duck, same_rows
 
 CASES = [
+    (customers.customer_retention, customers.CUSTOMER_RETENTION_SQL),
+    (customers.assortment_change, customers.ASSORTMENT_CHANGE_SQL),
+    (spelling.calls_unify_spelling, spelling.CALLS_UNIFY_SPELLING_SQL),
     (retail_kpis.kpi_overview_star, retail_kpis.KPI_OVERVIEW_STAR_SQL),
     (retail_kpis.kpi_yoy_star, retail_kpis.KPI_YOY_STAR_SQL),
     (retail_kpis.kpi_monthly_star, retail_kpis.KPI_MONTHLY_STAR_SQL),
