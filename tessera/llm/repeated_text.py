@@ -151,15 +151,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     runs = stored(_find_stretches(docs), "stretches")
     anchors = (runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
                .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")))
-    repeated = stored(runs.join(anchors, "anchor"), "repeated")
+    # Stored before they are joined, so that the join may split an anchor with very many places.
+    repeated = stored(runs.join(stored(anchors, "anchors"), "anchor"), "repeated")
     # Around mixed anchors, each different stretch is looked at once; any of its places stands for it.
     kinds = stored(repeated.where("mixed").groupBy("anchor", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("id_a", "id_b", "first", "last")).alias("one")), "kinds")
-    crowds = kinds.groupBy("anchor").agg((F.count("*") > CROWD).alias("crowded"))
+    crowds = stored(kinds.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > CROWD)
+                    .select("anchor", F.lit(True).alias("crowded")), "crowds")
     copies = kinds.where("n > 1").select("anchor", "whole")
     alike = repeated.where("not mixed").unionByName(
         repeated.where("mixed").join(copies, ["anchor", "whole"], "left_semi").select(repeated.columns))
-    edges = (kinds.join(crowds, "anchor").select("anchor", "crowded", "n", "one.*")
+    edges = (kinds.join(crowds, "anchor", "left").select("anchor", F.coalesce("crowded", F.lit(False)).alias("crowded"), "one.*")
              .join(docs.select("id_a", "id_b", "text"), ["id_a", "id_b"])
              .select("anchor", "crowded", "id_a", "id_b", "first",
                      F.substring(F.col("text").cast("binary"), F.col("first") + 1,
