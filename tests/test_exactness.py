@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import DISPATCH_TIME_PATTERN, calendar_days, parse_wallclock
 from tessera.functions.numeric import half_even_ratio
 from tessera.operators import profiling, stats
+from tessera.operators.quantiles import exact_percentiles, ranked_values
 from tessera.plans import calls, cycle_time
 from tessera.plans.orders import rule_checks
 from tessera.sources.calls_csv import read_calls_csv
@@ -90,3 +91,16 @@ def test_a_few_rows_are_shown_without_a_sort(spark, small):
         assert found.count() == 5 and "Sort" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert all(r[0] > 5 for r in calls.calls_delayed(spark, small).collect())
     assert all(r.CallType != "Medical Incident" for r in calls.calls_excluding_type(spark, small).collect())
+
+
+def test_a_very_common_value_is_one_row_in_the_sort(spark):
+    rng = np.random.default_rng(9)
+    rows = [(g, float(v)) for g in ("a", None) for v in np.r_[np.full(900, 2.0), rng.normal(2, 5, 1700)]] + [("one", 7.5)]
+    values = spark.createDataFrame(rows, "g string, v double")
+    assert ranked_values(values, "v", ["g"]).where("__v = 2").count() == 2
+    got = {(r.g, r.prob): r.value for r in exact_percentiles(values, "v", ["g"], (0, 0.3, 0.5, 1)).collect()}
+    for g in ("a", None, "one"):
+        for p in (0, 0.3, 0.5, 1):
+            assert math.isclose(got[g, p], np.quantile([v for k, v in rows if k == g], p), rel_tol=1e-12)
+    assert exact_percentiles(values, "v", (), (0.5,)).first().value == np.median([v for _, v in rows])
+    assert exact_percentiles(values.limit(0), "v").count() == 0
