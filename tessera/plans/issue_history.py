@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import iso_wallclock
 from tessera.plans.cycle_time import LOG_ORDER, change_events
 from tessera.tables import read_table
 
@@ -55,3 +56,71 @@ def workflow_paths(issues: DataFrame) -> DataFrame:
 def issue_workflow_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Which ways issues take through the workflow, how common each is, and which statuses they come back to."""
     return workflow_paths(read_table(spark, folder, "issues"))
+
+
+def cumulative_flow(issues: DataFrame) -> DataFrame:
+    """team, day, status, issues: how many of a team's issues stood in each status at the end of every day.
+
+    Each issue adds one to a status on the day it gets there and takes one away on the day
+    it leaves; running sums over the days give the levels. An issue counts once a
+    day, with its last change in log order.
+    """
+    order = F.struct(*LOG_ORDER)
+    events = (change_events(issues).where("field = 'status' and created is not null and to_value is not null")
+              .select("key", F.to_date("created").alias("day"), order.alias("at"), F.lower("to_value").alias("status")))
+    # Logs may be out of time order: a day's status is the last in log order of all changes up to that day.
+    days = events.groupBy("key", "day").agg(F.max("at").alias("at"), F.max_by("status", "at").alias("status"))
+    so_far = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    stands = days.select("key", "day", F.max(F.struct("at", "status")).over(so_far)["status"].alias("status"))
+    was = F.lag("status").over(Window.partitionBy("key").orderBy("day"))
+    moves = stands.withColumn("was", was).where(~F.col("was").eqNullSafe(F.col("status")))
+    steps = moves.select("key", "day", F.explode(F.array(
+        F.struct("status", F.lit(1).alias("n")), F.struct(F.col("was").alias("status"), F.lit(-1).alias("n")))).alias("s")).select("key", "day", "s.*")
+    teams = issues.select("key", "team").dropDuplicates(["key"])
+    changes = (steps.where("status is not null").join(teams, "key")
+               .groupBy(F.coalesce("team", F.lit("")).alias("t"), F.col("team").isNull().alias("none"), "day", "status").agg(F.sum("n").alias("n")))
+    first, last = (F.lit(day).cast("date") for day in events.agg(F.min("day"), F.max("day")).first())
+    grid = (teams.select(F.coalesce("team", F.lit("")).alias("t"), F.col("team").isNull().alias("none"), "team").distinct()
+            .crossJoin(events.select("status").distinct())  # teams by statuses: the rows that are asked for
+            .select("t", "none", "team", "status", F.explode(F.sequence(first, last)).alias("day")))
+    level = Window.partitionBy("t", "none", "status").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return grid.join(changes, ["t", "none", "day", "status"], "left").select(
+        "team", "day", "status", F.coalesce(F.sum("n").over(level), F.lit(0)).alias("issues"))
+
+
+def issue_cumulative_flow(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative flow per team: issues in each status at the end of every day."""
+    return cumulative_flow(read_table(spark, folder, "issues"))
+
+
+def carryover(sprints: DataFrame, logs: DataFrame, issues: DataFrame) -> DataFrame:
+    """One row per sprint: issues planned at its start, present at its end, done by then, and carried over.
+
+    Each change puts an issue into a sprint until a later one in log order; for a
+    moment, the last change in log order of those before it counts. So an issue is in a
+    sprint at a moment if no change after its own, in log order, came before that moment.
+    """
+    known = issues.select("key", "sp", iso_wallclock("resolution_date").alias("resolved")).dropDuplicates(["key"])
+    moves = (logs.dropDuplicates(["key"]).select("key", F.posexplode("changes").alias("pos", "c"))
+             .select("key", "pos", iso_wallclock("c.created").alias("since"), F.col("c.to_sprint").alias("sprint")).where("since is not null"))
+    later = Window.partitionBy("key").orderBy("pos").rowsBetween(1, Window.unboundedFollowing)
+    stays = moves.withColumn("until", F.min("since").over(later)).where("sprint is not null").join(known, "key")
+    planned_at = sprints.select("sprint", F.col("start_date").cast("timestamp_ntz").alias("a"), F.col("end_date").cast("timestamp_ntz").alias("b"))
+
+    def inside(moment: str):
+        return (F.col("since") < F.col(moment)) & (F.col("until").isNull() | (F.col("until") >= F.col(moment)))
+
+    done = F.coalesce(F.col("resolved") < F.col("b"), F.lit(False))
+    sums = stays.join(planned_at, "sprint").groupBy("sprint").agg(
+        F.count_if(inside("a")).alias("planned"), F.count_if(inside("b")).alias("at_end"), F.count_if(inside("b") & done).alias("done"),
+        F.sum(F.when(inside("b") & ~done, F.coalesce("sp", F.lit(0.0)))).alias("points"))
+    zero = {name: F.coalesce(name, F.lit(0)) for name in ("planned", "at_end", "done")}
+    carried = zero["at_end"] - zero["done"]
+    return sprints.join(sums, "sprint", "left").select(
+        "sprint", "team", "start_date", "end_date", *(c.alias(name) for name, c in zero.items()), carried.alias("carried"),
+        F.coalesce("points", F.lit(0.0)).alias("carried_points"), F.try_divide(carried, zero["at_end"]).alias("carried_share"))
+
+
+def sprint_carryover(spark: SparkSession, folder: str) -> DataFrame:
+    """Issues and story points still unresolved when the planned end of their sprint has passed."""
+    return carryover(*(read_table(spark, folder, name) for name in ("sprints", "sprint_logs", "issues")))

@@ -72,7 +72,7 @@ def dim_geo(repaired_lines: DataFrame, regions: DataFrame) -> DataFrame:
     places = (repaired_lines.filter(F.col("country").isNotNull() & F.col("city").isNotNull()
                                     & F.col("state").isNotNull() & F.col("region").isNotNull())
               .select(*GEO_KEY).distinct())
-    linked = places.join(F.broadcast(regions.select(F.col("name").alias("region"), F.col("id").alias("region_id"))), "region", "left")
+    linked = places.join(regions.select(F.col("name").alias("region"), F.col("id").alias("region_id")), "region", "left")
     return dense_ids(linked, start=101, key_cols=list(GEO_KEY)).select("id", "country", "city", "state", "region_id", "postal_code")
 
 
@@ -136,7 +136,7 @@ def fact_sales(repaired_lines: DataFrame, products: DataFrame, customers: DataFr
     the fact comes without ids (and keeps row_id) for a caller that numbers it.
     """
     rows = dim_bytes or {}
-    geo_named = geo.join(F.broadcast(regions.select(F.col("id").alias("region_id"), F.col("name").alias("region"))), "region_id", "left")
+    geo_named = geo.join(regions.select(F.col("id").alias("region_id"), F.col("name").alias("region")), "region_id", "left")
     f = repaired_lines.select("row_id", "order_id", "order_date", "ship_date", "sales", "profit", "quantity", "discount",
                               "product_id", "product_name", "category", "subcategory", "segment",
                               "customer_id", "customer_name", "ship_mode", *[c for c in GEO_KEY])

@@ -1,11 +1,16 @@
 """Issue history, statements and spellings on small made-up rows."""
 
 import datetime as dt
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import customers, spelling
-from tessera.plans.issue_history import state_on, workflow_paths
+from tessera.functions.dates import iso_wallclock
+from tessera.plans.cycle_time import change_events
+from tessera.plans.issue_history import carryover, cumulative_flow, state_on, workflow_paths
+from tessera.tables import read_table
 
 ISSUES = "key string, histories array<struct<created string, items array<struct<field string, fromString string, toString string>>>>"
 
@@ -58,3 +63,34 @@ def test_calls_are_written_with_standard_spellings(spark, small, tmp_path):
     again = spelling.spellings(written, spelling.CALL_CATEGORIES)
     assert again.where("value != standard").count() == 0
     assert again.agg(F.sum("rows")).first() == found.agg(F.sum("rows")).first()
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_cumulative_flow_matches_a_day_by_day_count(spark, request, which):
+    issues = read_table(spark, request.getfixturevalue(which), "issues")
+    teams = {r.key: r.team for r in issues.select("key", "team").collect()}
+    events = [r for r in change_events(issues).orderBy("key", "history_pos", "item_pos").collect()
+              if r.field == "status" and r.created and r.to_value is not None]
+    first, last = min(r.created.date() for r in events), max(r.created.date() for r in events)
+    got = {(r.team, r.day, r.status): r.issues for r in cumulative_flow(issues).collect()}
+    assert len(got) == len(set(teams.values())) * len({r.to_value.lower() for r in events}) * ((last - first).days + 1)
+    for day in (first, first + dt.timedelta(40), first + dt.timedelta(333), last):
+        stand = {r.key: r.to_value.lower() for r in events if r.created.date() <= day}
+        assert Counter({k[::2]: n for k, n in got.items() if k[1] == day and n}) == Counter((teams[k], s) for k, s in stand.items())
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_carryover_matches_a_walk_through_the_logs(spark, request, which):
+    sprints, logs, issues = (read_table(spark, request.getfixturevalue(which), name) for name in ("sprints", "sprint_logs", "issues"))
+    known = {r.key: r for r in issues.select("key", "sp", iso_wallclock("resolution_date").alias("done")).collect()}
+    moves = {r.key: [(dt.datetime.fromisoformat(c.created[:23]), c.to_sprint) for c in r.changes if c.created] for r in logs.collect()}
+
+    def members(sprint, moment):
+        return {k for k, m in moves.items() if k in known and [s for t, s in m if t < moment][-1:] == [sprint]}
+
+    for r in carryover(sprints, logs, issues).collect():
+        start, end = (dt.datetime.combine(d, dt.time()) for d in (r.start_date, r.end_date))
+        at_end = members(r.sprint, end)
+        left = {k for k in at_end if not (known[k].done and known[k].done < end)}
+        assert (r.planned, r.at_end, r.done, r.carried) == (len(members(r.sprint, start)), len(at_end), len(at_end - left), len(left))
+        assert r.carried_points == sum(known[k].sp or 0 for k in left) and r.carried_share == (len(left) / len(at_end) if at_end else None)

@@ -2,10 +2,11 @@
 
 import pytest
 
-from tessera.plans import calls, contacts, customers, cycle_time, orders, retail_kpis, spelling, warehouse
+from tessera.plans import baskets, calls, contacts, customers, cycle_time, orders, retail_kpis, spelling, warehouse
 from tests.sqlcheck import duck, same_rows
 
 CASES = [
+    (baskets.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (customers.customer_retention, customers.CUSTOMER_RETENTION_SQL),
     (customers.assortment_change, customers.ASSORTMENT_CHANGE_SQL),
     (spelling.calls_unify_spelling, spelling.CALLS_UNIFY_SPELLING_SQL),
