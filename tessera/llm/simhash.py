@@ -166,7 +166,10 @@ def copy_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BIT
     distinct = prints.groupBy("bits").agg(F.min("doc_id").alias("first"))
     roots = components(links(distinct.select("bits"), max_bits)).withColumnRenamed("node", "bits")
     rooted = distinct.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
-    groups = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    # Stored before it is joined, so that the join may split a group with very many fingerprints.
+    path = run_dir(spark, "groups")
+    rooted.groupBy("root").agg(F.min("first").alias("component_id")).write.parquet(path)
+    groups = spark.read.parquet(path)
     ids = rooted.select("bits", "root").join(groups, "root").select("bits", "component_id")
     return prints.join(ids, "bits").select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"),
                                            "component_id")
