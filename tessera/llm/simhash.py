@@ -176,17 +176,21 @@ def copy_groups(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BIT
 
 
 def keep_one(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest doc_id, with all columns.
+    """One row of each group of near-duplicates, the one with the smallest doc_id, with all columns.
 
-    Rows without a doc_id stay only if their group has no other. Of rows that repeat a doc_id one stays.
+    Rows without a doc_id stay only if their group has no other. Groups go by text alone: different
+    texts all stay, also without a doc_id or with the same one.
     """
     spark = docs.sparkSession
-    path = run_dir(spark, "copies")
-    copy_groups(docs, shingle, max_bits).write.parquet(path)
-    groups = spark.read.parquet(path)
-    ids = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    rows = docs.select(F.struct("*").alias("row"))
-    kept = rows.join(ids, F.col("row.doc_id").eqNullSafe(F.col("kept_id")), "left_semi").select("row.*")
-    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.dropDuplicates(["doc_id"])
+    path = run_dir(spark, "rows")
+    # Stored, so that every row keeps its key.
+    docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key")).write.parquet(path)
+    rows, doc_id = spark.read.parquet(path), F.col("row.doc_id")
+    # Ids that are unique and sort like doc_id, nulls last.
+    ranked = rows.select(F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), "key").alias("doc_id"),
+                         F.col("row.text").alias("text"))
+    path = run_dir(spark, "kept")
+    # Stored, so that its size is known when the join is planned.
+    (copy_groups(ranked, shingle, max_bits).where("doc_id.key = component_id.key").select("doc_id.key")
+     .write.parquet(path))
+    return rows.join(spark.read.parquet(path), "key", "left_semi").select("row.*")

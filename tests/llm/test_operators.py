@@ -108,6 +108,14 @@ def test_keep_one_drops_repeated_rows(odd):
     assert sorted(kept, key=str) == [1, 3, 5, 6, 7, None]
 
 
+def test_keep_one_keeps_different_texts_whatever_their_ids(documents):
+    texts = [passage(seed, 60) for seed in range(30, 35)]
+    docs = documents([(None, texts[0]), (None, texts[1]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (2, texts[3]),
+                      (None, texts[4]), (3, texts[4])])
+    assert by_id(simhash.keep_one(docs), "doc_id", "text") == sorted(
+        [(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (3, texts[4])], key=repr)
+
+
 def test_passages_of_any_number_of_parts(documents, spark, monkeypatch):
     item, short = passage(20, 30), "Tiny Item"
     benchmark = spark.createDataFrame([(1, item), (2, short), (2, short), (3, None), (4, "")], "item_id long, text string")
