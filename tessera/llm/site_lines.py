@@ -2,10 +2,11 @@
 
 Pages are grouped by host. The number of pages with a line, divided by the
 number of pages of the host, tells navigation and notices from content: lines above a
-ratio go. Each page counts a line once, so the counts are summed before any
-shuffle and a very common line or host is no hot spot. A host's list of such
-lines is short by itself: it holds at most as many lines as an average page
-has, divided by the ratio.
+ratio go, from every page. Pages with the same lines count as one, so that copies
+of a page don't turn its content into boilerplate. Each page counts a line once, so
+the counts are summed before any shuffle and a very common line or host is no hot
+spot. A host's list of such lines is short by itself: it holds at most as many lines
+as an average page has, divided by the ratio.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ from tessera.session import run_dir
 RATIO = 0.05
 #: And it must be on this many pages, so that hosts with few pages keep theirs.
 MIN_PAGES = 3
-#: Pages with more than this share of boilerplate stay whole: they are copies of each other, not framed content.
-MAX_SHARE = 0.5
 
 UNSEEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
 INLINE = r"(?i)</?(a|abbr|b|code|em|i|small|span|strong|sub|sup|u)\b[^>]*>"
@@ -54,8 +53,13 @@ def _lines(text: Column) -> Column:
 def boilerplate_lines(docs: DataFrame, host: Column, text: str = "text",
                       ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """site and ``lines``, the hashes of its boilerplate lines; sites without any are left out."""
-    pages = docs.select(F.coalesce(host, F.lit("")).alias("site"), F.col(text).alias("text"))
-    counts = (pages.select("site", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), _key))).alias("line"))
+    spark = docs.sparkSession
+    path = run_dir(spark, "distinct-pages")
+    # Stored, since both lines and pages are counted.
+    (docs.select(F.coalesce(host, F.lit("")).alias("site"), F.transform(_lines(F.col(text)), _key).alias("lines"))
+     .distinct().write.parquet(path))
+    pages = spark.read.parquet(path)
+    counts = (pages.select("site", F.explode(F.array_distinct("lines")).alias("line"))
               .groupBy("site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages))
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
     return (counts.join(totals, "site").where(F.col("n") > ratio * F.col("pages"))
@@ -63,11 +67,11 @@ def boilerplate_lines(docs: DataFrame, host: Column, text: str = "text",
 
 
 def drop_boilerplate(docs: DataFrame, host: Column, text: str = "text", ratio: float = RATIO,
-                     min_pages: int = MIN_PAGES, max_share: float = MAX_SHARE) -> DataFrame:
+                     min_pages: int = MIN_PAGES) -> DataFrame:
     """All rows and columns, with boilerplate lines taken out of the text.
 
-    Rows without a host count as one site. A null text stays null. Repeated
-    rows each count as a page.
+    Rows without a host count as one site. A null text stays null; a text of
+    nothing but boilerplate becomes empty. Rows with the same lines count as one page.
     """
     spark = docs.sparkSession
     path = run_dir(spark, "site-lines")
@@ -77,10 +81,9 @@ def drop_boilerplate(docs: DataFrame, host: Column, text: str = "text", ratio: f
     old = F.col("row")[text]
     kept = F.filter(F.split(old, "\n"),
                     lambda line: (F.trim(line) == "") | ~F.array_contains("lines", _key(line)))
-    enough = F.length("new") >= (1 - max_share) * F.length(old)
     return (rows.join(spark.read.parquet(path), "site", "left")
-            .select("row", F.when(F.col("lines").isNotNull(), F.array_join(kept, "\n")).alias("new"))
-            .select(F.col("row").withField(f"`{text}`", F.when(enough, F.col("new")).otherwise(old)).alias("row"))
+            .select(F.col("row").withField(f"`{text}`", F.when(F.col("lines").isNull(), old)
+                                           .otherwise(F.array_join(kept, "\n"))).alias("row"))
             .select("row.*"))
 
 

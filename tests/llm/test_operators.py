@@ -152,6 +152,16 @@ def test_site_lines_go_by_their_share(spark):
     assert found[100] == "menu of the site" and len(found) == 44
 
 
+def test_site_lines_go_from_short_pages_and_copies_keep_their_content(spark):
+    menu = "home and news and weather\nall rights are reserved\n"
+    pages = ([(i, "a", f"{menu}story {i} is told here at length") for i in range(40)] + [(40, "a", menu + "short"), (41, "a", menu)]
+             + [(i, "a", menu + "a page with many copies") for i in range(50, 90)])
+    docs = spark.createDataFrame(pages, "page_id long, host string, text string")
+    found = {r["page_id"]: r["text"] for r in site_lines.drop_boilerplate(docs, F.col("host")).collect()}
+    assert found[3] == "story 3 is told here at length" and found[40] == "short" and found[41] == ""
+    assert {found[i] for i in range(50, 90)} == {"a page with many copies"} and len(found) == len(pages)
+
+
 def test_page_text(spark):
     html = ("<html><script>var t='</p>';</script><nav><a href='/x'>Home</a></nav><!-- ad --><p>Fish &amp; <b>chips</b></p>"
             "<p>&lt;tag&gt;</p></html>")
