@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, byte_cnn, decontamination, kd_shards, quality_rules, repeated_text, simhash, site_lines, token_counts
+from tessera.llm import (byte_bpe, byte_cnn, decontamination, kd_shards, license_scan, quality_rules, repeated_text, simhash, site_lines,
+                         token_alignment, token_counts)
 from tessera.tables import read_table
 
 
@@ -54,3 +55,13 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learnt from the labelled ones."""
     return byte_cnn.quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Token groups of every document under two tokenizers, and how common their links are."""
+    return token_alignment.alignment_report(read_table(spark, folder, "documents"), token_alignment.read_tokenizers())
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return license_scan.license_report(read_table(spark, folder, "documents"))
