@@ -4,7 +4,9 @@ Both tokenizers cut a text's bytes into tokens. Bytes at which tokens of both
 end cut it into the smallest groups that either one encodes without the other's help.
 Every token points to the farthest token to its right that overlaps it, or to itself if it
 is that token. Following pointers leads to the last token of a group; all pointers are
-followed at once, each step doubling their reach, for a whole block of texts.
+followed at once, each step doubling their reach.
+
+Words recur, so each distinct word of a block is encoded and aligned once.
 
 Tokens that overlap are linked, and how often two ids are linked in the whole corpus tells
 which pieces of the two vocabularies stand for each other.
@@ -13,8 +15,10 @@ which pieces of the two vocabularies stand for each other.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +33,10 @@ from tokenizers import Tokenizer
 from tessera.llm.rows import map_batches, slices
 from tessera.session import run_dir
 
-CODEC = "zstd"
+#: Distinct words that are encoded as one text.
+RUN = 1000
+#: A text is cut at spaces, but not inside or behind other white space, which a tokenizer may take as one.
+CUT = re.compile(r" (?<=\S )(?! *\Z)")
 
 
 def byte_letters() -> dict[str, int]:
@@ -91,8 +98,27 @@ def linked(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return in_a, np.arange(len(in_a)) + np.repeat(first - np.cumsum(many) + many, many)
 
 
+class Words(NamedTuple):
+    """Aligned words. Of each: tokens of a and b, groups, their text (None if a tokenizer does not give the word back), links.
+
+    The links of all words stand one behind the other, as places in ``pairs`` of ids.
+    """
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    texts: list[str | None]
+    n_links: np.ndarray
+    links: np.ndarray
+    pairs: np.ndarray
+
+
 class Aligner:
-    """Aligns blocks of texts."""
+    """Aligns the distinct words of a block of texts.
+
+    Neither tokenizer has a token that goes on past the space before a word. Groups don't either, so a
+    text's groups are those of its words.
+    """
 
     def __init__(self, a, b):
         self.a, self.b = a, b
@@ -100,56 +126,55 @@ class Aligner:
         #: Every id as text, followed by each of the three signs that can come after it.
         self.names = [f"{i}{sign}" for sign in ",|;" for i in range(max(len(a.bytes), len(b.bytes)))]
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both sides; none for texts that one of them does not give back byte by byte."""
-        both = self.a.encode(texts), self.b.encode(texts)
-        for i, text in enumerate(texts):
+    def encode(self, words: list[str]) -> list[tuple[list[str], list[int], list[int]]]:
+        """Runs of words with their ids on both sides. A word that is not given back byte by byte has no ids."""
+        runs = [words[i:i + RUN] for i in range(0, len(words), RUN)]
+        texts = [" ".join(run) for run in runs]
+        found = []
+        for run, text, *ids in zip(runs, texts, self.a.encode(texts), self.b.encode(texts)):
             raw = b" " + text.encode("utf-8", "replace")
-            if not text or any(b"".join(map(side.bytes.__getitem__, ids[i])) != raw
-                               for side, ids in zip((self.a, self.b), both)):
-                both[0][i] = both[1][i] = []
-        return both
-
-    def align(self, texts: list[str]) -> tuple[list[tuple], np.ndarray, np.ndarray]:
-        """Per text: token counts, groups, their number, and its links as places in the block's list of pairs.
-
-        Then the pairs of ids that are linked in the block, and how often each is.
-        """
-        both = self.encode(texts)
-        stops = [np.cumsum([0, *map(len, ids)]) for ids in both]
-        ids_a, ids_b = (np.fromiter((i for ids in side for i in ids), np.int64, stop[-1]) for side, stop in zip(both, stops))
-        if not len(ids_a):
-            return [(0, 0, 0, "", b"")] * len(texts), np.empty((0, 2), np.int64), ids_a
-        # The texts stand one behind the other, so that tokens of different texts never overlap.
+            if all(b"".join(map(side.bytes.__getitem__, i)) == raw for side, i in zip((self.a, self.b), ids)):
+                found.append((run, *ids))
+            elif len(run) == 1:
+                found.append((run, [], []))
+            else:
+                half = len(run) // 2
+                found += self.encode(run[:half]) + self.encode(run[half:])
+        return found
+
+    def align(self, words: list[str]) -> Words:
+        """Align distinct words, in their order."""
+        # White space at the end of a text would join the space of the next word.
+        last = [word for word in words if word[-1:].isspace()]
+        runs = self.encode([word for word in words if not word[-1:].isspace()])
+        for word in last:
+            runs += self.encode([word])
+        order = {word: i for i, word in enumerate(word for run, *_ in runs for word in run)}
+        ids_a, ids_b = (np.fromiter((i for run in runs for i in run[side]), np.int64) for side in (1, 2))
         ends_a, ends_b = np.cumsum(self.sizes[0][ids_a]), np.cumsum(self.sizes[1][ids_b])
+        sizes = [1 + len(word.encode("utf-8", "replace")) if ids else 0 for run, ids, _ in runs for word in run]
+        stops = np.cumsum(sizes, dtype=np.int64)
+        cut_a, cut_b = (np.searchsorted(ends, stops, "right") for ends in (ends_a, ends_b))
+        if any((np.r_[0, ends][cut] != stops).any() for ends, cut in ((ends_a, cut_a), (ends_b, cut_b))):
+            raise ValueError("a token of these vocabularies goes past the end of a word")
         group = last_of_group(ends_a, ends_b)
         group_a, group_b = group[:len(ids_a)], group[len(ids_a):]
-        sign_a = np.r_[group_a[1:] != group_a[:-1], True] * 1
+        sign_a = np.append(group_a[1:] != group_a[:-1], True)[:len(ids_a)] * 1
         sign_b = (group_b == np.arange(len(ids_b))) * 2
-        order = np.argsort(np.concatenate([group_a * 2, group_b * 2 + 1]), kind="stable")
         kinds = len(self.names) // 3
-        names = np.concatenate([ids_a + kinds * sign_a, ids_b + kinds * sign_b])[order].tolist()
+        names = np.concatenate([ids_a + kinds * sign_a, ids_b + kinds * sign_b])
+        names = names[np.argsort(np.concatenate([group_a * 2, group_b * 2 + 1]), kind="stable")].tolist()
         in_a, in_b = linked(ends_a, ends_b)
-        pairs, links, counts = np.unique(ids_a[in_a] * kinds + ids_b[in_b], return_inverse=True, return_counts=True)
-        cuts = np.searchsorted(in_a, stops[0])
-        ends = np.cumsum(np.r_[0, sign_b == 2])[stops[1]]
-        rows = []
-        for i in range(len(texts)):
-            (a, a_stop), (b, b_stop) = (stop[i:i + 2].tolist() for stop in stops)
-            listed = "".join(map(self.names.__getitem__, names[a + b:a_stop + b_stop]))[:-1]
-            rows.append((a_stop - a, b_stop - b, int(ends[i + 1] - ends[i]), listed, pack(links[cuts[i]:cuts[i + 1]])))
-        return rows, np.stack(np.divmod(pairs, kinds), 1), counts
-
-
-def pack(numbers: np.ndarray) -> bytes:
-    """Small numbers as compressed bytes, lowest bytes first."""
-    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
-    return pa.compress(planes, CODEC, asbytes=True) if planes else b""
+        pairs, links = np.unique(ids_a[in_a] * kinds + ids_b[in_b], return_inverse=True)
 
-
-def unpack(packed: bytes, size: int) -> np.ndarray:
-    planes = pa.decompress(packed, size * 4, CODEC, asbytes=True) if size else b""
-    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+        place = [order[word] for word in words]
+        cuts = np.r_[0, cut_a + cut_b].tolist()
+        texts = ["".join(map(self.names.__getitem__, names[start:stop]))[:-1] or None for start, stop in zip(cuts, cuts[1:])]
+        link_cuts = np.r_[0, np.searchsorted(in_a, cut_a)]
+        counts = [np.diff(cut)[place] for cut in (np.r_[0, cut_a], np.r_[0, cut_b], np.cumsum(np.r_[0, sign_b == 2])[np.r_[0, cut_b]], link_cuts)]
+        starts = link_cuts[place]
+        at = np.arange(counts[3].sum()) + np.repeat(starts - np.cumsum(counts[3]) + counts[3], counts[3])
+        return Words(*counts[:3], [texts[i] for i in place], counts[3], links[at], np.stack(np.divmod(pairs, kinds), 1))
 
 
 @lru_cache(maxsize=1)
@@ -169,16 +194,18 @@ def read_tokenizers(folder: str | None = None, byte_level: str = "byte_bpe_50k.j
 
 
 def align_documents(docs: DataFrame, tokenizers: tuple[bytes, bytes]) -> DataFrame:
-    """The token groups of every document, with its links to be counted.
+    """The token groups of every document, with what it takes to count its links.
 
-    Columns: doc_id; n_a, n_b, n_groups; ``groups``, such as ``a1,a2|b1;a3|b2,b3``; ``block``, the
-    texts that were aligned together; ``n_links``; ``links``, packed places in the block's list
-    of pairs; ``pairs`` (a, b, n: linked ids and how often), on the first row of a block only. A text that is
-    null or empty, or that a tokenizer does not give back byte by byte, has no tokens.
+    Columns: doc_id; n_a, n_b, n_groups, n_links; ``groups``, such as ``a1,a2|b1;a3|b2,b3``; ``block``, the
+    texts that were aligned together; ``words``, places in the block's list of words. The first row of a
+    block has its linked pairs of ids (a, b, n: how often), and n_links and links (places in ``pairs``)
+    of its words. A text that is null or empty, or that a tokenizer does not give back byte by
+    byte, has no tokens. One pass, no shuffle.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizers)  # two files of 2 MB, whatever the corpus
+    table = "struct<pairs:array<struct<a:int,b:int,n:long>>,n_links:array<int>,links:array<int>>"
     out = StructType.fromDDL(f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_a long, n_b long, n_groups long, "
-                             "groups string, links binary, n_links long, block long, pairs array<struct<a:int,b:int,n:long>>")
+                             f"n_links long, groups string, words array<int>, block long, word_links {table}")
     kinds = to_arrow_schema(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,48 +214,65 @@ def align_documents(docs: DataFrame, tokenizers: tuple[bytes, bytes]) -> DataFra
         for part in slices(batches, "text"):
             if not part.num_rows:
                 continue
-            rows, pairs, counts = aligner.align(part["text"].to_pylist())
-            columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds.types[1:6])]
-            first = [{"a": a, "b": b, "n": n} for (a, b), n in zip(pairs.tolist(), counts.tolist())]
-            # Two tokens of a group that follow each other are linked once, so links = tokens - groups.
-            n_links = [a + b - groups for a, b, groups, *_ in rows]
+            places: dict[str, int] = {}
+            texts = [[places.setdefault(word, len(places)) for word in CUT.split(text)] if text else []
+                     for text in part["text"].to_pylist()]
+            found = aligner.align(list(places))
+            lost = {i for i, text in enumerate(found.texts) if text is None}
+            if lost:
+                texts = [[] if lost.intersection(text) else text for text in texts]
+            flat, cuts = np.fromiter((i for text in texts for i in text), np.int32), np.cumsum([0, *map(len, texts)])
+            sums = [pa.array(sums_between(column[flat], cuts)) for column in (found.n_a, found.n_b, found.n_groups, found.n_links)]
+            groups = pa.array([";".join(map(found.texts.__getitem__, text)) for text in texts], pa.string())
+            times = np.repeat(np.bincount(flat, minlength=len(places)), found.n_links)
+            counts = np.bincount(found.links, times, len(found.pairs)).astype(np.int64)
+            first = {"pairs": [{"a": a, "b": b, "n": n} for (a, b), n in zip(found.pairs.tolist(), counts.tolist())],
+                     "n_links": found.n_links, "links": found.links}
             yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], *columns, pa.array(n_links, pa.int64()), pa.array([block] * len(rows), pa.int64()),
-                 pa.array([first] + [None] * (len(rows) - 1), kinds.types[-1])], schema=kinds)
+                [part["doc_id"], *sums, groups, pa.ListArray.from_arrays(cuts.astype(np.int32), flat).cast(kinds.field("words").type),
+                 pa.array([block] * len(texts), pa.int64()), pa.array([first] + [None] * (len(texts) - 1), kinds.types[-1])],
+                schema=kinds)
             block += 1
 
     return map_batches(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), run, out)
 
 
+def sums_between(values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Sums of the values from each cut to the next."""
+    return np.diff(np.r_[0, np.cumsum(values, dtype=np.int64)][cuts])
+
+
 def _count_links(key: tuple, docs: pa.Table, pairs: pa.Table) -> pa.Table:
     """n_best and count_sum of the documents of one block."""
-    at = pairs["at"].to_numpy()
-    counts, best = np.zeros((2, len(at)), np.int64)
-    counts[at], best[at] = pairs["count"].to_numpy(), pairs["best"].to_numpy(zero_copy_only=False)
-    sums = []
-    for links, size in zip(docs["links"].to_pylist(), docs["n_links"].to_pylist()):
-        found = unpack(links, size)
-        sums.append((int(best[found].sum()), int(counts[found].sum())))
-    n_best, count_sum = zip(*sums) if sums else ((), ())
-    return (docs.drop_columns(["links", "block"]).append_column("n_best", pa.array(n_best, pa.int64()))
-            .append_column("count_sum", pa.array(count_sum, pa.int64())))
+    table = next(row for row in docs["word_links"].to_pylist() if row)
+    links, link_cuts = np.array(table["links"], np.int64), np.cumsum([0, *table["n_links"]])
+    words = docs["words"].combine_chunks()
+    flat, cuts = words.flatten().to_numpy(), np.r_[0, np.cumsum(words.value_lengths().to_numpy())]
+    at, sums = pairs["at"].to_numpy(), []
+    for name in ("best", "count"):
+        known = np.zeros(len(table["pairs"]), np.int64)
+        known[at] = pairs[name].to_numpy()
+        sums.append(sums_between(sums_between(known[links], link_cuts)[flat], cuts))
+    return (docs.drop_columns(["words", "block", "word_links"]).append_column("n_best", pa.array(sums[0]))
+            .append_column("count_sum", pa.array(sums[1])))
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How common the links of every document are in the whole corpus.
 
-    Takes the stored result of ``align_documents`` and keeps its further columns. Adds n_best, the links whose
+    Takes the stored result of ``align_documents`` and keeps its counts and digests. Adds n_best, the links whose
     pair of ids is the most common one of its id on the b side (ties included), and count_sum, the
     pairs' counts summed over the links. Blocks are small, and a pair stands once in each.
     """
-    pairs = aligned.where(F.col("pairs").isNotNull()).select("block", F.posexplode("pairs").alias("at", "pair")).select("block", "at", "pair.*")
-    totals = pairs.groupBy("a", "b").agg(F.sum("n").alias("count"))
+    pairs = (aligned.where(F.col("word_links").isNotNull()).select("block", F.posexplode("word_links.pairs").alias("at", "pair"))
+             .select(F.col("block").alias("of"), "at", "pair.*"))
+    totals = pairs.where("n > 0").groupBy("a", "b").agg(F.sum("n").alias("count"))
     # At most one row per id of the other vocabulary meets in a window.
-    totals = totals.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy("b")))
-    known = pairs.join(totals, ["a", "b"]).select(F.col("block").alias("of"), "at", "count", "best")
-    docs = aligned.drop("pairs")
-    out = StructType([field for field in docs.schema if field.name not in ("links", "block")]).add("n_best", "long").add("count_sum", "long")
-    return docs.groupBy("block").cogroup(known.groupBy("of")).applyInArrow(_count_links, out)
+    totals = totals.withColumn("best", (F.col("count") == F.max("count").over(Window.partitionBy("b"))).cast("long"))
+    known = pairs.join(totals, ["a", "b"]).select("of", "at", "count", "best")
+    out = StructType([field for field in aligned.schema if field.name not in ("words", "block", "word_links")])
+    return (aligned.groupBy("block").cogroup(known.groupBy("of"))
+            .applyInArrow(_count_links, out.add("n_best", "long").add("count_sum", "long")))
 
 
 def alignment_report(docs: DataFrame, tokenizers: tuple[bytes, bytes]) -> DataFrame:
@@ -238,5 +282,5 @@ def alignment_report(docs: DataFrame, tokenizers: tuple[bytes, bytes]) -> DataFr
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
     # Stored, since pairs are counted over the corpus before any document can be scored.
     aligned = align_documents(docs, tokenizers)
-    aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links", "n_links", "block", "pairs").write.parquet(path)
+    aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "words", "block", "word_links").write.parquet(path)
     return link_counts(spark.read.parquet(path))

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tessera.llm import token_alignment
 
-PARTS = [" ", "  ", "\n", "a", "é", "'s", "1", "中", "!", "the", "ing", "😀", "▁", "<s>", "</s>", "<|endoftext|>", "tokens", " of "]
+PARTS = [" ", "  ", "\n", "a", "é", "'s", "1", "中", "!", "the", "ing", "😀", "▁", "<s>", "</s>", "<|endoftext|>", "tokens", " of ", "\u2003", "\x1c", " x", "  y"]
 
 
 def plain(aligner, text):
     """(ids of a, ids of b) per group, and all links."""
-    (a,), (b,) = aligner.encode([text])
+    a, b = aligner.a.encode([text])[0], aligner.b.encode([text])[0]
+    if not text or any(b"".join(side.bytes[i] for i in ids) != (" " + text).encode() for side, ids in ((aligner.a, a), (aligner.b, b))):
+        a = b = []
     spans = []
     for ids, side in ((a, aligner.a), (b, aligner.b)):
         at = 0
@@ -46,7 +48,7 @@ def test_groups_of_made_up_tokens():
 
 def test_report_matches_a_plain_walk(spark, documents, aligner):
     rng = random.Random(2)
-    rows = [(i, "".join(rng.choices(PARTS, k=rng.randint(0, 20)))) for i in range(150)]
+    rows = [(i, "".join(rng.choices(PARTS, k=rng.randint(0, 20)))) for i in range(600)]
     rows += [(-1, None), (-2, ""), (None, "the the the"), (5, "the the the")]
     walked = [(i, plain(aligner, text or "")) for i, text in rows]
     report = token_alignment.alignment_report(documents(rows, links=F.lit(1), block=F.lit(2), pairs=F.lit(3)), token_alignment.read_tokenizers())
