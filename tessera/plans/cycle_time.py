@@ -163,15 +163,20 @@ def duedate_error(events: DataFrame, window: DataFrame) -> DataFrame:
                         F.when(has_end & (span != 0), rel.cast("int")).alias("rel_dd_err"))
 
 
-def select_issues(issues: DataFrame, team: str = TEAM, begin: dt.date = BEGIN, end: dt.date = END) -> DataFrame:
-    """A team's resolved, non-epic development issues resolved within [begin, end]."""
+def select_issues(issues: DataFrame, team: str | None = TEAM, begin: dt.date | None = BEGIN, end: dt.date | None = END) -> DataFrame:
+    """A team's resolved, non-epic development issues resolved within [begin, end].
+
+    Without a team, those of every team; without a bound, those with any readable resolution date.
+    """
     resolved = iso_wallclock("resolution_date")
+    day = F.to_date(resolved)
+    whose = F.col("team").isNotNull() if team is None else F.col("team") == F.lit(team)
+    inside = day.isNotNull() & F.lit(True if begin is None else day >= F.lit(begin)) & F.lit(True if end is None else day <= F.lit(end))
     # Copies of an issue are identical, so the filters may come first and reach the scan.
     return (distinct_issues(issues
             .filter((F.col("project") == "Development") & F.col("type").isNotNull() & (F.col("type") != "Epic")
-                    & (F.col("team") == F.lit(team)) & F.col("resolution").isNotNull()
-                    & ~F.col("resolution").isin(*EXCLUDED_RESOLUTIONS)
-                    & F.to_date(resolved).between(F.lit(begin), F.lit(end))))
+                    & whose & F.col("resolution").isNotNull()
+                    & ~F.col("resolution").isin(*EXCLUDED_RESOLUTIONS) & inside))
             .select("key", "title", "sp", "team", "resolution", resolved.alias("resolution_date")))
 
 

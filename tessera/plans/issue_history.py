@@ -105,7 +105,8 @@ def carryover(sprints: DataFrame, logs: DataFrame, issues: DataFrame) -> DataFra
              .select("key", "pos", iso_wallclock("c.created").alias("since"), F.col("c.to_sprint").alias("sprint")).where("since is not null"))
     later = Window.partitionBy("key").orderBy("pos").rowsBetween(1, Window.unboundedFollowing)
     stays = moves.withColumn("until", F.min("since").over(later)).where("sprint is not null").join(known, "key")
-    planned_at = sprints.select("sprint", F.col("start_date").cast("timestamp_ntz").alias("a"), F.col("end_date").cast("timestamp_ntz").alias("b"))
+    planned_at = sprints.select("sprint", F.col("start_date").cast("timestamp_ntz").alias("a"),
+                                F.date_add("end_date", 1).cast("timestamp_ntz").alias("b"))  # the last day counts
 
     def inside(moment: str):
         return (F.col("since") < F.col(moment)) & (F.col("until").isNull() | (F.col("until") >= F.col(moment)))

@@ -23,7 +23,7 @@ from tessera.functions.dates import date_key, week_from_jan1
 from tessera.operators.numbering import dense_ids, number_checkpointed
 from tessera.session import run_dir, shared_dir
 from tessera.sources.external import stamp, write_table
-from tessera.tables import read_table
+from tessera.tables import read_table, table_path
 
 STAR_TABLES = ("customers", "regions", "region_managers", "geo", "calendar", "shipping", "products", "sales", "returns")
 GEO_KEY = ("country", "city", "state", "region", "postal_code")
@@ -153,6 +153,27 @@ def fact_sales(repaired_lines: DataFrame, products: DataFrame, customers: DataFr
     return dense_ids(f, start=101).select(*FACT_COLUMNS)
 
 
+def numbered_fact(repaired_lines: DataFrame, dims: dict[str, DataFrame], start: int) -> DataFrame:
+    """The fact rows of the lines, with ids from ``start`` on and their order month.
+
+    The joined fact is range-partitioned on (order month, row id) and
+    checkpointed once: every write task then holds a contiguous slice (one
+    or two month folders, a heavy month spread over several tasks), and the
+    fixed partitions let ids come from partition offsets and positions
+    without scanning the lines again.
+    """
+    shared_dir(repaired_lines.sparkSession)
+    sizes = {"products": join_bytes(dims["products"], ["product_id", "name", "category", "subcategory", "segment"]),
+             "customers": join_bytes(dims["customers"], ["customer_id", "name"]),
+             "shipping": join_bytes(dims["shipping"], ["ship_mode"]),
+             "geo": join_bytes(dims["geo"], ["country", "city", "state", "region_id", "postal_code"])}
+    fact = fact_sales(repaired_lines, dims["products"], dims["customers"], dims["shipping"], dims["geo"], dims["regions"],
+                      sizes, numbered=False)
+    fact = (fact.withColumn(ORDER_MONTH, (F.col("order_date_id") / 100).cast("int"))
+            .repartitionByRange(ORDER_MONTH, "row_id").checkpoint(eager=True))
+    return number_checkpointed(fact, "id", start).select(*FACT_COLUMNS, ORDER_MONTH)
+
+
 def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     w = df.write.mode("overwrite")
     if partition_by:
@@ -186,20 +207,7 @@ def load_star(spark: SparkSession, lines: DataFrame, people: DataFrame, returned
     put("products", dim_products(repaired))
     # The fact is stored partitioned by order month (yyyymm), so a period
     # report reads only that month's files.
-    sizes = {"products": join_bytes(tables["products"], ["product_id", "name", "category", "subcategory", "segment"]),
-             "customers": join_bytes(tables["customers"], ["customer_id", "name"]),
-             "shipping": join_bytes(tables["shipping"], ["ship_mode"]),
-             "geo": join_bytes(tables["geo"], ["country", "city", "state", "region_id", "postal_code"])}
-    fact = fact_sales(repaired, tables["products"], tables["customers"], tables["shipping"], tables["geo"], tables["regions"],
-                      sizes, numbered=False)
-    # The joined fact is range-partitioned on (order month, row id) and
-    # checkpointed once: every write task then holds a contiguous slice (one
-    # or two month folders, a heavy month spread over several tasks), and the
-    # fixed partitions let ids come from partition offsets and positions
-    # without scanning the lines again.
-    fact = (fact.withColumn(ORDER_MONTH, (F.col("order_date_id") / 100).cast("int"))
-            .repartitionByRange(ORDER_MONTH, "row_id").checkpoint(eager=True))
-    fact = number_checkpointed(fact, "id", 101).select(*FACT_COLUMNS, ORDER_MONTH)
+    fact = numbered_fact(repaired, tables, 101)
     put("sales", fact, partition_by=ORDER_MONTH)
     put("returns", star_returns(returned))
     # Audits of the written star, stored beside it: places of the geo
@@ -215,11 +223,12 @@ def load_star(spark: SparkSession, lines: DataFrame, people: DataFrame, returned
 _STARS: dict = {}
 
 
-def _file_versions(*tables: DataFrame) -> list:
-    """Path, size and time of every file that the tables are read from."""
-    versions = [t.select(*[F.col(f"_metadata.file_{name}").cast("string").alias(name) for name in ("path", "size", "modification_time")])
-                .distinct().collect() for t in tables]
-    return sorted(tuple(r) for rows in versions for r in rows)
+def _version(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Change time, bytes and number of files of an input table, whatever its number of files."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    held = store.getContentSummary(place)
+    return store.getFileStatus(place).getModificationTime(), held.getLength(), held.getFileCount()
 
 
 def star_for_folder(spark: SparkSession, folder: str, reload: bool = False) -> dict:
@@ -227,10 +236,12 @@ def star_for_folder(spark: SparkSession, folder: str, reload: bool = False) -> d
 
     It is loaded anew if asked for, in a new session, and whenever an input file has changed.
     """
-    raw = [read_table(spark, folder, name) for name in ("order_lines", "people", "returned_orders")]
-    key, versions = (spark.sparkContext.applicationId, folder), _file_versions(*raw)
+    names = "order_lines", "people", "returned_orders"
+    key = spark.sparkContext.applicationId, folder
+    versions = [_version(spark, table_path(folder, name)) for name in names]
     if reload or key not in _STARS or _STARS[key]["_versions"] != versions:
         target = os.path.join(shared_dir(spark), "star-" + hashlib.sha1(folder.encode()).hexdigest()[:8])
+        raw = [read_table(spark, folder, name) for name in names]
         _STARS[key] = load_star(spark, *raw, target) | {"_versions": versions}
     return _STARS[key]
 

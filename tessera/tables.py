@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 RAW_TABLES = ("order_lines", "returned_orders", "people", "issues", "fire_calls", "contacts")
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet``; filters and projections reach the scan."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))

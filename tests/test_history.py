@@ -89,8 +89,18 @@ def test_carryover_matches_a_walk_through_the_logs(spark, request, which):
         return {k for k, m in moves.items() if k in known and [s for t, s in m if t < moment][-1:] == [sprint]}
 
     for r in carryover(sprints, logs, issues).collect():
-        start, end = (dt.datetime.combine(d, dt.time()) for d in (r.start_date, r.end_date))
+        start, end = (dt.datetime.combine(d, dt.time()) for d in (r.start_date, r.end_date + dt.timedelta(1)))
         at_end = members(r.sprint, end)
         left = {k for k in at_end if not (known[k].done and known[k].done < end)}
         assert (r.planned, r.at_end, r.done, r.carried) == (len(members(r.sprint, start)), len(at_end), len(at_end - left), len(left))
         assert r.carried_points == sum(known[k].sp or 0 for k in left) and r.carried_share == (len(left) / len(at_end) if at_end else None)
+
+
+def test_the_last_day_of_a_sprint_counts(spark):
+    log = "key string, changes array<struct<created:string,from_sprint:string,to_sprint:string>>"
+    logs = spark.createDataFrame([("a", [("2019-01-01T10:00:00.000+0000", None, "S")]), ("b", [("2019-01-14T10:00:00.000+0000", None, "S")]),
+                                  ("c", [("2019-01-15T00:00:00.000+0000", None, "S")])], log)
+    issues = spark.createDataFrame([("a", 2.0, "2019-01-14T10:00:00.000+0000"), ("b", 3.0, None), ("c", 5.0, None)],
+                                   "key string, sp double, resolution_date string")
+    sprints = spark.createDataFrame([("S", "T", dt.date(2019, 1, 1), dt.date(2019, 1, 14))], "sprint string, team string, start_date date, end_date date")
+    assert tuple(carryover(sprints, logs, issues).first())[4:] == (0, 2, 1, 1, 3.0, 0.5)
