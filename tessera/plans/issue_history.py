@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import iso_wallclock
+from tessera.operators.alignment import list_differences
 from tessera.plans.cycle_time import LOG_ORDER, change_events
 from tessera.tables import read_table
 
 NOT_SET = "not set"
+STANDARD_WORKFLOW = ("open", "development: in progress", "feedback", "closed")
 
 
 def state_on(issues: DataFrame, day: dt.date) -> DataFrame:
@@ -40,14 +43,19 @@ def issue_state_on_date(spark: SparkSession, folder: str, day: dt.date = dt.date
     return state_on(read_table(spark, folder, "issues"), day)
 
 
-def workflow_paths(issues: DataFrame) -> DataFrame:
-    """Distinct ways through the workflow: path, issues, share, revisited (statuses that are come back to)."""
+def issue_paths(issues: DataFrame) -> DataFrame:
+    """key and path: the statuses an issue went through, lower case, without those that follow themselves."""
     moves = (change_events(issues).where("field = 'status'").groupBy("key")
              .agg(F.sort_array(F.collect_list(F.struct(*LOG_ORDER, "from_value", "to_value"))).alias("moves")))
     steps = F.concat(F.array(F.col("moves")[0]["from_value"]), F.transform("moves", lambda m: m["to_value"]))
-    named = moves.select(F.transform(F.filter(steps, lambda s: s.isNotNull()), F.lower).alias("steps"))
+    named = moves.select("key", F.transform(F.filter(steps, lambda s: s.isNotNull()), F.lower).alias("steps"))
     path = F.filter("steps", lambda s, i: (i == 0) | (s != F.get("steps", i - 1)))
-    paths = named.select(path.alias("path")).where(F.size("path") > 0).groupBy("path").agg(F.count("*").alias("issues"))
+    return named.select("key", path.alias("path")).where(F.size("path") > 0)
+
+
+def workflow_paths(issues: DataFrame) -> DataFrame:
+    """Distinct ways through the workflow: path, issues, share, revisited (statuses that are come back to)."""
+    paths = issue_paths(issues).groupBy("path").agg(F.count("*").alias("issues"))
     total = paths.agg(F.sum("issues")).first()[0] or 0
     again = F.filter(F.array_distinct("path"), lambda s: F.size(F.filter("path", lambda p: p == s)) > 1)
     return paths.select("path", "issues", (F.col("issues") / F.lit(total)).alias("share"), again.alias("revisited"))
@@ -58,6 +66,18 @@ def issue_workflow_paths(spark: SparkSession, folder: str) -> DataFrame:
     return workflow_paths(read_table(spark, folder, "issues"))
 
 
+def workflow_conformance(issues: DataFrame, standard: Sequence[str] = STANDARD_WORKFLOW) -> DataFrame:
+    """key, deviations, skipped, added: how the way of each resolved issue departs from the standard one."""
+    resolved = issues.where("resolution is not null").select("key").distinct()
+    compared = issue_paths(issues).join(resolved, "key", "left_semi").select("key", list_differences(standard, F.col("path")).alias("d"))
+    return compared.select("key", (F.size("d.skipped") + F.size("d.added")).alias("deviations"), "d.skipped", "d.added")
+
+
+def issue_workflow_conformance(spark: SparkSession, folder: str) -> DataFrame:
+    """Steps of the standard workflow that each resolved issue skipped, and steps that it added."""
+    return workflow_conformance(read_table(spark, folder, "issues"))
+
+
 def cumulative_flow(issues: DataFrame) -> DataFrame:
     """team, day, status, issues: how many of a team's issues stood in each status at the end of every day.
 
