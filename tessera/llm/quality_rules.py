@@ -1,29 +1,39 @@
 """Line-first cleaning of documents.
 
-Every line is judged on its own by three rules: punctuation, navigation and
-boilerplate. Lines that fail are taken out. A document is then rejected if the
+Every line is judged by three rules: punctuation, navigation and
+boilerplate. A sentence that is wrapped over several lines counts as one. Lines that fail are taken out. A document is then rejected if the
 failed lines held too much of its text. Two rules for whole documents come
 first: a minimum number of words, and a limit on text that repeats itself.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import regex
 from pyspark.sql import DataFrame
 
 from tessera.llm.rows import measure_texts, rewrite_texts
 
 SYMBOLS = "#*$%&|<>"
-#: A line of prose holds at least one of these.
-SENTENCE_MARK = re.compile("[.!?:;…。！？]")
-#: Wording of legal notices, site furniture and placeholders, lower case.
-BOILERPLATE = ("all rights reserved", "licensed under", "copyright ©", "(c) copyright", "terms of use",
-               "terms of service", "privacy policy", "cookie policy", "uses cookies", "enable javascript",
-               "sign up for our newsletter", "click here to", "lorem ipsum")
+#: What ends or parts sentences, in any script. A paragraph of prose holds at least one.
+SENTENCE_MARK = regex.compile(r"[\p{Sentence_Terminal}:;…]")
+#: Signs of legal notices and contact lines in any language: a claim with its year or owner, a licence, an address.
+NOTICE = re.compile(r"[©®]|\(c\) *\d{4}|\bcc[ -](?:by|0)\b", re.IGNORECASE)
+ADDRESS = re.compile(r"(?:https?://|www\.)\S+|\S+@\S+\.\w+", re.IGNORECASE)
+#: Wording of notices, site furniture and placeholders by language, lower case. More languages may be given.
+BOILERPLATE = {
+    "en": ("all rights reserved", "licensed under", "terms of use", "terms of service", "privacy policy", "cookie policy",
+           "uses cookies", "enable javascript", "sign up for our newsletter", "click here to"),
+    "de": ("alle rechte vorbehalten", "lizenziert unter", "nutzungsbedingungen", "datenschutzerklärung", "verwendet cookies"),
+    "fr": ("tous droits réservés", "sous licence", "conditions d'utilisation", "politique de confidentialité", "utilise des cookies"),
+    "es": ("todos los derechos reservados", "bajo licencia", "condiciones de uso", "política de privacidad", "utiliza cookies"),
+    "la": ("lorem ipsum",),
+}
 SHOUT = re.compile(r"[!?]{2,}")
 SEPARATOR = re.compile(r"\s[|»>•·/]+(?=\s|$)")
 BLANKS = " \t\n\v\f\r"
@@ -40,6 +50,11 @@ class Rules:
     min_prose_words: int = 8
     #: Highest share of symbols, repeated marks or separators per word of a line.
     max_marks_per_word: float = 0.25
+    #: Longest line, in characters, that may have been wrapped.
+    max_wrap: int = 120
+    #: A notice has no more words than this.
+    max_notice_words: int = 30
+    phrases: tuple[str, ...] = tuple(phrase for known in BOILERPLATE.values() for phrase in known)
     #: Highest share of a document's word characters that may go with failed lines.
     max_lost: float = 0.3
 
@@ -47,18 +62,45 @@ class Rules:
 RULES = Rules()
 
 
-def line_fault(line: str, rules: Rules = RULES) -> str | None:
-    """The rule that a line fails ("punctuation", "navigation", "boilerplate"), or None."""
+def _fault(line: str, rules: Rules) -> str | None:
     words = len(line.encode("utf-8", "replace").split())
     if not words:
         return None
     if len(SEPARATOR.findall(line)) > rules.max_marks_per_word * words:
         return "navigation"
-    marks = sum(map(line.count, SYMBOLS)) + len(SHOUT.findall(line))
-    if marks > rules.max_marks_per_word * words or words >= rules.min_prose_words and not SENTENCE_MARK.search(line):
+    if sum(map(line.count, SYMBOLS)) + len(SHOUT.findall(line)) > rules.max_marks_per_word * words:
         return "punctuation"
-    low = line.lower()
-    return "boilerplate" if any(phrase in low for phrase in BOILERPLATE) else None
+    if words <= rules.max_notice_words:
+        low, addresses = line.lower(), len(ADDRESS.findall(line))
+        if NOTICE.search(line) or any(phrase in low for phrase in rules.phrases) or addresses and 4 * addresses >= words:
+            return "boilerplate"
+    return "unfinished" if words >= rules.min_prose_words and not SENTENCE_MARK.search(line) else None
+
+
+def line_faults(lines: list[str], rules: Rules = RULES) -> list[str | None]:
+    """The rule that each line fails ("punctuation", "navigation", "boilerplate"), or None.
+
+    Prose may be wrapped, so a line without any sentence mark is judged with the lines that it runs on
+    into: those whose first word had no more room on the line before.
+    """
+    faults = [_fault(line, rules) for line in lines]
+    if "unfinished" not in faults:
+        return faults
+    stop = 0
+    for filled, block in itertools.groupby(lines, key=lambda line: bool(line.strip())):
+        start, stop = stop, stop + len(list(block))
+        if not filled or "unfinished" not in faults[start:stop]:
+            continue
+        width = max(map(len, lines[start:stop]))
+        first = start  # of the lines that run on into each other
+        for i in range(start, stop):
+            if (i + 1 < stop and width <= rules.max_wrap and not SENTENCE_MARK.match(lines[i].rstrip()[-1])
+                    and len(lines[i]) + 1 + len(lines[i + 1].split(None, 1)[0]) > width):
+                continue
+            ends = any(map(SENTENCE_MARK.search, lines[first:i + 1]))
+            faults[first:i + 1] = [(None if ends else "punctuation") if fault == "unfinished" else fault for fault in faults[first:i + 1]]
+            first = i + 1
+    return faults
 
 
 def repeated_words(words: list) -> int:
@@ -80,12 +122,13 @@ def judge(text: str, rules: Rules = RULES) -> tuple:
     words = text.encode("utf-8", "replace").split()  # splits bytes at ASCII white space only
     word_chars = len(text) - sum(map(text.count, BLANKS))
     seen, n_dup, kept, lost = set(), 0, [], 0
-    for line in text.split("\n"):
+    lines = text.split("\n")
+    for line, fault in zip(lines, line_faults(lines, rules)):
         size = len(line) - sum(map(line.count, BLANKS))
         if size:
             n_dup += line in seen
             seen.add(line)
-            if line_fault(line, rules):
+            if fault:
                 lost += size
                 continue
         kept.append(line)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import pytest
 
@@ -28,14 +29,37 @@ def test_quality_figures_match_a_plain_count():
         assert found[:5] == (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), dup, len(inside))
 
 
+def fault(line):
+    return quality_rules.line_faults([line])[0]
+
+
 def test_lines_fail_by_their_rule():
     prose = "The river was high that spring, and the ferry did not run."
-    assert quality_rules.line_fault(prose) is None
-    assert quality_rules.line_fault("Chapter two") is None
-    assert quality_rules.line_fault("home | news | sport | weather | contact |") == "navigation"
-    assert quality_rules.line_fault("BUY!! NOW!! CHEAP!! WATCHES!!") == "punctuation"
-    assert quality_rules.line_fault("one two three four five six seven eight nine") == "punctuation"
-    assert quality_rules.line_fault("This text is licensed under some terms.") == "boilerplate"
+    assert fault(prose) is None
+    assert fault("Chapter two") is None
+    assert fault("home | news | sport | weather | contact |") == "navigation"
+    assert fault("BUY!! NOW!! CHEAP!! WATCHES!!") == "punctuation"
+    assert fault("one two three four five six seven eight nine") == "punctuation"
+    for notice in ("This text is licensed under some terms.", "© 2019 Muster GmbH", "Alle Rechte vorbehalten.", "CC BY-SA 4.0",
+                   "Escríbanos: info@example.org o www.example.org/contacto"):
+        assert fault(notice) == "boilerplate", notice
+
+
+def test_wrapped_prose_and_other_scripts_stay():
+    rng = random.Random(9)
+    sentence = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(1, 9))) for _ in range(40)) + "."
+    prose = " ".join(sentence() for _ in range(8))
+    for width in (40, 70, 100):
+        wrapped = textwrap.fill(prose, width)
+        assert quality_rules.judge(wrapped)[6:] == (True, 0, wrapped)
+    hindi, greek = "नदी उस साल बहुत ऊँची थी और नाव कई दिनों तक नहीं चली।", "Γιατί το ποτάμι ήταν τόσο ψηλά εκείνη την άνοιξη στο χωριό;"
+    assert quality_rules.line_faults([hindi, greek]) == [None, None]
+
+
+def test_lists_among_prose_still_go():
+    prose = "\n".join(f"Line{i} tells a{i} new b{i} thing c{i} today, and that took quite a while d{i} to write." for i in range(20))
+    junk = "cheap watches bags shoes rings phones cars boats"
+    assert quality_rules.judge(prose + "\n" + junk + "\n" + prose.replace("tells", "said"))[7] == len(junk.replace(" ", ""))
 
 
 def test_a_document_goes_when_its_lines_held_too_much():
