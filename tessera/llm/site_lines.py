@@ -3,7 +3,8 @@
 Pages are grouped by host. The number of pages with a line, divided by the
 number of pages of the host, tells navigation and notices from content: lines above a
 ratio go, from every page. Pages with the same lines count as one, so that copies
-of a page don't turn its content into boilerplate. Each page counts a line once, so
+of a page don't turn its content into boilerplate. A line must also be on three pages or more,
+since on a host of few pages every line is above any ratio. Each page counts a line once, so
 the counts are summed before any shuffle and a very common line or host is no hot
 spot. A host's list of such lines is short by itself: it holds at most as many lines
 as an average page has, divided by the ratio.
@@ -11,8 +12,12 @@ as an average page has, divided by the ratio.
 
 from __future__ import annotations
 
+import html
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tessera.session import run_dir
 
@@ -21,10 +26,19 @@ RATIO = 0.05
 #: And it must be on this many pages, so that hosts with few pages keep theirs.
 MIN_PAGES = 3
 
-UNSEEN = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->"
-INLINE = r"(?i)</?(a|abbr|b|code|em|i|small|span|strong|sub|sup|u)\b[^>]*>"
-ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&middot;": "·", "&copy;": "©",
-            "&amp;": "&"}
+#: What is never closed takes the rest of the page, as in a browser, so no pattern reads a page again and again.
+UNSEEN = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+INLINE = r"(?i)</?(?:a|abbr|b|code|em|i|small|span|strong|sub|sup|u)\b[^>]*+(?:>|\z)"
+#: Any other tag parts lines.
+TAG = r"<(?=[A-Za-z/!?])[^>]*+(?:>|\z)"
+#: Stands for such a tag until the white space around it is gone.
+BREAK = "\0"
+
+
+@F.pandas_udf(StringType())
+def decode_entities(texts: pd.Series) -> pd.Series:
+    """Characters for entities such as ``&amp;`` and ``&#8217;``."""
+    return texts.map(html.unescape, na_action="ignore")
 
 
 def host_of(url: Column) -> Column:
@@ -32,13 +46,11 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
 
 
-def visible_text(html: Column) -> Column:
-    """The text of an HTML page, one line for each block."""
-    text = F.regexp_replace(F.regexp_replace(html, UNSEEN, ""), INLINE, "")
-    text = F.regexp_replace(text, r"\s*(<[^>]*>\s*)+", "\n")
-    for name, char in ENTITIES.items():
-        text = F.replace(text, F.lit(name), F.lit(char))
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+def visible_text(page: Column) -> Column:
+    """The text of an HTML page, one line for each block. Every step takes time in proportion to the page."""
+    text = F.regexp_replace(F.regexp_replace(page, UNSEEN, ""), INLINE, "")
+    text = F.regexp_replace(F.regexp_replace(text, TAG, BREAK), rf"(?<!\s)\s*+{BREAK}[\s{BREAK}]*+", "\n")
+    return F.btrim(F.translate(decode_entities(text), "\u00a0", " "), F.lit(" \t\n\v\f\r"))
 
 
 def _key(line: Column) -> Column:

@@ -170,6 +170,16 @@ def test_page_text(spark):
         (1, "news.example.org", "Home\nFish & chips\n<tag>", 0), (2, "", None, 0)]
 
 
+def test_page_text_of_long_runs(spark):
+    n = 100_000
+    pages = {"tags": "one" + "<td> </td>\n" * n + "two", "open": "1 < 2" + "<b" * n, "comments": "three<!-- " + "<!--<script>" * n, "blank": "one" + " " * n + "two<p>", "bare": "<" * n,
+             "entities": "It&#8217;s&nbsp;&hellip;<br>&#x41;&amp;lt;"}
+    frame = spark.createDataFrame([(i, None, page) for i, page in enumerate(pages.values())], "page_id long, url string, html string")
+    found = dict(zip(pages, (r["text"] for r in site_lines.clean_pages(frame).orderBy("page_id").collect())))
+    assert found == {"tags": "one\ntwo", "open": "1 < 2", "comments": "three", "blank": "one" + " " * n + "two", "bare": "<" * n, "entities": "It’s …\nA&lt;"}
+    assert site_lines.clean_pages(frame.limit(0)).collect() == []
+
+
 def test_conversations_read_back(spark):
     # Made-up turns, some of which look like the template.
     turns = [(1, 0, "user", "hi"), (1, 1, "assistant", "\\### x: </turn>"), (1, 2, "assistant", None), (2, 0, None, "a"),
