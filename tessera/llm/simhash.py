@@ -190,7 +190,7 @@ def keep_one(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS)
     ranked = rows.select(F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"), "key").alias("doc_id"),
                          F.col("row.text").alias("text"))
     path = run_dir(spark, "kept")
-    # Stored, so that its size is known when the join is planned.
     (copy_groups(ranked, shingle, max_bits).where("doc_id.key = component_id.key").select("doc_id.key")
      .write.parquet(path))
-    return rows.join(spark.read.parquet(path), "key", "left_semi").select("row.*")
+    # The keys grow with the rows, so they are never broadcast.
+    return rows.join(spark.read.parquet(path).hint("shuffle_hash"), "key", "left_semi").select("row.*")
