@@ -10,7 +10,8 @@ from tessera.tables import read_table
 
 #: The types that a column may have, most specific first, with the values that they take. A number
 #: with a needless leading zero is text, as postal codes are.
-TYPE_PATTERNS = {"bigint": r"^-?(0|[1-9][0-9]{0,17})\z", "double": r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?\z", "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"}
+TYPE_PATTERNS = {"bigint": r"^-?(0|[1-9][0-9]*)\z", "double": r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?\z", "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"}
+EXACT = "decimal(38,18)"
 
 
 def discover_types(texts: DataFrame) -> list[tuple[str, str, int, int]]:
@@ -22,7 +23,12 @@ def discover_types(texts: DataFrame) -> list[tuple[str, str, int, int]]:
         checks.append(F.count_if(value.isNull() | (value == "")).alias(f"missing{i}"))
         for kind, pattern in TYPE_PATTERNS.items():
             fits = value.rlike(pattern)
-            if kind == "date":
+            if kind == "bigint":
+                fits = fits & value.try_cast(kind).isNotNull()
+            elif kind == "double":
+                # A number with more digits than a double holds would be changed, so it stays text.
+                fits = fits & (value.try_cast(kind).try_cast(EXACT) == value.try_cast(EXACT))
+            else:
                 fits = fits & F.try_to_date(value, "yyyy-MM-dd").isNotNull()
             checks.append(F.count_if((value != "") & ~F.coalesce(fits, F.lit(False))).alias(f"{kind}{i}"))
     row = texts.agg(*checks).first()

@@ -25,6 +25,17 @@ def test_types_come_from_all_values(spark, tmp_path):
     assert {(r.id, r.zip, r.price, r.note) for r in typed.collect()} == {(1, "05401", 1.5, 'a, "b"\nc'), (-20, "12345", 2.0, None), (3, None, 0.25, "plain")}
 
 
+def test_long_numbers_keep_their_digits(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("""long,longer,fine,coarse
+1234567890123456789,12345678901234567890,1.25,0.12345678901234567
+-9223372036854775808,1,-100000.0001,2.5
+""")
+    got = load_undeclared_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "out")).collect()
+    assert [r["data_type"] for r in got] == ["bigint", "string", "double", "string"]
+    assert {tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect()} == {
+        (1234567890123456789, "12345678901234567890", 1.25, "0.12345678901234567"), (-2**63, "1", -100000.0001, "2.5")}
+
+
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_profiles_match_pandas(spark, request, which):
     folder = request.getfixturevalue(which)
