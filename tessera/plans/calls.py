@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.dates import DISPATCH_TIME_PATTERN, parse_date, parse_date_mixed, parse_wallclock
 from tessera.operators.ordering import backfill_next, top_k
 from tessera.operators.profiling import cardinality, info
+from tessera.operators.frequent import frequent_values
 from tessera.operators.stats import describe, histogram, iqr_outliers, kde_1d
 from tessera.tables import read_table
 
@@ -127,6 +128,18 @@ def calls_delay_quantiles_approx(spark: SparkSession, folder: str, accuracy: int
                     F.col("q")[2].cast("float").alias("p99"))
 
 
+def calls_frequent_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Values that at least a hundredth of the call records hold, for every column."""
+    return frequent_values(_calls(spark, folder))
+
+
+CALLS_FREQUENT_VALUES_SQL = """
+WITH cells AS (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM fire_calls) ON COLUMNS(*) INTO NAME column_name VALUE v)
+SELECT column_name, CASE WHEN column_name = 'Delay' THEN regexp_replace(v, '\\.0$', '') ELSE v END AS value, count(*) AS rows
+FROM cells GROUP BY 1, 2 HAVING count(*) >= 0.01 * (SELECT count(*) FROM fire_calls)
+"""
+
+
 def call_type_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency of each non-null call type, most frequent first."""
     return (_calls(spark, folder).filter(F.col("CallType").isNotNull()).groupBy("CallType")
