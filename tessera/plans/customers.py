@@ -55,23 +55,30 @@ def amount(value: Column) -> Column:
     return F.round(value, 2).cast("decimal(38,2)").cast("string")
 
 
-def customer_statements(spark: SparkSession, folder: str, year: int = 2019, month: int = 11) -> DataFrame:
-    """Each customer's statement for a month as ready-to-send text.
+def monthly_statements(lines: DataFrame) -> DataFrame:
+    """customer_id, customer_name, month, orders and ``texts``, the text lines of the customer's statement for the month.
 
-    Lines are first summed per order, so a customer's group holds one row per order.
+    Order lines are first summed per order, so a customer's group holds one row per order.
     """
-    first = dt.date(year, month, 1)
-    lines = (_lines(spark, folder).where((F.col("order_date") >= F.lit(first)) & (F.col("order_date") < F.add_months(F.lit(first), 1)))
-             .select("row_id", "customer_id", "customer_name", "order_date", "order_id", "sales").dropDuplicates(["row_id"]))
-    orders = (lines.groupBy("customer_id", "customer_name", "order_date", "order_id")
+    once = (lines.select("row_id", "customer_id", "customer_name", "order_date", "order_id", "sales").dropDuplicates(["row_id"])
+            .where("order_date is not null"))
+    orders = (once.groupBy("customer_id", "customer_name", "order_date", "order_id")
               .agg(F.count("*").alias("n"), F.sum("sales").alias("sales")))
     text = F.format_string("%s %s: %d item(s), %s", F.col("order_date").cast("string"), F.col("order_id"), F.col("n"), amount(F.col("sales")))
-    per = orders.groupBy("customer_id", "customer_name").agg(
+    per = orders.groupBy("customer_id", "customer_name", F.date_format("order_date", "yyyy-MM").alias("month")).agg(
         F.count_distinct("order_id").alias("orders"), F.sum("sales").alias("total"),
-        F.sort_array(F.collect_list(F.struct("order_date", "order_id", text.alias("text")))).alias("texts"))
-    head = F.concat(F.lit("Statement for "), title_case(F.col("customer_name")), F.lit(f", {year}-{month:02d}"))
-    parts = F.concat(F.array(head), F.transform("texts", lambda t: t["text"]), F.array(F.concat(F.lit("Total: "), amount(F.col("total")))))
-    return per.select("customer_id", "customer_name", "orders", F.array_join(parts, "\n").alias("statement"))
+        F.sort_array(F.collect_list(F.struct("order_date", "order_id", text.alias("text")))).alias("entries"))
+    head = F.concat(F.lit("Statement for "), title_case(F.col("customer_name")), F.lit(", "), F.col("month"))
+    texts = F.concat(F.array(head), F.transform("entries", lambda t: t["text"]), F.array(F.concat(F.lit("Total: "), amount(F.col("total")))))
+    return per.select("customer_id", "customer_name", "month", "orders", texts.alias("texts"))
+
+
+def customer_statements(spark: SparkSession, folder: str, year: int = 2019, month: int = 11) -> DataFrame:
+    """Each customer's statement for a month as ready-to-send text."""
+    first = dt.date(year, month, 1)
+    inside = (F.col("order_date") >= F.lit(first)) & (F.col("order_date") < F.add_months(F.lit(first), 1))
+    return monthly_statements(_lines(spark, folder).where(inside)).select(
+        "customer_id", "customer_name", "orders", F.array_join("texts", "\n").alias("statement"))
 
 
 def assortment_change(spark: SparkSession, folder: str, before: int = 2018, after: int = 2019) -> DataFrame:
