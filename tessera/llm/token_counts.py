@@ -1,10 +1,9 @@
-"""Token counts of whole texts from a transducer compiled out of a tokenizer.
+"""Token counts of whole texts from a transducer compiled out of a tokenizer's vocabulary.
 
-No piece of the vocabulary goes on past the end of a word, so a tokenizer for
-such pieces is a finite-state machine over words: after every word it is back in its
-start state. The transducer holds one transition for each word it has met,
-annotated with the number of tokens that the word emits. Reading a text then
-only adds up annotations.
+The transducer reads characters, and its transitions are annotated with the change in the number
+of tokens. No piece of the vocabulary goes on past the end of a word, so after every word
+the transducer is back in its start state, and the changes along a word sum up to one number. Words
+that recur are remembered with it.
 
 Texts are read in chunks that may be cut anywhere. What a chunk does to the
 machine is a small map: the open text at its head, the tokens emitted by its
@@ -23,24 +22,40 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.bpe_machine import Machine
 from tessera.llm.rows import measure_texts
 
 CHUNK_CHARS = 1 << 16
-#: Transitions that a worker keeps; after that it starts anew.
+#: Words that a worker keeps; after that it starts anew.
 REMEMBERED = 600_000
+#: The tokenizer's sign for a space.
+SPACE = "▁"
 #: A word with the spaces before it, or spaces at the end.
 WORD = re.compile(" *[^ ]+| +")
 
 
+def compile_model(model: bytes) -> Machine:
+    """The machine of a byte-pair model whose pieces stay within words. Characters without a piece are tokens for each byte."""
+    tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
+    ids = range(tokenizer.get_piece_size())
+    scores = {tokenizer.id_to_piece(i): tokenizer.get_score(i) for i in ids
+              if not (tokenizer.is_byte(i) or tokenizer.is_control(i) or tokenizer.is_unknown(i) or tokenizer.is_unused(i))}
+    if any(SPACE in piece.lstrip(SPACE) for piece in scores):
+        raise ValueError("a piece of this model goes past the end of a word")
+    if not any(map(tokenizer.is_byte, ids)) or any(score % 1 for score in scores.values()):
+        raise ValueError("only byte-pair models with a token for every byte can be compiled")
+    return Machine(scores, lambda char: len(char.encode("utf-8", "replace")))
+
+
 class Transitions(dict):
-    """Word without the space before it -> tokens emitted; compiled when a word is first met."""
+    """Word without the space before it -> tokens emitted; summed up when a word is first met."""
 
     def __init__(self, model: bytes):
         super().__init__()
-        self.tokenizer = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.machine = compile_model(model)
 
     def __missing__(self, word: str) -> int:
-        count = len(self.tokenizer.encode(word)) if word else 1  # a lone space is a token
+        count = self.machine.count((" " + word).replace(" ", SPACE))
         if len(word) < 100:
             self[word] = count
         return count
@@ -90,7 +105,7 @@ class CountTransducer:
             return 0
         if len(self.emitted) > REMEMBERED:
             self.emitted.clear()
-        text = text.replace("▁", " ")  # the tokenizer's own sign for a space
+        text = text.replace(SPACE, " ")
         maps = [self.map_of(text[i:i + CHUNK_CHARS]) for i in range(0, len(text), CHUNK_CHARS)]
         while len(maps) > 1:
             pairs = [self.compose(a, b) for a, b in zip(maps[::2], maps[1::2])]
