@@ -8,7 +8,7 @@ give one probability. Training and scoring are plain numpy.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,19 +24,22 @@ BLOCK = 64
 #: Stands for places after the end of a short text.
 PADDING = 256
 
-#: Most labelled documents of each class that a model is fitted on, and most chunks of each.
-SAMPLE, SAMPLE_CHUNKS = 600, 6
-#: Updates from BATCH documents each, and their size.
-UPDATES, BATCH, RATE = 300, 48, 0.01
+#: Most labelled documents of each class that a model is fitted on.
+SAMPLE = 600
+#: Updates from BATCH documents each, and their size. Every time a document takes part, up to DRAWN of its chunks are drawn anew.
+UPDATES, BATCH, RATE, DRAWN = 300, 48, 0.01, 6
 
 
-def chunks_of(raw: bytes) -> np.ndarray:
-    """Overlapping chunks that cover the whole text; the last one ends where the text does."""
+def chunks_of(raw: bytes, draw: Callable[[int], np.ndarray] | None = None) -> np.ndarray:
+    """Overlapping chunks that cover the whole text; the last one ends where the text does.
+
+    ``draw`` may choose some of them by their number.
+    """
     data = np.frombuffer(raw, np.uint8).astype(np.int16)
     if len(data) <= CHUNK:
         return np.r_[data, np.full(CHUNK - len(data), PADDING, np.int16)][None]
     starts = np.r_[np.arange(0, len(data) - CHUNK, STEP), len(data) - CHUNK]
-    return np.lib.stride_tricks.sliding_window_view(data, CHUNK)[starts]
+    return np.lib.stride_tricks.sliding_window_view(data, CHUNK)[starts if draw is None else starts[draw(len(starts))]]
 
 
 class ByteNetwork:
@@ -95,18 +98,20 @@ class ByteNetwork:
                 "out": features.T @ miss, "bias": miss.sum(keepdims=True)}
 
     def fit(self, texts: list[str], labels: list[int], share: float, seed: int = 1) -> "ByteNetwork":
-        """Learn from labelled texts; both classes weigh the same, then ``share`` of good texts sets the level."""
+        """Learn from labelled texts, each of them whole in the course of the updates.
+
+        Both classes weigh the same; then ``share`` of good texts sets the level.
+        """
         rng, labels = np.random.default_rng(seed), np.array(labels, np.float32)
         if len(set(labels.tolist())) < 2:
             return self
-        chunks = [c if len(c) <= SAMPLE_CHUNKS else c[np.linspace(0, len(c) - 1, SAMPLE_CHUNKS).astype(int)]
-                  for c in (chunks_of(text.encode("utf-8", "replace")) for text in texts)]
+        raws = [text.encode("utf-8", "replace") for text in texts]
         importance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
         mean, spread = ({name: np.zeros_like(w) for name, w in self.weights.items()} for _ in range(2))
         for step in range(1, UPDATES + 1):
             batch = rng.choice(len(labels), min(BATCH, len(labels)), replace=False)
-            found = self._gradients(np.concatenate([chunks[i] for i in batch]), np.array([len(chunks[i]) for i in batch]),
-                                    labels[batch], importance[batch])
+            chunks = [chunks_of(raws[i], lambda n: rng.permutation(n)[:DRAWN]) for i in batch]
+            found = self._gradients(np.concatenate(chunks), np.array([len(c) for c in chunks]), labels[batch], importance[batch])
             for name, g in found.items():
                 mean[name] = 0.9 * mean[name] + 0.1 * g
                 spread[name] = 0.99 * spread[name] + 0.01 * g * g

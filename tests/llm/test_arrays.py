@@ -57,3 +57,16 @@ def test_chunks_cover_the_whole_text():
         seen = b"".join(bytes(c[c < 256].astype(np.uint8)) for c in chunks[:1])
         assert raw.startswith(seen) and bytes(chunks[-1][chunks[-1] < 256].astype(np.uint8)) == raw[-512:]
         assert len(chunks) == 1 or byte_cnn.STEP * (len(chunks) - 1) + 512 >= size
+
+
+def test_training_sees_all_chunks_of_a_long_text():
+    seen, gradients = set(), byte_cnn.ByteNetwork._gradients
+
+    class Watching(byte_cnn.ByteNetwork):
+        def _gradients(self, chunks, *more):
+            seen.update(bytes(chunk.astype(np.uint8)) for chunk in chunks)
+            return gradients(self, chunks, *more)
+
+    text = " ".join(map(str, range(4000)))
+    Watching().fit([text, "bad"], [1, 0], 0.5)
+    assert {bytes(chunk.astype(np.uint8)) for chunk in byte_cnn.chunks_of(text.encode())} <= seen

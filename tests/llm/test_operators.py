@@ -76,6 +76,19 @@ def test_repeated_bytes_match_brute_force(odd, rows, monkeypatch):
     assert by_id(repeated_text.remove_repeats(odd), *names) == sorted(want, key=repr)
 
 
+def test_planted_passages_go_and_clean_documents_stay(documents):
+    planted = [passage(100 + i, 90) for i in range(12)]
+    assert min(map(len, planted)) >= 400
+    own = {i: passage(200 + i, 120) for i in range(80)}
+    rows = [(i, text if i >= 40 else f"{text} {planted[i % 12]} {passage(300 + i, 30)}") for i, text in own.items()]
+    found = {r["doc_id"]: r for r in repeated_text.remove_repeats(documents(rows)).collect()}
+    for i, text in rows:
+        gone = found[i]["n_removed"]
+        # A passage goes whole, with the letter or two that happen to follow or precede it elsewhere too.
+        assert (gone == 0) if i >= 40 else len(planted[i % 12]) <= gone <= len(planted[i % 12]) + 8, (i, gone)
+        assert i >= 40 or planted[i % 12] not in found[i]["kept"].decode()
+
+
 def test_near_duplicates_match_all_pairs(documents):
     rng, rows = random.Random(8), [(0, None), (1, ""), (2, "one two")]
     for i in range(3, 90):
