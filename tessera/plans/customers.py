@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.quantiles import ranked_values
+from tessera.session import shared_dir
 from tessera.tables import read_table
 
 
@@ -81,6 +83,44 @@ def customer_statements(spark: SparkSession, folder: str, year: int = 2019, mont
         "customer_id", "customer_name", "orders", F.array_join("texts", "\n").alias("statement"))
 
 
+def value_scores(lines: DataFrame, day: dt.date) -> DataFrame:
+    """Every customer's days since the last order, orders and sales up to ``day``, each with a score from 1 to 5.
+
+    A score is 1 plus the whole part of five times the share of customers who are strictly worse.
+    All three measures are ranked in one distributed sort of their distinct values.
+    """
+    known = lines.where((F.col("order_date") <= F.lit(day)) & F.col("customer_id").isNotNull()).dropDuplicates(["row_id"])
+    shared_dir(lines.sparkSession)
+    customers = known.groupBy("customer_id").agg(
+        F.datediff(F.lit(day), F.max("order_date")).alias("days_since"), F.count_distinct("order_id").alias("orders"),
+        F.sum("sales").cast("decimal(28,4)").alias("sales")).checkpoint()
+    n = customers.count()
+    # Higher is better in each; the numbers keep the measures apart in the common ranking.
+    measures = {"recency_score": -F.col("days_since"), "frequency_score": F.col("orders"), "sales_score": F.col("sales")}
+    long = customers.select("customer_id", F.posexplode(F.array(*(m.cast("double") for m in measures.values()))).alias("measure", "value"))
+    worse = F.col("__start") - F.col("measure") * n
+    scores = ranked_values(long, "value", ["measure"]).select("measure", F.col("__v").alias("value"), (1 + F.floor(5 * worse / F.lit(n))).cast("int").alias("score"))
+    wide = long.join(scores, ["measure", "value"]).groupBy("customer_id").agg(
+        *(F.max(F.when(F.col("measure") == i, F.col("score"))).alias(name) for i, name in enumerate(measures)))
+    return customers.join(wide, "customer_id").select("customer_id", "days_since", "orders", "sales", *measures)
+
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of all customers at the end of 2019, to pick customers for a campaign."""
+    return value_scores(_lines(spark, folder), dt.date(2019, 12, 31))
+
+
+CUSTOMER_VALUE_SCORES_SQL = """
+WITH c AS (SELECT customer_id, datediff('day', max(order_date), DATE '2019-12-31')::INT AS days_since, count(DISTINCT order_id) AS orders,
+                  sum(sales) AS sales
+           FROM (SELECT DISTINCT ON (row_id) * FROM order_lines) WHERE order_date <= DATE '2019-12-31' AND customer_id IS NOT NULL GROUP BY 1)
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY days_since DESC) - 1) // count(*) OVER ())::INT AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER ())::INT AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY sales) - 1) // count(*) OVER ())::INT AS sales_score
+FROM c
+"""
+
+
 def assortment_change(spark: SparkSession, folder: str, before: int = 2018, after: int = 2019) -> DataFrame:
     """Products new, dropped or kept between two years, with both years' figures side by side."""
     def year(n: int) -> DataFrame:

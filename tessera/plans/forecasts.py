@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections import Counter
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +17,61 @@ from tessera.tables import read_table
 POINT = 1_000_000
 
 
+#: Weeks of a team's past that stand for its coming ones, and the confidence wanted, in percent.
+PAST_WEEKS = 26
+CONFIDENCE = (50, 85, 95)
+
+
+def weeks_needed(backlog: int, pace: list[int], percents: tuple[int, ...] = CONFIDENCE) -> list[int | None]:
+    """Weeks after which ``backlog`` issues are resolved with at least each probability.
+
+    Every coming week resolves as many issues as one of the weeks in ``pace``, all equally likely. The ways in
+    which weeks can add up to less than the backlog are counted as whole numbers, so nothing is rounded.
+    """
+    if not any(pace):
+        return [None] * len(percents)
+    ways, found, weeks = np.array([1] + [0] * (backlog - 1), object), {}, 0
+    while len(found) < len(percents):
+        weeks += 1
+        after = np.zeros(backlog, object)
+        for n, times in Counter(pace).items():
+            if n < backlog:
+                after[n:] += times * ways[:backlog - n]
+        ways = after
+        short = int(ways.sum()) * 100
+        for percent in percents:
+            if short <= (100 - percent) * len(pace) ** weeks:
+                found.setdefault(percent, weeks)
+    return [found[percent] for percent in percents]
+
+
+def backlog_odds(issues: DataFrame, start: dt.date = dt.date(2019, 11, 25)) -> DataFrame:
+    """team, backlog, resolved, weeks_50, weeks_85, weeks_95 for every team with open issues.
+
+    ``resolved`` counts the issues of the weeks before ``start``, a Monday. Without any, the weeks are null.
+    """
+    first = start - dt.timedelta(weeks=PAST_WEEKS)
+    open_ = (issues.where((F.col("project") == "Development") & F.col("team").isNotNull() & ~F.col("type").eqNullSafe("Epic")
+                          & F.col("resolution").isNull()).select("key", "team").distinct().groupBy("team").agg(F.count("*").alias("backlog")))
+    done = select_issues(issues, team=None, begin=first, end=start - dt.timedelta(1))
+    week = F.floor(F.datediff(F.to_date("resolution_date"), F.lit(first)) / 7)
+    weekly = done.groupBy("team", week.alias("week")).agg(F.count("*").alias("n")).groupBy("team").agg(
+        F.collect_list("n").alias("pace"), F.sum("n").alias("resolved"))
+
+    @F.pandas_udf("array<int>")
+    def odds(backlog: pd.Series, pace: pd.Series) -> pd.Series:
+        return pd.Series([weeks_needed(b, [*map(int, p)] + [0] * (PAST_WEEKS - len(p))) for b, p in zip(backlog, pace)])
+
+    teams = open_.join(weekly, "team", "left").select("team", "backlog", F.coalesce("resolved", F.lit(0)).alias("resolved"),
+                                                      odds("backlog", F.coalesce("pace", F.array().cast("array<long>"))).alias("weeks"))
+    return teams.select("team", "backlog", "resolved", *(F.get("weeks", F.lit(i)).alias(f"weeks_{p}") for i, p in enumerate(CONFIDENCE)))
+
+
+def issue_backlog_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """How many weeks each team needs for its open backlog, by its own weekly pace."""
+    return backlog_odds(read_table(spark, folder, "issues"))
+
+
 def forecast_backtest(issues: DataFrame) -> DataFrame:
     """What the days-per-point forecast would have said each month, and how far off it was.
 

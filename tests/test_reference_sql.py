@@ -7,6 +7,7 @@ from tests.sqlcheck import duck, same_rows
 
 CASES = [
     (baskets.products_bought_together, baskets.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (customers.customer_value_scores, customers.CUSTOMER_VALUE_SCORES_SQL),
     (customers.customer_retention, customers.CUSTOMER_RETENTION_SQL),
     (customers.assortment_change, customers.ASSORTMENT_CHANGE_SQL),
     (spelling.calls_unify_spelling, spelling.CALLS_UNIFY_SPELLING_SQL),
