@@ -52,7 +52,8 @@ def rounded_ratio(num, den, places: int, scale_out: int | None = None) -> Column
     top = F.abs(n) * F.lit(2 * 10 ** places).cast("decimal(38,0)") + F.abs(d)
     bottom = F.abs(d) * F.lit(2).cast("decimal(38,0)")
     # Exact integer division: remove the remainder first, then divide evenly.
-    q = F.try_divide(top - F.pmod(top, bottom), bottom).cast("long")
+    q = F.try_divide(top - F.pmod(top, bottom), bottom).cast("decimal(38,0)")
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     out = 10 ** (places if scale_out is None else scale_out)
-    return F.when(d != 0, signed / F.lit(float(out)) + F.lit(0.0))
+    # Still a decimal here, so only the last step, to a double, can round.
+    return F.when(d != 0, (signed / F.lit(out).cast("decimal(7,0)")).cast("double") + F.lit(0.0))

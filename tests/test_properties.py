@@ -3,7 +3,7 @@
 import datetime as dt
 
 import numpy as np
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from tessera.functions.dates import add_workdays, workdays_between
@@ -87,6 +87,7 @@ def test_phone_and_split_property(spark, values):
 
 
 @SETTINGS
+@example([(10**18, 1), (-10**18, 3), (10**18, 128), (999999999999999999, 7)], 3)
 @given(st.lists(st.tuples(st.integers(-10**18, 10**18), st.integers(-10**15, 10**15)), min_size=1, max_size=60),
        st.integers(min_value=0, max_value=3))
 def test_rounded_ratio_property(spark, pairs, places):
