@@ -4,41 +4,49 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import parse_date_mixed
 from tessera.tables import read_table
 
 EARTH_METRES = 6_371_000
+#: Width of a cube, in distances. Wider ones need fewer copies of a call, but more comparisons.
+CUBE = 4
 PLACE = r"^\s*\(\s*(-?\d+(?:\.\d+)?)\s*,\s*(-?\d+(?:\.\d+)?)\s*\)\s*$"
 
 
-def near_places(places: DataFrame, metres: float) -> DataFrame:
-    """All pairs (lat, lon), (near_lat, near_lon) of distinct places within a distance, each place with itself too.
+def near_counts(daily: DataFrame, metres: float, days: int) -> DataFrame:
+    """For every lat, lon and call_date of ``daily``: calls_near and last_near, from its counts ``n`` of calls.
 
-    Places are points in space here, sorted into cubes as wide as the distance. A place then meets only
-    those in its own and the adjoining cubes, also across the date line and at the poles.
+    Places are points in space here, sorted into cubes a few times as wide as the distance, and days into spans.
+    Calls then meet only those in the cubes and spans that they reach, also across the date line and at the
+    poles, and are counted where they meet, so pairs are never stored.
     """
-    lat, lon = F.radians("lat"), F.radians("lon")
+    lat, lon, day = F.radians("lat"), F.radians("lon"), F.unix_date("call_date")
     at = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
-    points = places.select("lat", "lon", *((EARTH_METRES * c).alias(name) for name, c in at.items()))
-
-    def cube(name: str) -> Column:
-        return F.floor(F.col(name) / metres)
-
-    def around(name: str) -> Column:
-        return F.explode(F.sequence(cube(name) - 1, cube(name) + 1)).alias(f"cube_{name}")
-
-    reach = points
-    for name in at:
-        reach = reach.select("*", around(name))
-    other = points.select(*(F.col(c).alias(f"near_{c}") for c in points.columns), *(cube(name).alias(f"cube_{name}") for name in at))
+    points = daily.select("*", day.alias("day"), *((EARTH_METRES * c).alias(name) for name, c in at.items()))
+    width, span = CUBE * metres, 2 * days + 1
+
+    def cell(name: str, reach: float = 0) -> Column:
+        return F.floor((F.col(name) + reach) / (span if name == "day" else width))
+
+    keys = [*at, "day"]
+    calls = points.drop("n")
+    for name in keys:
+        # A little more than the distance, so that rounding loses no one at a border.
+        back, ahead = (-days, 0) if name == "day" else (-1.001 * metres, 1.001 * metres)
+        calls = calls.select("*", F.explode(F.sequence(cell(name, back), cell(name, ahead))).alias(f"cell_{name}"))
+    others = points.select("n", *(F.col(c).alias(f"near_{c}") for c in keys), *(cell(c).alias(f"cell_{c}") for c in keys))
     # The straight line between two places that are this far apart on the ground.
     chord = 2 * EARTH_METRES * math.sin(metres / 2 / EARTH_METRES)
     apart = sum(((F.col(name) - F.col(f"near_{name}")) ** 2 for name in at), F.lit(0.0))
-    return (reach.join(other, [f"cube_{name}" for name in at]).where(apart <= chord * chord)
-            .select("lat", "lon", "near_lat", "near_lon"))
+    ago = F.col("day") - F.col("near_day")
+    today = F.sum(F.when(ago == 0, F.col("n")))
+    before = F.max(F.when(ago > 0, F.col("near_day")))
+    return (calls.join(others, [f"cell_{c}" for c in keys]).where(ago.between(0, days) & (apart <= chord * chord))
+            .groupBy("lat", "lon", "call_date")
+            .agg((F.sum("n") - 1).alias("calls_near"), F.when(today > 1, F.col("call_date")).otherwise(F.date_from_unix_date(before)).alias("last_near")))
 
 
 def repeat_places(records: DataFrame, metres: float = 100, days: int = 7) -> DataFrame:
@@ -51,15 +59,8 @@ def repeat_places(records: DataFrame, metres: float = 100, days: int = 7) -> Dat
     calls = (first.select("CallNumber", lat.alias("lat"), lon.alias("lon"), parse_date_mixed("CallDate").alias("call_date"))
              .where("lat is not null and lon is not null and call_date is not null"))
     daily = calls.groupBy("lat", "lon", "call_date").agg(F.count("*").alias("n"))
-    here = (F.col("lat") == F.col("near_lat")) & (F.col("lon") == F.col("near_lon"))
-    nearby = (near_places(calls.select("lat", "lon").distinct(), metres)
-              .join(daily.withColumnsRenamed({"lat": "near_lat", "lon": "near_lon"}), ["near_lat", "near_lon"])
-              .groupBy("lat", "lon", "call_date").agg(F.sum("n").alias("near"), F.max(here).alias("own")))
-    place = Window.partitionBy("lat", "lon").orderBy(F.datediff("call_date", F.lit("1970-01-01").cast("date")))
-    before = F.max("call_date").over(place.rangeBetween(-days, -1))
-    counted = nearby.select("lat", "lon", "call_date", "own", (F.sum("near").over(place.rangeBetween(-days, 0)) - 1).alias("calls_near"),
-                            F.when(F.col("near") > 1, F.col("call_date")).otherwise(before).alias("last_near")).where("own")
-    return calls.join(counted, ["lat", "lon", "call_date"]).select("CallNumber", "call_date", "calls_near", "last_near")
+    return (calls.join(near_counts(daily, metres, days), ["lat", "lon", "call_date"])
+            .select("CallNumber", "call_date", "calls_near", "last_near"))
 
 
 def calls_repeat_places(spark: SparkSession, folder: str) -> DataFrame:

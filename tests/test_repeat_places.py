@@ -33,3 +33,12 @@ def test_calls_match_all_pairs(spark):
     found = [tuple(r) for r in repeat_places.repeat_places(spark.createDataFrame(rows, SCHEMA)).collect()]
     assert {r[0]: r[1:] for r in found} == want and len(found) == len(want)
     assert len({n for _, n, _ in want.values()}) > 5
+
+
+def test_many_places_close_together_at_different_times(spark):
+    """Made-up calls, one a day and each from another place on one square."""
+    start, n = dt.date(1980, 1, 1), 20_000
+    rows = [(i, f"{i}-A", f"(37.5, {-122.25 - i * 1e-8:.8f})", f"{start + dt.timedelta(i)}") for i in range(n)]
+    found = repeat_places.repeat_places(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r[0]: r[1:] for r in found} == {
+        i: (start + dt.timedelta(i), min(i, 7), start + dt.timedelta(i - 1) if i else None) for i in range(n)}
