@@ -2,24 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import join_suffixed
+from tessera.session import shared_dir
 
 #: Keys whose rows share a digest.
 RANGE = 1024
+#: Up to this many keys of changed rows, some 100 MB, are sent to every task; more are joined by a shuffle.
+BROADCAST_KEYS = 4_000_000
 
 
-def _unused(name: str, columns: list[str]) -> str:
-    """``name``, or a longer one if the table has such a column."""
-    return _unused(name + "_", columns) if name in columns else name
+def _row_digest(rows: DataFrame) -> Column:
+    return F.xxhash64(*(F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in sorted(rows.columns)))
 
 
 def _digests(rows: DataFrame, key: str) -> DataFrame:
     """One digest for each range of keys; repeated rows don't change it."""
-    row = F.xxhash64(*(F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in sorted(rows.columns)))
-    return rows.groupBy(F.floor(F.col(key) / RANGE).alias("range")).agg(F.xxhash64(F.sort_array(F.collect_set(row))).alias("digest"))
+    return (rows.groupBy(F.floor(F.col(key) / RANGE).alias("range"))
+            .agg(F.xxhash64(F.sort_array(F.collect_set(_row_digest(rows)))).alias("digest")))
+
+
+def _different_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """key, before, now: the digests of rows that are not the same in both versions, null where there is no row."""
+    pair = _digests(old, key).join(_digests(new, key).withColumnRenamed("digest", "now"), "range", "full")
+    differ = pair.where(~F.col("digest").eqNullSafe(F.col("now"))).select("range")
+
+    def suspects(rows: DataFrame, before: bool) -> DataFrame:
+        digest, none = _row_digest(rows), F.lit(None).cast("long")
+        short = rows.select(F.floor(F.col(key) / RANGE).alias("range"), F.col(key).alias("key"),
+                            (digest if before else none).alias("before"), (none if before else digest).alias("now"))
+        return short.join(differ, "range", "left_semi")
+
+    return (suspects(old, True).unionByName(suspects(new, False)).groupBy("key").agg(F.max("before").alias("before"), F.max("now").alias("now"))
+            .where(~F.col("before").eqNullSafe(F.col("now"))))
 
 
 def table_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -27,28 +44,26 @@ def table_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
     Columns: the key, change ("added", "removed" or "changed"), column_name, old_value, new_value (as text).
     A changed row has one row per column that differs, an added or removed one only that of its key. Rows
-    with the same key are copies. Ranges of keys are first compared by digests, and only rows
-    in ranges that differ are joined, so two versions that are nearly the same cost little more than a scan.
+    with the same key are copies. Ranges of keys are first compared by digests, then the rows
+    of ranges that differ, and only changed rows are joined whole. So little more than digests is moved.
     """
-    pair = _digests(old, key).join(_digests(new, key).withColumnRenamed("digest", "now"), "range", "full")
-    differ = pair.where(~F.col("digest").eqNullSafe(F.col("now"))).select("range")
-
-    there = _unused("there", old.columns)
+    shared_dir(old.sparkSession)
+    keys = _different_keys(old, new, key).checkpoint()  # counted and used three times, but worked out once
+    both_there = F.col("before").isNotNull() & F.col("now").isNotNull()
+    changed = keys.where(both_there).select("key")
+    if changed.count() <= BROADCAST_KEYS:
+        changed = F.broadcast(changed)
 
-    def suspects(rows: DataFrame) -> DataFrame:
-        ranged = rows.join(differ, F.floor(rows[key] / RANGE) == differ["range"], "left_semi")
-        return ranged.dropDuplicates([key]).withColumn(there, F.lit(True))
+    def whole(rows: DataFrame) -> DataFrame:
+        return rows.join(changed, rows[key] == changed["key"], "left_semi").dropDuplicates([key])
 
-    both = join_suffixed(suspects(old), suspects(new), key, "full", "_old", "_new")
+    both = join_suffixed(whole(old), whole(new), key, "inner", "_old", "_new")
     cells = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}_old").cast("string").alias("old_value"),
                       F.col(f"{c}_new").cast("string").alias("new_value")) for c in old.columns if c != key]
     cells = F.filter(F.array(*cells), lambda cell: ~cell["old_value"].eqNullSafe(cell["new_value"]))
-    name, none = F.col(key).cast("string"), F.lit(None).cast("string")
-
-    def whole(old_value, new_value):
-        return F.array(F.struct(F.lit(key).alias("column_name"), old_value.alias("old_value"), new_value.alias("new_value")))
-
-    added, removed = F.col(f"{there}_old").isNull(), F.col(f"{there}_new").isNull()
-    changes = F.when(added, whole(none, name)).when(removed, whole(name, none)).otherwise(cells)
-    kind = F.when(added, "added").when(removed, "removed").otherwise("changed")
-    return both.select(key, kind.alias("change"), F.inline(changes))
+    added = F.col("before").isNull()
+    name = F.col("key").cast("string")
+    one_sided = keys.where(~both_there).select(
+        F.col("key").alias(key), F.when(added, "added").otherwise("removed").alias("change"), F.lit(key).alias("column_name"),
+        F.when(~added, name).alias("old_value"), F.when(added, name).alias("new_value"))
+    return one_sided.unionByName(both.select(key, F.lit("changed").alias("change"), F.inline(cells)))

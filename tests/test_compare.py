@@ -38,3 +38,11 @@ def test_changes_match_a_comparison_of_all_rows(spark, monkeypatch, size):
     assert sorted(back, key=repr) == sorted(((k, swap[c], n, b, a) for k, c, n, a, b in found), key=repr)
     assert compare.table_changes(frames[0], frames[0], "id").collect() == []
     assert compare.table_changes(frames[0].limit(0), frames[0], "id").count() == len(old)
+
+
+def test_only_rows_that_differ_are_joined_whole(spark):
+    """Rows of a range with one change in it are told apart by their digests."""
+    old = spark.range(3000).selectExpr("id", "'same' AS name")
+    new = spark.range(1, 3001).selectExpr("id", "if(id % 1000 = 500, 'new', 'same') AS name")
+    found = {r["key"]: (r["before"] is None, r["now"] is None) for r in compare._different_keys(old, new, "id").collect()}
+    assert found == {0: (False, True), 3000: (True, False)} | {key: (False, False) for key in (500, 1500, 2500)}
