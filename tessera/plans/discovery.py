@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType
+from pyspark.sql.types import NumericType, StructField
 
 from tessera.tables import read_table
 
@@ -54,24 +56,26 @@ def feed_profile(df: DataFrame, group: str) -> DataFrame:
     """How each group fills every other column: one row per group and column.
 
     Text and dates give min_text and max_text, numbers min_number, max_number, total and mean.
-    Values are counted per group first, so a very common one is one row in what follows.
+    Values are counted per group first, so a very common one is one row in what follows. Columns are
+    counted one by one, so that a task holds the different values of only one.
     """
-    cells = []
-    for field in df.schema.fields:
-        if field.name != group:
-            number = isinstance(field.dataType, NumericType)
-            value = F.col(field.name)
-            cells.append(F.struct(F.lit(field.name).alias("column_name"), (F.lit(None) if number else value).cast("string").alias("text"),
-                                  (value if number else F.lit(None)).cast("decimal(38,6)").alias("number")))
-    counted = df.select(group, F.explode(F.array(*cells)).alias("c")).select(group, "c.*").groupBy(group, "column_name", "text", "number").agg(
-        F.count("*").alias("n"))
-    there = F.col("text").isNotNull() | F.col("number").isNotNull()
-    total = F.sum(F.col("number").cast("double") * F.col("n"))
-    non_null = F.coalesce(F.sum(F.when(there, F.col("n"))), F.lit(0))
-    return counted.groupBy(group, "column_name").agg(
-        F.sum("n").alias("rows"), non_null.alias("non_null"), F.count_if(there).alias("distinct_values"),
-        F.min("text").alias("min_text"), F.max("text").alias("max_text"), F.min("number").cast("double").alias("min_number"),
-        F.max("number").cast("double").alias("max_number"), total.alias("total"), F.try_divide(total, non_null).alias("mean"))
+    return functools.reduce(DataFrame.unionByName, (_column_profile(df, group, field) for field in df.schema.fields if field.name != group))
+
+
+def _column_profile(df: DataFrame, group: str, field: StructField) -> DataFrame:
+    number = isinstance(field.dataType, NumericType)
+    value = F.col(field.name).cast("decimal(38,6)" if number else "string").alias("value")
+    counted = df.select(group, value).groupBy(group, "value").agg(F.count("*").alias("n"))
+    non_null = F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n"))), F.lit(0))
+    low, high, total = F.min("value"), F.max("value"), F.sum(F.col("value").cast("double") * F.col("n"))
+    text, none = F.lit(None).cast("string"), F.lit(None).cast("double")
+    found = ((text, text, low.cast("double"), high.cast("double"), total, F.try_divide(total, non_null)) if number
+             else (low, high, none, none, none, none))
+    names = "min_text", "max_text", "min_number", "max_number", "total", "mean"
+    return counted.groupBy(group).agg(
+        F.sum("n").alias("rows"), non_null.alias("non_null"), F.count("value").alias("distinct_values"),
+        *(column.alias(name) for name, column in zip(names, found))).select(
+        group, F.lit(field.name).alias("column_name"), "rows", "non_null", "distinct_values", *names)
 
 
 def region_feed_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from tessera.plans.discovery import load_undeclared_csv, region_feed_profile
+from tessera.plans.discovery import feed_profile, load_undeclared_csv, region_feed_profile
 
 CSV = '''id,zip,price,day,note,none,mixed
 1,05401,1.50,2019-01-31,"a, ""b""
@@ -52,3 +52,14 @@ def test_profiles_match_pandas(spark, request, which):
                 assert math.isclose(r.total, numbers.sum(), rel_tol=1e-9) and math.isclose(r["mean"], numbers.mean(), rel_tol=1e-9)
             else:
                 assert (r.min_text, r.max_text, r.total) == (str(values.min()), str(values.max()), None)
+
+
+def test_a_profile_counts_one_column_at_a_time(spark):
+    rows = [("a", 1, "x"), ("a", 1, None), ("b", None, ""), (None, 3, "y")]
+    got = feed_profile(spark.createDataFrame(rows, "region string, n int, t string"), "region")
+    assert {(r[0], r[1]): tuple(r)[2:] for r in got.collect()} == {
+        ("a", "n"): (2, 2, 1, None, None, 1.0, 1.0, 2.0, 1.0), ("b", "n"): (1, 0, 0, None, None, None, None, None, None),
+        (None, "n"): (1, 1, 1, None, None, 3.0, 3.0, 3.0, 3.0), ("a", "t"): (2, 1, 1, "x", "x", None, None, None, None),
+        ("b", "t"): (1, 1, 1, "", "", None, None, None, None), (None, "t"): (1, 1, 1, "y", "y", None, None, None, None)}
+    # Rows are not multiplied by their columns, whose values would all meet in one task.
+    assert "explode" not in got._jdf.queryExecution().optimizedPlan().toString()
