@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import shared_dir
+from tessera.session import run_dir
 
 _BUCKET = "__bucket"
 _OFFSET = "__offset"
@@ -52,17 +52,26 @@ def ordered_ids(df: DataFrame, order_cols, id_col: str = "seq", start: int = 1,
     """Number rows gap-free from ``start`` in ascending ``order_cols`` order.
 
     Rows are range-partitioned on the order, sorted inside each partition and
-    stored with a reliable checkpoint (sampling the range bounds again could
-    move rows between partitions). Partition ranges ascend with the partition
-    number, so a row's number is its partition's offset plus its position in
-    the sorted partition: one range shuffle and a local sort, like a global
-    ``orderBy``, and no window.
+    stored with their partition and position (sampling the range bounds again
+    could move rows between partitions). Partition ranges ascend with the
+    partition number, so a row's number is its partition's offset plus its
+    position: one range shuffle and a local sort, like a global ``orderBy``,
+    and no window.
     """
-    shared_dir(df.sparkSession)
     n = _bucket_count(df, buckets)
     order = [F.col(c).asc_nulls_first() for c in order_cols]
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    return number_checkpointed(ranged, id_col, start)
+    return number_stored(df.repartitionByRange(n, *order).sortWithinPartitions(*order), id_col, start)
+
+
+def number_stored(df: DataFrame, id_col: str = "id", start: int = 1) -> DataFrame:
+    """Dense ids in the order of partitions and of rows inside them, for a frame that is worked out once.
+
+    The frame is stored as Parquet, which packs columns, in a folder of its own; a
+    checkpoint would take several times the disk.
+    """
+    path = run_dir(df.sparkSession, "numbered")
+    df.withColumn("__m", F.monotonically_increasing_id()).write.parquet(path)
+    return _number(df.sparkSession.read.parquet(path), id_col, start)
 
 
 def number_checkpointed(df: DataFrame, id_col: str = "id", start: int = 1) -> DataFrame:
@@ -75,11 +84,16 @@ def number_checkpointed(df: DataFrame, id_col: str = "id", start: int = 1) -> Da
     with the same partitions in the same order, so both passes agree; no
     window and no extra shuffle of the rows is needed.
     """
-    tagged = df.withColumn("__p", F.spark_partition_id()).withColumn("__m", F.monotonically_increasing_id())
+    return _number(df.withColumn("__m", F.monotonically_increasing_id()), id_col, start)
+
+
+def _number(placed: DataFrame, id_col: str, start: int) -> DataFrame:
+    """Ids from ``__m``, which has the partition in its upper bits and the position in the lower 33."""
+    tagged = placed.withColumn("__p", F.shiftright("__m", 33))
     counts = tagged.groupBy("__p").agg(F.count(F.lit(1)).alias("__n"))
     running = Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__p", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias(_OFFSET))
-    position = F.col("__m") - F.shiftleft(F.col("__p").cast("long"), 33)
+    position = F.col("__m") - F.shiftleft("__p", 33)
     return (tagged.join(F.broadcast(offsets), "__p")
             .withColumn(id_col, (F.col(_OFFSET) + position + start).cast("long"))
             .drop("__p", "__m", _OFFSET))

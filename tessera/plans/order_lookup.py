@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.numbering import ordered_ids
+from tessera.operators.numbering import number_stored
 from tessera.session import run_dir
 from tessera.sources.clustered import ClusteredTable, write_clustered
 from tessera.tables import read_table
@@ -17,10 +17,18 @@ KEYS = ["customer_id", "product_id", "position"]
 SHOWN = ("position", "row_id", "order_id", "order_date", "customer_id", "product_id", "quantity", "sales")
 
 
+def lines_in_order(lines: DataFrame) -> DataFrame:
+    """Every line once, in order of date and row_id over the partitions and inside them.
+
+    Copies of a line are equal, so they lie in the same range of dates and ids, and lines are moved only once.
+    """
+    order = ["order_date", "row_id"]
+    return lines.repartitionByRange(*order).dropDuplicates(order).sortWithinPartitions(*order)
+
+
 def store_lines(lines: DataFrame, path: str) -> ClusteredTable:
     """Store every line once, with its position in order of date and row_id."""
-    numbered = ordered_ids(lines.dropDuplicates(["row_id"]), ["order_date", "row_id"], "position", 0)
-    write_clustered(numbered, path, KEYS)
+    write_clustered(number_stored(lines_in_order(lines), "position", 0), path, KEYS)
     return ClusteredTable(lines.sparkSession, path)
 
 

@@ -37,3 +37,12 @@ def test_report_and_no_lines(spark, small, tmp_path):
     assert report.first()["files_read"] < report.first()["files"]
     none, report = order_lookup.answer(order_lookup.store_lines(lines.limit(0), str(tmp_path / "b")), {"page": {"position": (10, 12)}})
     assert none.collect() == [] and report.first()["files_read"] == 0
+
+
+def test_lines_are_ordered_and_counted_once_in_one_shuffle(spark, small):
+    lines = read_table(spark, small, "order_lines")
+    once = order_lookup.lines_in_order(lines.union(lines))
+    places = [(r["order_date"], r["row_id"]) for r in once.select("order_date", "row_id").collect()]
+    assert places == sorted({(r["order_date"], r["row_id"]) for r in lines.select("order_date", "row_id").collect()})
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "hashpartitioning" not in plan
