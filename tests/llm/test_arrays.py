@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from tessera.llm import byte_cnn, simhash, suffix_repeats
+from tessera.llm import byte_cnn, repeated_text, simhash, suffix_repeats
 
 
 def test_maximal_repeats_match_brute_force():
@@ -23,6 +24,29 @@ def test_maximal_repeats_match_brute_force():
         assert len(found) == len(set(found)) and set(found) == want
 
 
+def test_suffix_array_matches_sorted_suffixes():
+    rng = random.Random(8)
+    for n in (0, 1, 2, 50, 700):
+        text = [rng.choice([0, 5, 300]) for _ in range(n // 2)] * 2
+        order, shared = suffix_repeats.suffix_array(np.array(text, np.int64))
+        assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+        for a, b, length in zip(order.tolist(), order[1:].tolist(), shared.tolist()):
+            assert text[a:a + length] == text[b:b + length] and text[a:a + length + 1] != text[b:b + length + 1]
+
+
+def test_anchors_share_only_small_suffix_arrays(monkeypatch):
+    sizes, whole = [], repeated_text.maximal_repeats
+    monkeypatch.setattr(repeated_text, "maximal_repeats", lambda codes, least: sizes.append(len(codes)) or whole(codes, least))
+    rng = random.Random(9)
+    rows = []
+    for anchor in range(300):
+        same = rng.randbytes(500)
+        rows += [{"anchor": anchor, "id_a": anchor, "id_b": i, "first": 0, "bytes": same + bytes([i]) + rng.randbytes(99)} for i in range(2)]
+    found = [row for batch in repeated_text._array_repeats(iter([pa.RecordBatch.from_pylist(rows)])) for row in batch.to_pylist()]
+    assert sorted((r["id_a"], r["id_b"], r["start"], r["stop"]) for r in found) == [(a, i, 0, 500) for a in range(300) for i in range(2)]
+    assert max(sizes) < 40_000 < sum(sizes)
+
+
 def test_trie_join_links_what_all_pairs_link():
     rng = random.Random(6)
     for _ in range(150):
