@@ -40,10 +40,13 @@ def dense_ids(df: DataFrame, id_col: str = "id", start: int = 1, key_cols=None,
 
     Buckets are a hash of ``key_cols`` (default: all columns), so the result
     does not depend on how the input is split. Identical rows get distinct ids.
+    The rows are stored once, since they are read both to be counted and to be numbered.
     """
     cols = list(key_cols or df.columns)
     n = _bucket_count(df, buckets)
-    bucketed = df.withColumn(_BUCKET, F.pmod(F.xxhash64(*cols), F.lit(n)))
+    path = run_dir(df.sparkSession, "bucketed")
+    df.withColumn(_BUCKET, F.pmod(F.xxhash64(*cols), F.lit(n))).write.parquet(path)
+    bucketed = df.sparkSession.read.parquet(path)
     return _number_within_buckets(bucketed, id_col, start, [F.col(c).asc_nulls_first() for c in cols])
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import date_key, week_from_jan1
-from tessera.operators.numbering import dense_ids, number_checkpointed
+from tessera.operators.numbering import dense_ids, number_stored
 from tessera.session import run_dir, shared_dir
 from tessera.sources.external import stamp, write_table
 from tessera.tables import read_table, table_path
@@ -156,22 +156,19 @@ def fact_sales(repaired_lines: DataFrame, products: DataFrame, customers: DataFr
 def numbered_fact(repaired_lines: DataFrame, dims: dict[str, DataFrame], start: int) -> DataFrame:
     """The fact rows of the lines, with ids from ``start`` on and their order month.
 
-    The joined fact is range-partitioned on (order month, row id) and
-    checkpointed once: every write task then holds a contiguous slice (one
-    or two month folders, a heavy month spread over several tasks), and the
-    fixed partitions let ids come from partition offsets and positions
-    without scanning the lines again.
+    The joined fact is stored once, and its ids come from the places of the
+    stored rows, so the lines are joined once. Only then are the rows brought
+    together by order month: every write task holds a few months, and
+    adaptive execution spreads a heavy month over several tasks.
     """
-    shared_dir(repaired_lines.sparkSession)
     sizes = {"products": join_bytes(dims["products"], ["product_id", "name", "category", "subcategory", "segment"]),
              "customers": join_bytes(dims["customers"], ["customer_id", "name"]),
              "shipping": join_bytes(dims["shipping"], ["ship_mode"]),
              "geo": join_bytes(dims["geo"], ["country", "city", "state", "region_id", "postal_code"])}
     fact = fact_sales(repaired_lines, dims["products"], dims["customers"], dims["shipping"], dims["geo"], dims["regions"],
                       sizes, numbered=False)
-    fact = (fact.withColumn(ORDER_MONTH, (F.col("order_date_id") / 100).cast("int"))
-            .repartitionByRange(ORDER_MONTH, "row_id").checkpoint(eager=True))
-    return number_checkpointed(fact, "id", start).select(*FACT_COLUMNS, ORDER_MONTH)
+    fact = fact.withColumn(ORDER_MONTH, (F.col("order_date_id") / 100).cast("int")).drop("row_id")
+    return number_stored(fact, "id", start).select(*FACT_COLUMNS, ORDER_MONTH).hint("rebalance", F.col(ORDER_MONTH))
 
 
 def _write(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
@@ -280,9 +277,9 @@ NULLABLE = {("geo", "postal_code"), ("sales", "ship_date_id")}
 def constraint_audit(tables: dict) -> DataFrame:
     """Violations per (table, column, rule): primary key, foreign key, not null, max length.
 
-    Per table, one aggregation grouped by the primary key counts the key's
-    repeats and the not-null and length breaches together; each foreign key
-    is one anti-join of its distinct values with the target ids.
+    Per table, one aggregation counts the not-null and length breaches, and one
+    grouped by the primary key, which moves nothing but the key, its repeats; each
+    foreign key is one anti-join of its distinct values with the target ids.
     """
     parts = []
     for name in STAR_TABLES:
@@ -297,16 +294,15 @@ def constraint_audit(tables: dict) -> DataFrame:
         for tbl, c, limit in MAX_LENGTHS:
             if tbl == name:
                 checks.append((c, "max_length", F.coalesce(F.char_length(c) > limit, F.lit(False))))
-        per_key = t.groupBy(pk).agg(F.count(F.lit(1)).alias("__n"),
-                                    *[F.count_if(cond).alias(f"__v{i}") for i, (_, _, cond) in enumerate(checks)])
+        per_key = t.groupBy(pk).agg(F.count(F.lit(1)).alias("__n"))
         dup = F.when(F.col(pk).isNull() | (F.col("__n") > 1), F.col("__n")).otherwise(0)
-        one = per_key.agg(F.sum(dup).alias("__pk"), *[F.sum(f"__v{i}").alias(f"__v{i}") for i in range(len(checks))])
-        cells = [F.struct(F.lit(pk).alias("column_name"), F.lit("primary_key").alias("rule"),
-                          F.coalesce(F.col("__pk"), F.lit(0)).cast("long").alias("violations"))]
-        cells += [F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"),
-                           F.coalesce(F.col(f"__v{i}"), F.lit(0)).cast("long").alias("violations"))
-                  for i, (c, rule, _) in enumerate(checks)]
-        parts.append(one.select(F.explode(F.array(*cells)).alias("s")).select(F.lit(name).alias("table_name"), "s.*"))
+        parts.append(per_key.agg(F.coalesce(F.sum(dup), F.lit(0)).cast("long").alias("violations"))
+                     .select(F.lit(name).alias("table_name"), F.lit(pk).alias("column_name"), F.lit("primary_key").alias("rule"), "violations"))
+        if checks:
+            one = t.agg(*[F.count_if(cond).alias(f"__v{i}") for i, (_, _, cond) in enumerate(checks)])
+            cells = [F.struct(F.lit(c).alias("column_name"), F.lit(rule).alias("rule"), F.col(f"__v{i}").alias("violations"))
+                     for i, (c, rule, _) in enumerate(checks)]
+            parts.append(one.select(F.explode(F.array(*cells)).alias("s")).select(F.lit(name).alias("table_name"), "s.*"))
     for tbl, c, target, tc in FOREIGN_KEYS:
         ids = tables[target].select(F.col(tc).alias("__k")).distinct()
         # Rows are counted per key value first, so only distinct values take part in the join.

@@ -37,6 +37,30 @@ def test_fact_ids_point_at_matching_rows(spark, odd, star):
     assert joined.filter(F.col("country").isNotNull()).count() == complete.count()
 
 
+def _counted(df):
+    """The same rows, and an accumulator of how many were read."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def run(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(run, df.schema), seen
+
+
+def test_lines_are_read_once_for_a_dimension_and_once_for_the_fact(spark, odd, star, tmp_path):
+    lines = read_table(spark, odd, "order_lines")
+    n = lines.count()
+    counted, seen = _counted(lines)
+    warehouse.dim_customers(counted).write.parquet(str(tmp_path / "customers"))
+    assert seen.value == n
+    counted, seen = _counted(warehouse.postal_code_repair(lines))
+    warehouse.numbered_fact(counted, star, 101).write.partitionBy("order_month").parquet(str(tmp_path / "sales"))
+    assert seen.value == n
+    assert _dense(spark.read.parquet(str(tmp_path / "sales")), 100)
+
+
 def test_no_key_violations(star):
     audit = {(r.table_name, r.column_name, r.rule): r.violations for r in warehouse.constraint_audit(star).collect()}
     for key, v in audit.items():
