@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -68,3 +69,22 @@ def test_long_text_and_no_texts(documents):
     long = token_alignment.alignment_report(documents([(1, "tokens of the " * 90_000)]), tokenizers).first()
     assert long["n_groups"] >= 270_000 and long["n_links"] == long["n_a"] + long["n_b"] - long["n_groups"]
     assert token_alignment.alignment_report(documents([]), tokenizers).collect() == []
+
+
+def test_many_words_are_aligned_in_parts(aligner, monkeypatch):
+    words = ["one", "twofold", "\n", "Über", "a\t", "x1y2", "中文", "last"]  # made up
+    whole = aligner.align(words)
+    monkeypatch.setattr(token_alignment, "PART", 3)
+    parts = aligner.align(words)
+    assert parts.texts == whole.texts
+    assert all(np.array_equal(a, b) for a, b in zip(parts, whole) if isinstance(a, np.ndarray))
+
+
+def test_memory_does_not_grow_with_all_that_is_worked_out_for_a_word(aligner):
+    words = [f"w{i * 7919}" for i in range(60_000)]  # made up
+    tracemalloc.start()
+    try:
+        aligner.align(words)
+        assert tracemalloc.get_traced_memory()[1] < 70e6
+    finally:
+        tracemalloc.stop()
