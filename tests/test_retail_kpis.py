@@ -1,3 +1,5 @@
+from decimal import Decimal as D
+
 import pytest
 
 from tessera.plans import retail_kpis as k
@@ -66,3 +68,16 @@ def test_exact_ties_round_away_from_zero(spark):
         df = df.withColumn(c, F.lit("x"))
     r = k.overview(k.flat_report_lines(df, 2019, 11)).first()
     assert r.avg_discount == 0.15 and r.profit_ratio == 0.15 and r.total_sales == 200.0
+
+
+def test_yoy_does_not_copy_lines_to_count_customers_and_orders(spark, small):
+    plan = k.kpi_yoy_flat(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
+
+
+def test_yoy_counts_a_month_without_any_customer_or_order(spark):
+    lines = spark.createDataFrame([(2018, 1, None, None, D(5)), (2018, 2, "A", "O1", D(7)), (2018, 2, "A", None, D(1)), (2018, 2, None, "O1", D(1))],
+                                  "year int, month int, customer_key string, order_id string, sales decimal(18,4)")
+    lines = lines.selectExpr("*", "sales as profit", "cast(0.1 as decimal(4,2)) as discount")
+    found = [(r["month"], r["total_sales"], r["total_customers"], r["total_orders"]) for r in k.year_over_year(lines).collect()]
+    assert found == [(1, 5, 0, 0), (2, 9, 1, 1)]
