@@ -77,30 +77,26 @@ def star_report_lines(star: dict, year: int | None = None, month: int | None = N
 
 # ---------------------------------------------------------------- reports
 
-def _unit_sums():
-    """Sums in exact integer units (sales and profit in 1e-4, discount in 1e-2) and the number of discounts."""
+def _measure_sums():
+    """Sums in exact integer units (sales and profit in 1e-4, discount in 1e-2) and the counts."""
     return [(F.sum("sales") * 10000).cast("decimal(38,0)").alias("su"), (F.sum("profit") * 10000).cast("decimal(38,0)").alias("pu"),
+            F.count_distinct("customer_key").alias("c"), F.count_distinct("order_id").alias("o"),
             (F.sum("discount") * 100).cast("decimal(38,0)").alias("du"), F.count("discount").alias("n")]
 
 
-def _measure_sums():
-    """The unit sums and the numbers of customers and orders."""
-    return [*_unit_sums(), F.count_distinct("customer_key").alias("c"), F.count_distinct("order_id").alias("o")]
-
-
 def _monthly_sums(lines: DataFrame) -> DataFrame:
     """What ``_measure_sums`` gives, per month.
 
-    Customers and orders are counted apart from the sums. Two distinct counts in one
-    aggregation would copy every line three times, with all its columns.
+    Two distinct counts in one aggregation copy every row three times, so the lines are
+    first summed per customer and order.
     """
     month = ["year", "month"]
-    dated = lines.filter(F.col("year").isNotNull())
-    out = dated.groupBy(*month).agg(*_unit_sums())
-    for key, name in (("customer_key", "c"), ("order_id", "o")):
-        found = dated.select(*month, key).distinct().groupBy(*month).agg(F.count(key).alias(name))
-        out = out.join(found, month)  # one row per month on both sides
-    return out
+    units = [(F.sum(name) * scale).cast("decimal(38,0)").alias(unit)
+             for name, scale, unit in (("sales", 10000, "su"), ("profit", 10000, "pu"), ("discount", 100, "du"))]
+    orders = (lines.filter(F.col("year").isNotNull()).groupBy(*month, "customer_key", "order_id")
+              .agg(*units, F.count("discount").alias("n")))
+    return orders.groupBy(*month).agg(*[F.sum(name).alias(name) for name in ("su", "pu", "du", "n")],
+                                      F.count_distinct("customer_key").alias("c"), F.count_distinct("order_id").alias("o"))
 
 
 def _measures(percent: bool):
@@ -126,7 +122,7 @@ def year_over_year(lines: DataFrame) -> DataFrame:
 
     The prior year comes from a window over the monthly aggregate (one row per
     month, partitioned by calendar month, ordered by year, frame exactly one
-    year back), so no line is joined with another; a missing prior
+    year back), so the lines are scanned once; a missing prior
     month leaves the frame empty and the change null. Changes of ratios are
     cross-multiplied into one exact fraction before rounding; the fractions
     are projected first so the rounding works on plain columns.
